@@ -126,39 +126,96 @@ def pack_schema(group_fields: list[T.StructField]) -> T.StructType:
     )
 
 
+def _chunk_of(s: Spec) -> tuple:
+    return ("closed",) if not s.kind.startswith("gd_") else (s.kind, s.rule)
+
+
 def fit_pack(moments: DataFrame, group_cols: list[str], specs: list[Spec], P: int | None = None) -> DataFrame:
-    """One pack row per group of ``moments`` (from ``power_moments`` at degree P)."""
+    """One pack row per group of ``moments`` (from ``power_moments`` at degree P).
+
+    Solves are spread over tasks: moment rows are repartitioned by group, and
+    iterative (gradient-rule) problems are cut into chunks per rule that are
+    solved by separate tasks and reassembled in grid order.
+    """
     P = P or max_degree(specs)
+    specs = list(specs)
+    parts = moments.sparkSession.sparkContext.defaultParallelism
+    keys = []
+    for s in specs:
+        k = _chunk_of(s)
+        if k not in keys:
+            keys.append(k)
+    if len(keys) == 1:
+        return _fit_pack_chunk(moments.repartition(parts, *group_cols), group_cols, specs, P)
+    chunk_specs = [[s for s in specs if _chunk_of(s) == k] for k in keys]
+    exploded = moments.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(len(keys) - 1))))
+    exploded = exploded.repartition(parts, *group_cols, "_chunk")
+    solved = _fit_pack_chunk(exploded, [*group_cols, "_chunk"], chunk_specs, P)
+    # reassemble: chunk order -> original grid order
+    order = [s for cs in chunk_specs for s in cs]
+    pos_in_order = {}
+    used = set()
+    for i, s in enumerate(specs):
+        for j, t in enumerate(order):
+            if j not in used and t == s:
+                pos_in_order[i] = j
+                used.add(j)
+                break
+    offs_order = offsets(order)
+    g = solved.groupBy(*group_cols).agg(
+        F.first("n_train").alias("n_train"), F.first("mean").alias("mean"), F.first("scale").alias("scale"),
+        F.first("offset").alias("offset"),
+        F.sort_array(F.collect_list(F.struct("_chunk", "cf", "iters", "status"))).alias("_parts"),
+    )
+    cat_cf = F.flatten(F.transform("_parts", lambda r: r["cf"]))
+    cat_it = F.flatten(F.transform("_parts", lambda r: r["iters"]))
+    cat_st = F.flatten(F.transform("_parts", lambda r: r["status"]))
+    g = g.select(*group_cols, "n_train", "mean", "scale", "offset", cat_cf.alias("_cf"), cat_it.alias("_it"), cat_st.alias("_st"))
+    cf = F.flatten(F.array(*[F.slice("_cf", offs_order[pos_in_order[i]] + 1, s.degree) for i, s in enumerate(specs)]))
+    it = F.array(*[F.element_at("_it", pos_in_order[i] + 1) for i in range(len(specs))])
+    st = F.array(*[F.element_at("_st", pos_in_order[i] + 1) for i in range(len(specs))])
+    return g.select(*group_cols, "n_train", "mean", "scale", "offset", cf.alias("cf"), it.alias("iters"), st.alias("status"))
+
+
+def _fit_pack_chunk(moments: DataFrame, group_cols: list[str], specs, P: int) -> DataFrame:
+    """Solve per moment row; ``specs`` is one list, or a list of lists picked by ``_chunk``."""
     fields = [moments.schema[c] for c in group_cols]
     schema = pack_schema(fields)
     q = P + 1
-    specs = list(specs)
+    chunked = bool(specs) and isinstance(specs[0], list)
 
     def solve(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            rows = [(float(n), np.asarray(m, float), np.asarray(c, float)) for n, m, c in zip(pdf["n"], pdf["mean"], pdf["cov"])]
-            coefs, iters, status = _solve_rows(rows, specs, P)
-            out = {c: pdf[c].values for c in group_cols}
-            means, scales, offs, cfs = [], [], [], []
-            for r, (n, m, cv) in enumerate(rows):
-                cov = unpack_cov(cv, q)
-                var = np.diag(cov)[:P]
-                s = np.sqrt(np.where(var > 0, var, 0.0))
-                s = np.where(s > 0, s, 1.0)
-                means.append(m[:P].tolist())
-                scales.append(s.tolist())
-                offs.append(float(m[q - 1]))
-                cfs.append(np.concatenate([np.asarray(v, float) for v in coefs[r]]).tolist() if specs else [])
-            out["n_train"] = pdf["n"].astype("int64").values
-            out["mean"] = means
-            out["scale"] = scales
-            out["offset"] = offs
-            out["cf"] = cfs
-            out["iters"] = [[None if v is None else int(v) for v in row] for row in iters]
-            out["status"] = [list(row) for row in status]
-            yield pd.DataFrame(out)
+            if chunked:
+                for ch, sub in pdf.groupby("_chunk", sort=False):
+                    yield from solve_one(sub, specs[int(ch)])
+            else:
+                yield from solve_one(pdf, specs)
+
+    def solve_one(pdf, specs):
+        rows = [(float(n), np.asarray(m, float), np.asarray(c, float)) for n, m, c in zip(pdf["n"], pdf["mean"], pdf["cov"])]
+        coefs, iters, status = _solve_rows(rows, specs, P)
+        out = {c: pdf[c].values for c in group_cols}
+        means, scales, offs, cfs = [], [], [], []
+        for r, (n, m, cv) in enumerate(rows):
+            cov = unpack_cov(cv, q)
+            var = np.diag(cov)[:P]
+            s = np.sqrt(np.where(var > 0, var, 0.0))
+            s = np.where(s > 0, s, 1.0)
+            means.append(m[:P].tolist())
+            scales.append(s.tolist())
+            offs.append(float(m[q - 1]))
+            cfs.append((np.concatenate([np.asarray(v, float) for v in coefs[r]]) + 0.0).tolist() if specs else [])
+        out["n_train"] = pdf["n"].astype("int64").values
+        out["mean"] = means
+        out["scale"] = scales
+        out["offset"] = offs
+        out["cf"] = cfs
+        out["iters"] = [[None if v is None else int(v) for v in row] for row in iters]
+        out["status"] = [list(row) for row in status]
+        yield pd.DataFrame(out)
 
     return moments.mapInPandas(solve, schema)
 
@@ -186,6 +243,17 @@ def with_z(rows: DataFrame, P: int, x_col: str = "x") -> DataFrame:
     return rows.select("*", *[z.alias(f"_z{k}") for k, z in enumerate(_z_cols(P, F.col(x_col)), start=1)])
 
 
+def coef_matrix(cf: np.ndarray, specs: list[Spec], P: int) -> np.ndarray:
+    """(P, M) matrix whose column m holds model m's coefficients, zero-padded."""
+    M = len(specs)
+    theta = np.zeros((P, M))
+    o = 0
+    for m, s in enumerate(specs):
+        theta[: s.degree, m] = cf[o:o + s.degree]
+        o += s.degree
+    return theta
+
+
 def score_pack(
     rows: DataFrame,
     pack: DataFrame,
@@ -194,21 +262,61 @@ def score_pack(
     y_col: str = "y",
     x_col: str = "x",
     split_col: str = "split",
+    rows_per_task: int = 200_000,
 ) -> DataFrame:
-    """Per (group, split, model index): n, sse, y_var; inner-joined to packs."""
+    """Per (group, split, model index): n, sse, y_var; only groups with a pack.
+
+    Rows are salted within their group (more salts for larger groups) and
+    cogrouped with their group's pack, replicated once per salt, so no task
+    holds more than about ``rows_per_task`` rows even for a heavy group.  Each
+    task scores every model of the grid with one matrix product.
+    """
     P = max_degree(specs)
-    j = rows.select(*group_cols, x_col, y_col, split_col).join(pack.select(*group_cols, "mean", "scale", "offset", "cf"), group_cols)
-    j = with_z(j, P, x_col)
-    zs = [F.col(f"_z{k}") for k in range(1, P + 1)]
-    preds = [prediction(i, specs, zs) for i in range(len(specs))]
-    y = F.col(y_col)
-    aggs = [F.count(F.lit(1)).cast("bigint").alias("n"), F.var_pop(y).alias("y_var")]
-    aggs += [F.sum(F.pow(p - y, F.lit(2.0))).alias(f"_sse{i}") for i, p in enumerate(preds)]
-    g = j.groupBy(*group_cols, split_col).agg(*aggs)
-    return g.select(
-        *group_cols, split_col, "n", "y_var",
-        F.posexplode(F.array(*[F.col(f"_sse{i}") for i in range(len(specs))])).alias("model", "sse"),
-    )
+    M = len(specs)
+    r = rows.select(*group_cols, F.col(x_col).alias("_x"), F.col(y_col).alias("_y"), F.col(split_col).alias("_split"))
+    counts = r.groupBy(*group_cols).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task))).cast("long").alias("_ns"))
+
+    def fresh():
+        # re-aliased copy, so that joining it back to rows is not an ambiguous self-join
+        return counts.select(*[F.col(c).alias(c) for c in group_cols], F.col("_ns").alias("_ns"))
+
+    r = r.join(fresh(), group_cols).withColumn("_salt", F.pmod(F.xxhash64("_x", "_y", "_split"), F.col("_ns")))
+    pk = pack.select(*group_cols, "mean", "scale", "offset", "cf").join(fresh(), group_cols)
+    pk = pk.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_ns") - 1)))
+    fields = [rows.schema[c] for c in group_cols]
+    schema = T.StructType(fields + [
+        T.StructField("split", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("sse", T.ArrayType(T.DoubleType())),
+    ])
+
+    def score(key, rpdf, ppdf):
+        if rpdf.empty or ppdf.empty:
+            return pd.DataFrame({f.name: [] for f in schema.fields})
+        mean = np.asarray(ppdf["mean"].iloc[0], float)[:P]
+        scale = np.asarray(ppdf["scale"].iloc[0], float)[:P]
+        off = float(ppdf["offset"].iloc[0])
+        theta = coef_matrix(np.asarray(ppdf["cf"].iloc[0], float), specs, P)
+        x = rpdf["_x"].to_numpy(float)
+        y = rpdf["_y"].to_numpy(float)
+        Z = (np.power.outer(x, np.arange(1, P + 1, dtype=float)) - mean) / scale
+        res = (Z @ theta + off) - y[:, None]
+        out = []
+        for sp, idx in rpdf.groupby("_split").indices.items():
+            rr = res[idx]
+            out.append((sp, len(idx), (rr * rr).sum(0).tolist()))
+        d = {c: [rpdf[c].iloc[0]] * len(out) for c in group_cols}
+        d["split"] = [o[0] for o in out]
+        d["n"] = [o[1] for o in out]
+        d["sse"] = [o[2] for o in out]
+        return pd.DataFrame(d)
+
+    part = r.groupBy(*group_cols, "_salt").cogroup(pk.groupBy(*group_cols, "_salt")).applyInPandas(score, schema)
+    yv = rows.groupBy(*group_cols, F.col(split_col).alias("split")).agg(F.var_pop(y_col).alias("y_var"))
+    e = part.select(*group_cols, "split", "n", F.posexplode("sse").alias("model", "sse"))
+    agg = e.groupBy(*group_cols, "split", "model").agg(F.sum("n").cast("bigint").alias("n"), F.sum("sse").alias("sse"))
+    return agg.join(yv, [*group_cols, "split"]).select(*group_cols, F.col("split").alias(split_col), "n", "y_var", "model", "sse")
 
 
 def metric_columns(n: Column, sse: Column, y_var: Column) -> tuple[Column, Column]:

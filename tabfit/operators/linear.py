@@ -61,6 +61,43 @@ def _cd_polish(G, c, lam, theta, sweeps=2000, tol=1e-15):
     return th
 
 
+def _active_solution(G, c, lam, active, signs):
+    A = np.array(active, dtype=int)
+    sA = np.array([signs[j] for j in active])
+    inv = np.linalg.pinv(G[np.ix_(A, A)], rcond=RCOND)
+    return A, inv @ c[A], inv @ sA
+
+
+def _repair(G, c, lam, active, signs, usable, tol=1e-10):
+    """Make (active, signs) satisfy the optimality conditions at lam.
+
+    Drops active coefficients whose sign disagrees with their sign vector and
+    adds inactive ones whose correlation exceeds lam.  Needed when several
+    path events fall within rounding of one another (ill-conditioned G).
+    """
+    p = len(c)
+    for _ in range(4 * p + 4):
+        theta = np.zeros(p)
+        if active:
+            A, a, b = _active_solution(G, c, lam, active, signs)
+            theta[A] = a - lam * b
+            wrong = [(abs(theta[j]), j) for j in active if theta[j] != 0 and np.sign(theta[j]) != signs[j]]
+            if wrong:
+                _, j = max(wrong)
+                active.remove(j)
+                del signs[j]
+                continue
+        corr = c - G @ theta
+        cand = [(abs(corr[j]), j) for j in range(p) if j not in signs and usable[j] and abs(corr[j]) > lam * (1 + tol) + 1e-15]
+        if cand:
+            _, j = max(cand)
+            active.append(j)
+            signs[j] = float(np.sign(corr[j]))
+            continue
+        break
+    return active, signs
+
+
 def lasso_path(G: np.ndarray, c: np.ndarray, lams) -> dict[float, np.ndarray]:
     """Exact lasso solutions of 0.5 t'Gt - c't + lam |t|_1 for each lam.
 
@@ -68,7 +105,9 @@ def lasso_path(G: np.ndarray, c: np.ndarray, lams) -> dict[float, np.ndarray]:
     lam_max = max |c| downward: on each segment the active coefficients are
     affine in lam, and the segment ends where an inactive correlation reaches
     lam or an active coefficient reaches 0.  Inactive coefficients are exact
-    zeros.  A short coordinate-descent polish removes rounding drift.
+    zeros.  After each event the active set is repaired against the
+    optimality conditions, and each answer is checked (and, if needed,
+    polished by coordinate descent).
     """
     p = len(c)
     lams = sorted({float(v) for v in lams}, reverse=True)
@@ -76,36 +115,27 @@ def lasso_path(G: np.ndarray, c: np.ndarray, lams) -> dict[float, np.ndarray]:
     if p == 0:
         return {lam: np.zeros(0) for lam in lams}
     absc = np.abs(c)
-    lam_max = float(absc.max())
     usable = np.diag(G) > 0
-    active: list[int] = []
-    signs: dict[int, float] = {}
-    lam = lam_max
-    pending = [v for v in lams]
+    lam_max = float(np.where(usable, absc, 0.0).max())
+    pending = list(lams)
     while pending and pending[0] >= lam_max:
         out[pending.pop(0)] = np.zeros(p)
-    if not pending:
-        return out
-    if lam_max <= 0:
+    if not pending or lam_max <= 0:
         for v in pending:
             out[v] = np.zeros(p)
         return out
     j0 = int(np.argmax(np.where(usable, absc, -1)))
     active = [j0]
-    signs[j0] = float(np.sign(c[j0]))
+    signs = {j0: float(np.sign(c[j0]))}
+    lam = lam_max
     steps = 0
-    while pending and steps < 50 * p + 50:
+    while pending and steps < 20 * p + 20:
         steps += 1
-        A = np.array(active)
-        sA = np.array([signs[j] for j in active])
-        GAA = G[np.ix_(A, A)]
-        inv = np.linalg.pinv(GAA, rcond=RCOND)
-        a = inv @ c[A]
-        b = inv @ sA
-        # inactive correlation c_j - G_jA theta_A = alpha_j + lam * beta_j
+        A, a, b = _active_solution(G, c, lam, active, signs)
         inactive = [j for j in range(p) if j not in signs and usable[j]]
         best = 0.0
         event = None
+        floor = 1e-15 * lam_max
         for j in inactive:
             alpha = c[j] - G[j, A] @ a
             beta = G[j, A] @ b
@@ -114,12 +144,12 @@ def lasso_path(G: np.ndarray, c: np.ndarray, lams) -> dict[float, np.ndarray]:
                 if abs(den) < 1e-300:
                     continue
                 cand = alpha / den
-                if 0 < cand < lam * (1 - 1e-12) and cand > best:
+                if floor < cand < lam and cand > best:
                     best, event = cand, ("join", j, sgn)
         for idx, j in enumerate(active):
             if b[idx] != 0:
                 cand = a[idx] / b[idx]
-                if 0 < cand < lam * (1 - 1e-12) and cand > best:
+                if floor < cand < lam and cand > best:
                     best, event = cand, ("drop", j, 0.0)
         lam_next = best
         while pending and pending[0] >= lam_next:
@@ -137,15 +167,46 @@ def lasso_path(G: np.ndarray, c: np.ndarray, lams) -> dict[float, np.ndarray]:
             active.remove(j)
             del signs[j]
         lam = lam_next
+        active, signs = _repair(G, c, lam, active, signs, usable)
+        if not active:
+            j0 = int(np.argmax(np.where(usable, np.abs(c), -1)))
+            active, signs = [j0], {j0: float(np.sign(c[j0]))}
     for t in pending:
-        out[t] = _cd_polish(G, c, t, np.zeros(p), sweeps=100000)
+        act, sg = _repair(G, c, t, list(active), dict(signs), usable)
+        th = np.zeros(p)
+        if act:
+            A, a, b = _active_solution(G, c, t, act, sg)
+            th[A] = a - t * b
+        out[t] = th
     for t, th in out.items():
-        polished = _cd_polish(G, c, t, th, sweeps=200)
-        if lasso_objective(polished, G, c, 0.0, t) <= lasso_objective(th, G, c, 0.0, t):
-            out[t] = polished
+        if not kkt_ok(G, c, t, th):
+            act = [j for j in range(p) if th[j] != 0]
+            act, sg = _repair(G, c, t, act, {j: float(np.sign(th[j])) for j in act}, usable)
+            fixed = np.zeros(p)
+            if act:
+                A, a, b = _active_solution(G, c, t, act, sg)
+                fixed[A] = a - t * b
+            if lasso_objective(fixed, G, c, 0.0, t) <= lasso_objective(th, G, c, 0.0, t):
+                th = fixed
+            if not kkt_ok(G, c, t, th):
+                polished = _cd_polish(G, c, t, th, sweeps=100)
+                if lasso_objective(polished, G, c, 0.0, t) <= lasso_objective(th, G, c, 0.0, t):
+                    th = polished
+        out[t] = th + 0.0
     return out
 
 
+def kkt_ok(G, c, lam, theta, tol=1e-9) -> bool:
+    """Optimality of a lasso solution: |c - G t| <= lam off the support, = lam sign(t) on it."""
+    gt = G @ theta
+    corr = c - gt
+    on = theta != 0
+    scale = tol * max(1.0, lam, float(np.abs(c).max(initial=0.0)), float((np.abs(G) @ np.abs(theta)).max(initial=0.0)))
+    if np.any(np.abs(corr[~on]) > lam + scale):
+        return False
+    return bool(np.all(np.abs(corr[on] - lam * np.sign(theta[on])) <= scale))
+
+
 # ---------------------------------------------------------------- update rules
 
 RULES = ("plain", "momentum", "adagrad", "rmsprop", "adam")
@@ -175,6 +236,7 @@ def gradient_fit(family: str, rule: str, G: np.ndarray, c: np.ndarray, n: np.nda
 
     G (B,d,d), c (B,d) are standardised moments (padded with zeros to one d);
     the gradient never needs the rows again: Z'(Z theta - y) = n (G theta - c).
+    Problems that stop are dropped from the working arrays.
     Returns theta (B,d), iterations (B,), status (B,) in
     {'converged', 'max_iterations', 'diverged'}.
     """
@@ -186,106 +248,106 @@ def gradient_fit(family: str, rule: str, G: np.ndarray, c: np.ndarray, n: np.nda
     if family == "ols":
         alpha, beta = np.full(B, 2.0), np.zeros(B)
     elif family == "ridge":
-        alpha, beta = 2.0 * n, 2.0 * lam
+        alpha, beta = 2.0 * np.asarray(n, float), 2.0 * np.asarray(lam, float)
     else:
         alpha, beta = np.ones(B), np.zeros(B)
     is_lasso = family == "lasso"
+    out_theta = np.zeros((B, d))
+    out_iter = np.full(B, max_iter, dtype=np.int64)
+    out_status = np.array(["max_iterations"] * B, dtype=object)
+
+    ids = np.arange(B)
+    Gw, cw = G.copy(), c.copy()
+    al, be = alpha[:, None], beta[:, None]
+    e = eta[:, None]
+    lam_w = np.asarray(lam, float)
+    thr_base = e * lam_w[:, None]
+    vy, my = np.asarray(var_y, float), np.asarray(mean_y, float)
     theta = np.zeros((B, d))
     s1 = np.zeros((B, d))
     s2 = np.zeros((B, d))
-    iters = np.full(B, max_iter, dtype=np.int64)
-    status = np.array(["max_iterations"] * B, dtype=object)
-    live = np.ones(B, dtype=bool)
-    e2 = eta[:, None]
-    lam2 = lam[:, None]
-
-    def mse(th):
-        return var_y + mean_y**2 - 2 * np.einsum("bi,bi->b", c, th) + np.einsum("bi,bij,bj->b", th, G, th)
+    grad_tol = 1e-5 if "grad5" in stops else (1e-6 if "grad6" in stops else None)
 
-    def lasso_obj(th):
-        return 0.5 * (var_y - 2 * np.einsum("bi,bi->b", c, th) + np.einsum("bi,bij,bj->b", th, G, th)) + lam * np.abs(th).sum(1)
+    def quad(th):
+        gt = np.matmul(Gw, th[:, :, None])[:, :, 0]
+        return gt, (th * gt).sum(1)
 
-    j_prev = mse(theta) if "rel" in stops else None
-    cost_prev = lasso_obj(theta) if "cost" in stops else None
+    gt0, q0 = quad(theta)
+    j_prev = vy + my**2 - 2 * (cw * theta).sum(1) + q0
+    cost_prev = 0.5 * (vy - 2 * (cw * theta).sum(1) + q0) + lam_w * np.abs(theta).sum(1)
+    gt = gt0
     with np.errstate(all="ignore"):
         for t in range(1, max_iter + 1):
-            idx = np.nonzero(live)[0]
-            if idx.size == 0:
+            if ids.size == 0:
                 break
-            th = theta[idx]
-            g = alpha[idx, None] * (np.einsum("bij,bj->bi", G[idx], th) - c[idx]) + beta[idx, None] * th
-            stop_now = np.zeros(idx.size, dtype=bool)
-            keep_old = np.zeros(idx.size, dtype=bool)
-            if "grad5" in stops or "grad6" in stops:
-                tol = 1e-5 if "grad5" in stops else 1e-6
-                hit = np.abs(g).max(1) <= tol
-                stop_now |= hit
-                keep_old |= hit
-            e = e2[idx]
+            g = al * (gt - cw) + be * theta
+            stop = np.zeros(ids.size, dtype=bool)
+            keep_old = np.zeros(ids.size, dtype=bool)
+            if grad_tol is not None:
+                keep_old = np.abs(g).max(1) <= grad_tol
+                stop |= keep_old
             if rule == "plain":
                 step = e * g
-                thr = e * lam2[idx]
+                thr = thr_base
             elif rule == "momentum":
-                s1[idx] = e * g + cfg["mu"] * s1[idx]
-                step = s1[idx]
-                thr = e * lam2[idx]
+                s1 = e * g + cfg["mu"] * s1
+                step = s1
+                thr = thr_base
             elif rule == "adagrad":
-                s1[idx] = s1[idx] + g * g
-                den = np.sqrt(s1[idx]) + cfg["eps"]
+                s1 = s1 + g * g
+                den = np.sqrt(s1) + cfg["eps"]
                 step = e * g / den
-                thr = e * lam2[idx] / den
+                thr = thr_base / den
             elif rule == "rmsprop":
-                s1[idx] = cfg["rho"] * s1[idx] + (1 - cfg["rho"]) * g * g
-                den = np.sqrt(s1[idx]) + cfg["eps"]
+                s1 = cfg["rho"] * s1 + (1 - cfg["rho"]) * g * g
+                den = np.sqrt(s1) + cfg["eps"]
                 step = e * g / den
-                thr = e * lam2[idx] / den
+                thr = thr_base / den
             else:
-                s1[idx] = cfg["b1"] * s1[idx] + (1 - cfg["b1"]) * g
-                s2[idx] = cfg["b2"] * s2[idx] + (1 - cfg["b2"]) * g * g
-                mhat = s1[idx] / (1 - cfg["b1"] ** t)
-                vhat = s2[idx] / (1 - cfg["b2"] ** t)
-                den = np.sqrt(vhat) + cfg["eps"]
-                step = e * mhat / den
-                thr = e * lam2[idx] / den
-            new = th - step
+                s1 = cfg["b1"] * s1 + (1 - cfg["b1"]) * g
+                s2 = cfg["b2"] * s2 + (1 - cfg["b2"]) * g * g
+                den = np.sqrt(s2 / (1 - cfg["b2"] ** t)) + cfg["eps"]
+                step = e * (s1 / (1 - cfg["b1"] ** t)) / den
+                thr = thr_base / den
+            new = theta - step
             if is_lasso:
                 new = np.sign(new) * np.maximum(np.abs(new) - thr, 0.0)
-            change = new - th
-            pending = ~stop_now
+            change = new - theta
             if "close" in stops:
-                stop_now |= pending & np.all(np.abs(change) <= 1e-8 + 1e-8 * np.abs(new), axis=1)
+                stop |= np.all(np.abs(change) <= 1e-8 + 1e-8 * np.abs(new), axis=1)
             if "abs_step" in stops:
-                stop_now |= pending & (np.linalg.norm(change, axis=1) <= 1e-8)
+                stop |= np.sqrt((change * change).sum(1)) <= 1e-8
             if "step" in stops:
-                stop_now |= pending & (np.linalg.norm(change, axis=1) <= 1e-8 * (1 + np.linalg.norm(th, axis=1)))
+                stop |= np.sqrt((change * change).sum(1)) <= 1e-8 * (1 + np.sqrt((theta * theta).sum(1)))
+            gt_new, q_new = quad(new)
+            if "rel" in stops or "cost" in stops:
+                # change of the training MSE, formed directly so that no large
+                # constant cancels: dJ = -2 c'D + D'G (new + old), D = new - old
+                dj = -2 * (cw * change).sum(1) + (change * (gt_new + gt)).sum(1)
             if "rel" in stops:
-                jn = mse_sub(new, idx, c, G, var_y, mean_y)
-                rel = np.abs(jn - j_prev[idx]) / (j_prev[idx] + 1e-12)
-                stop_now |= (~stop_now) & (rel <= 1e-9)
-                j_prev[idx] = jn
+                stop |= np.abs(dj) / (j_prev + 1e-12) <= 1e-9
+                j_prev = j_prev + dj
             if "cost" in stops:
-                cn = lasso_sub(new, idx, c, G, var_y, lam)
-                stop_now |= (~stop_now) & (np.abs(cn - cost_prev[idx]) < 1e-8)
-                cost_prev[idx] = cn
-            theta[idx] = np.where(keep_old[:, None], th, new)
-            bad = ~np.all(np.isfinite(theta[idx]), axis=1)
-            if bad.any():
-                b_idx = idx[bad]
-                status[b_idx] = "diverged"
-                iters[b_idx] = t
-                live[b_idx] = False
-            done = stop_now & ~bad
+                dc = 0.5 * dj + lam_w * (np.abs(new).sum(1) - np.abs(theta).sum(1))
+                stop |= np.abs(dc) < 1e-8
+                cost_prev = cost_prev + dc
+            res = np.where(keep_old[:, None], theta, new)
+            bad = ~np.all(np.isfinite(new), axis=1) & ~keep_old
+            done = stop | bad
             if done.any():
-                d_idx = idx[done]
-                status[d_idx] = "converged"
-                iters[d_idx] = t
-                live[d_idx] = False
-    return theta, iters, status
-
-
-def mse_sub(th, idx, c, G, var_y, mean_y):
-    return var_y[idx] + mean_y[idx] ** 2 - 2 * np.einsum("bi,bi->b", c[idx], th) + np.einsum("bi,bij,bj->b", th, G[idx], th)
-
-
-def lasso_sub(th, idx, c, G, var_y, lam):
-    return 0.5 * (var_y[idx] - 2 * np.einsum("bi,bi->b", c[idx], th) + np.einsum("bi,bij,bj->b", th, G[idx], th)) + lam[idx] * np.abs(th).sum(1)
+                out_theta[ids[done]] = res[done]
+                out_iter[ids[done]] = t
+                out_status[ids[stop & ~bad]] = "converged"
+                out_status[ids[bad]] = "diverged"
+                live = ~done
+                ids = ids[live]
+                Gw, cw, al, be, e, thr_base = Gw[live], cw[live], al[live], be[live], e[live], thr_base[live]
+                lam_w, vy, my = lam_w[live], vy[live], my[live]
+                s1, s2 = s1[live], s2[live]
+                j_prev, cost_prev = j_prev[live], cost_prev[live]
+                theta, gt = new[live], gt_new[live]
+            else:
+                theta, gt = new, gt_new
+    if ids.size:
+        out_theta[ids] = theta
+    return out_theta, out_iter, out_status

@@ -27,7 +27,9 @@ def fit_grid(d: DataFrame, group_cols: list[str], specs: list[Spec], y_col: str
     session.ship_package(d.sparkSession)
     P = fitting.max_degree(specs)
     m = mom.power_moments(d.filter(F.col("split") == "train"), group_cols, P, "x", y_col)
-    return fitting.fit_pack(m, group_cols, specs, P)
+    # The pack is model-sized and feeds several branches (scoring, model
+    # tables); persisting it keeps the solve from running once per branch.
+    return fitting.fit_pack(m, group_cols, specs, P).persist()
 
 
 def split_metrics(d: DataFrame, pack: DataFrame, group_cols: list[str], specs: list[Spec], y_col: str = "y") -> DataFrame:

@@ -24,14 +24,18 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return points, series
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean samples (lazy; not written)."""
-    return curves.load_clean(spark, data_dir)
+FIT_COLUMNS = ["sample_id", "series_id", "x", "y", "y_true"]
 
 
-def split_clean(spark: SparkSession, data_dir: str, series_ids: list[int] | None = None) -> DataFrame:
+def clean(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Clean samples (lazy; not written), optionally with only some columns."""
+    return curves.load_clean(spark, data_dir, keep)
+
+
+def split_clean(spark: SparkSession, data_dir: str, series_ids: list[int] | None = None,
+                keep: list[str] | None = FIT_COLUMNS) -> DataFrame:
     """Clean samples with u and split; optionally restricted to some series."""
-    c = clean(spark, data_dir)
+    c = clean(spark, data_dir, keep)
     if series_ids is not None:
         c = c.filter(F.col("series_id").isin(series_ids))
     return sampling.with_split(c)

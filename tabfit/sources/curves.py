@@ -33,16 +33,17 @@ def _finite(c: Column) -> Column:
     return ~F.isnan(c) & (c != F.lit(float("inf"))) & (c != F.lit(float("-inf")))
 
 
-def latest_deliveries(points: DataFrame) -> DataFrame:
+def latest_deliveries(points: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per sample_id: its delivery with the latest ingested_at.
 
     Rows equal in (sample_id, ingested_at) are copies, so any of them is the
     answer.  ``max_by`` is a partial aggregate: each task reduces its rows per
     sample before the shuffle on sample_id, a key with no heavy hitters.
     """
-    cols = [c for c in DELIVERY_COLUMNS if c != "sample_id"]
+    wanted = DELIVERY_COLUMNS if keep is None else [c for c in DELIVERY_COLUMNS if c in set(keep) | {"sample_id", "series_id", "x", "y", "ingested_at"}]
+    cols = [c for c in wanted if c != "sample_id"]
     return (
-        points.select(*DELIVERY_COLUMNS)
+        points.select(*wanted)
         .groupBy("sample_id")
         .agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("d"))
         .select("sample_id", *[F.col(f"d.{c}").alias(c) for c in cols])
@@ -64,25 +65,30 @@ def with_reason(latest: DataFrame, series: DataFrame) -> DataFrame:
     return j.withColumn("reason", reason)
 
 
-def clean_and_rejects(points: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) from raw deliveries; both derive from one validated set."""
-    checked = with_reason(latest_deliveries(points), series)
+def clean_and_rejects(points: DataFrame, series: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) from raw deliveries; both derive from one validated set.
+
+    ``keep`` limits the clean table to some of its columns, which keeps the
+    scan narrow for jobs that need only x and y.
+    """
+    checked = with_reason(latest_deliveries(points, keep), series)
+    out_cols = CLEAN_COLUMNS if keep is None else [c for c in CLEAN_COLUMNS if c in set(keep) | {"sample_id", "series_id"}]
     clean = checked.filter(F.col("reason").isNull()).select(
-        *[c for c in CLEAN_COLUMNS if c != "source"], normalise_label(F.col("source")).alias("source")
+        *[c if c != "source" else normalise_label(F.col("source")).alias("source") for c in out_cols]
     )
     rejects = checked.filter(F.col("reason").isNotNull()).select("sample_id", "series_id", "ingested_at", "reason")
     return clean, rejects
 
 
-def clean_samples(points: DataFrame, series: DataFrame) -> DataFrame:
-    return clean_and_rejects(points, series)[0]
+def clean_samples(points: DataFrame, series: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return clean_and_rejects(points, series, keep)[0]
 
 
-def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_clean(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Clean samples computed from the raw tables in ``data_dir``."""
     points = tables.read(spark, data_dir, "curve_points", DELIVERY_COLUMNS)
     series = tables.read(spark, data_dir, "curve_series", SERIES_RANGE_COLUMNS)
-    return clean_samples(points, series)
+    return clean_samples(points, series, keep)
 
 
 def series_profile(series: DataFrame, clean: DataFrame, rejects: DataFrame) -> DataFrame:
