@@ -283,53 +283,55 @@ def train(df: DataFrame, nets0: list[nn.Net], cfgs: list[Config], loss, *, epoch
             bc_states = [dict(s) for s in states]
             last_round = r_end == epoch0 + epochs
 
-            def run(key, pdf, bc_params=bc_params, bc_states=bc_states, r_start=r_start, r_end=r_end, last_round=last_round):
-                shard, cg = int(key[0]), int(key[1])
-                Xtr, Ytr, Xte, Yte = _shard_rows(pdf)
-                out = []
-                for c, cfg in enumerate(cfgs):
-                    if c % groups != cg:
-                        continue
-                    net0 = nets0[c]
-                    p = bc_params[c]
-                    st = {k: (np.array(v) if isinstance(v, np.ndarray) else v) for k, v in bc_states[c].items()}
-                    mask = net0.weight_mask(cfg.on_bias)
-                    stopped = False
-
-                    def rec(ep, pp):
-                        net = net0.with_flat(pp)
-                        a = _metrics(net, Xtr, Ytr, loss)
-                        b = _metrics(net, Xte, Yte, loss)
-                        # this shard's share of the penalty term (l2 sum W^2 + l1 sum |W|)
-                        pen = nn.penalty(pp, mask, cfg.l1, cfg.l2, 1.0)[0] * a[0] / n_train_total if (cfg.l1 or cfg.l2) else 0.0
-                        return {"config": c, "epoch": ep, "shard": shard, "train_n": a[0], "train_loss": a[1], "train_sq": a[2],
-                                "train_correct": a[3], "test_n": b[0], "test_loss": b[1], "test_sq": b[2], "test_correct": b[3],
-                                "pen": pen}
-
-                    if shards > 1 and r_start > epoch0:
-                        out.append(rec(r_start - 1, p))
-                    for ep in range(r_start, r_end):
-                        if full:
-                            cost, p, st, stopped = _full_step_local(Xtr, Ytr, net0, cfg, st, loss, p)
-                            if stopped:
-                                break
-                            if shards == 1:
-                                out.append(rec(ep, p))
-                        else:
-                            p, st = _epoch_run(Xtr, Ytr, net0, cfg, st, loss, cfg.batch_size or batch_size, shuffle, seed, ep, shard)
-                            if shards == 1:
-                                out.append(rec(ep, p))
-                    if shards > 1 and last_round:
-                        out.append(rec(r_end - 1, p) | {"final": True})
-                    out.append({"config": c, "epoch": -1, "shard": shard, "train_n": len(Xtr), "params": p.tolist(),
-                                "m": np.asarray(st.get("m", [])).tolist(), "v": np.asarray(st.get("v", [])).tolist(),
-                                "t": int(st.get("t", 0)), "stopped": stopped})
-                res = pd.DataFrame(out)
-                for f in HISTORY.fieldNames():
-                    if f not in res:
-                        res[f] = None
-                return res[HISTORY.fieldNames()].astype({"config": "int32"})
-
+            def make_run(bc_params, bc_states, r_start, r_end, last_round):
+                def run(key, pdf):
+                    shard, cg = int(key[0]), int(key[1])
+                    Xtr, Ytr, Xte, Yte = _shard_rows(pdf)
+                    out = []
+                    for c, cfg in enumerate(cfgs):
+                        if c % groups != cg:
+                            continue
+                        net0 = nets0[c]
+                        p = bc_params[c]
+                        st = {k: (np.array(v) if isinstance(v, np.ndarray) else v) for k, v in bc_states[c].items()}
+                        mask = net0.weight_mask(cfg.on_bias)
+                        stopped = False
+
+                        def rec(ep, pp):
+                            net = net0.with_flat(pp)
+                            a = _metrics(net, Xtr, Ytr, loss)
+                            b = _metrics(net, Xte, Yte, loss)
+                            # this shard's share of the penalty term (l2 sum W^2 + l1 sum |W|)
+                            pen = nn.penalty(pp, mask, cfg.l1, cfg.l2, 1.0)[0] * a[0] / n_train_total if (cfg.l1 or cfg.l2) else 0.0
+                            return {"config": c, "epoch": ep, "shard": shard, "train_n": a[0], "train_loss": a[1], "train_sq": a[2],
+                                    "train_correct": a[3], "test_n": b[0], "test_loss": b[1], "test_sq": b[2], "test_correct": b[3],
+                                    "pen": pen}
+
+                        if shards > 1 and r_start > epoch0:
+                            out.append(rec(r_start - 1, p))
+                        for ep in range(r_start, r_end):
+                            if full:
+                                cost, p, st, stopped = _full_step_local(Xtr, Ytr, net0, cfg, st, loss, p)
+                                if stopped:
+                                    break
+                                if shards == 1:
+                                    out.append(rec(ep, p))
+                            else:
+                                p, st = _epoch_run(Xtr, Ytr, net0, cfg, st, loss, cfg.batch_size or batch_size, shuffle, seed, ep, shard)
+                                if shards == 1:
+                                    out.append(rec(ep, p))
+                        if shards > 1 and last_round:
+                            out.append(rec(r_end - 1, p) | {"final": True})
+                        out.append({"config": c, "epoch": -1, "shard": shard, "train_n": len(Xtr), "params": p.tolist(),
+                                    "m": np.asarray(st.get("m", [])).tolist(), "v": np.asarray(st.get("v", [])).tolist(),
+                                    "t": int(st.get("t", 0)), "stopped": stopped})
+                    names = HISTORY.fieldNames()
+                    res = pd.DataFrame({f: pd.Series([r.get(f) for r in out], dtype=object) for f in names})
+                    return res.astype({"config": "int32"})
+
+                return run
+
+            run = make_run(bc_params, bc_states, r_start, r_end, last_round)
             res = data.groupBy("shard", "cg").applyInPandas(run, HISTORY).collect()
             finals = [r for r in res if r["epoch"] == -1]
             hist = [r.asDict() for r in res if r["epoch"] != -1]
