@@ -12,6 +12,8 @@ _HERE = os.path.dirname(os.path.abspath(__file__))
 _SQL_FILES = {
     "curve_clean": "sources/clean_samples.sql",
     "curve_quarantine": "sources/quarantined_samples.sql",
+    "train_test_split": "plans/seeded_split.sql",
+    "feature_points_clean": "sources/valid_feature_points.sql",
 }
 
 
