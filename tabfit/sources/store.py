@@ -66,3 +66,25 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(committed_versions(spark, path))
+
+
+def write_numbered(df: DataFrame, path: str, n: int) -> bool:
+    """Write ``df`` as version ``n`` unless that version is already committed.
+
+    Streaming sinks number versions by micro-batch id, so a replayed batch
+    after a restart finds its version committed and writes nothing.  Returns
+    whether it wrote.
+    """
+    spark = df.sparkSession
+    if n in committed_versions(spark, path):
+        return False
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={n}")
+    return True
+
+
+def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Union of every committed version at ``path`` (an append-only table of batch parts)."""
+    vs = committed_versions(spark, path)
+    if not vs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path.rstrip('/')}/v={v}" for v in vs])
