@@ -33,6 +33,8 @@ class Spec:
     degree: int
     lam: float | None = None
     rule: str | None = None
+    eta: float | None = None  # gradient fits: learning rate (None: the rule's default)
+    max_iter: int | None = None  # gradient fits: step limit (None: the rule's default)
 
 
 def max_degree(specs: list[Spec]) -> int:
@@ -65,7 +67,7 @@ def _solve_rows(rows: list[tuple[float, np.ndarray, np.ndarray]], specs: list[Sp
         return stand[key]
 
     lasso_groups: dict[int, list[int]] = {}
-    gd_groups: dict[tuple[str, str], list[int]] = {}
+    gd_groups: dict[tuple, list[int]] = {}
     for i, s in enumerate(specs):
         if s.kind in ("ols", "ridge"):
             for r in range(nrow):
@@ -76,7 +78,7 @@ def _solve_rows(rows: list[tuple[float, np.ndarray, np.ndarray]], specs: list[Sp
         elif s.kind == "lasso":
             lasso_groups.setdefault(s.degree, []).append(i)
         else:
-            gd_groups.setdefault((s.kind[3:], s.rule), []).append(i)
+            gd_groups.setdefault((s.kind[3:], s.rule, s.max_iter), []).append(i)
     for d, idxs in lasso_groups.items():
         lams = [specs[i].lam for i in idxs]
         for r in range(nrow):
@@ -84,7 +86,7 @@ def _solve_rows(rows: list[tuple[float, np.ndarray, np.ndarray]], specs: list[Sp
             path = linear.lasso_path(G, c, lams)
             for i in idxs:
                 coefs[r][i] = path[float(specs[i].lam)]
-    for (fam, rule), idxs in gd_groups.items():
+    for (fam, rule, max_iter), idxs in gd_groups.items():
         dmax = max(specs[i].degree for i in idxs)
         probs = [(r, i) for r in range(nrow) for i in idxs]
         B = len(probs)
@@ -99,7 +101,9 @@ def _solve_rows(rows: list[tuple[float, np.ndarray, np.ndarray]], specs: list[Sp
             ns[b] = full[r][0]
             lams[b] = specs[i].lam or 0.0
             vys[b], mys[b] = vy, my
-        th, it, stt = linear.gradient_fit(fam, rule, Gs, cs, ns, lams, vys, mys)
+        default_eta = linear.LINEAR_DEFAULTS[rule]["eta"]
+        etas = np.array([specs[i].eta if specs[i].eta is not None else default_eta for (_r, i) in probs])
+        th, it, stt = linear.gradient_fit(fam, rule, Gs, cs, ns, lams, vys, mys, eta=etas, max_iter=max_iter)
         for b, (r, i) in enumerate(probs):
             d = specs[i].degree
             v = th[b, :d]
