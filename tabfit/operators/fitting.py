@@ -357,3 +357,66 @@ def pack_models(pack: DataFrame, group_cols: list[str], specs: list[Spec]) -> Da
     return pack.select(*group_cols, "n_train", "mean", "scale", "offset", F.explode(arrs).alias("m")).select(
         *group_cols, "n_train", "mean", "scale", "offset", "m.model", "m.coef", "m.iterations", "m.status"
     )
+
+
+def score_from_moments(test_moments: DataFrame, pack: DataFrame, keys: list[str], specs: list[Spec],
+                       split_col: str | None = "split") -> DataFrame:
+    """Per (keys, split, model index): n, sse, y_var computed from moments, with no pass over rows.
+
+    ``test_moments`` holds one ``power_moments`` row (degree >= the grid's
+    top degree) per key and split.  With z_k = (x^k - mean_k)/scale_k (the
+    pack's training scaler) and residual r = offset + theta.z - y,
+    sse / n = (offset + theta.E[z] - E[y])^2 + theta' C_zz theta - 2 theta' C_zy + C_yy,
+    where C are the population co-moments of the scored rows.
+    """
+    P = max_degree(specs)
+    M = len(specs)
+    offs = offsets(specs)
+    group_fields = [test_moments.schema[c] for c in keys]
+    split_fields = [test_moments.schema[split_col]] if split_col else []
+    schema = T.StructType(group_fields + split_fields + [
+        T.StructField("n", T.LongType()),
+        T.StructField("y_var", T.DoubleType()),
+        T.StructField("sse", T.ArrayType(T.DoubleType())),
+    ])
+    j = test_moments.join(pack.select(*keys, F.col("mean").alias("pk_mean"), F.col("scale").alias("pk_scale"),
+                                      F.col("offset").alias("pk_offset"), F.col("cf").alias("pk_cf")), keys)
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = {f.name: [] for f in schema.fields}
+            for r in pdf.itertuples(index=False):
+                rd = r._asdict()
+                q = len(rd["mean"])
+                mean = np.asarray(rd["mean"], float)
+                cov = unpack_cov(rd["cov"], q)
+                mu = np.asarray(rd["pk_mean"], float)[:P]
+                sc = np.asarray(rd["pk_scale"], float)[:P]
+                off = float(rd["pk_offset"])
+                cf = np.asarray(rd["pk_cf"], float)
+                n = float(rd["n"])
+                ez = (mean[:P] - mu) / sc
+                czz = cov[:P, :P] / np.outer(sc, sc)
+                czy = cov[:P, q - 1] / sc
+                cyy = cov[q - 1, q - 1]
+                my = mean[q - 1]
+                sse = []
+                for i, s in enumerate(specs):
+                    th = cf[offs[i]:offs[i] + s.degree]
+                    d = s.degree
+                    bias = off + th @ ez[:d] - my
+                    var = th @ czz[:d, :d] @ th - 2 * th @ czy[:d] + cyy
+                    sse.append(float(n * (bias * bias + max(var, 0.0))))
+                for c in keys:
+                    out[c].append(rd[c])
+                if split_col:
+                    out[split_col].append(rd[split_col])
+                out["n"].append(int(n))
+                out["y_var"].append(float(cyy))
+                out["sse"].append(sse)
+            yield pd.DataFrame(out, columns=schema.fieldNames())
+
+    scored = j.mapInPandas(run, schema)
+    cols = [*keys] + ([split_col] if split_col else [])
+    return scored.select(*cols, "n", "y_var", F.posexplode("sse").alias("model", "sse"))

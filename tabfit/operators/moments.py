@@ -1,9 +1,9 @@
 """One distributed pass for linear work: per group, the count, the means and
 the centred co-moments of [x^1, ..., x^p, y].
 
-Native ``avg`` / ``covar_pop`` are partial aggregates with a numerically
-stable merge, so a group holding a third of the rows is reduced inside each
-task before the shuffle and no task ever sees more than its own rows.  A
+Each task reduces its own rows per group before the shuffle (a partial
+aggregate with a numerically stable merge), so a group holding a third of
+the rows is summarised by many tasks and no task sees more than its rows.  A
 lower degree's statistics are a leading sub-matrix, so one pass serves every
 degree and every penalty of a grid.
 """
@@ -11,38 +11,93 @@ degree and every penalty of a grid.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tabfit import session
 
 
 def power_moments(df: DataFrame, group_cols: list[str], p: int, x_col: str = "x", y_col: str = "y") -> DataFrame:
     """Group cols + n bigint, mean array<double> (p+1), cov array<double>.
 
     ``cov`` is the upper triangle, row by row, of the (p+1)x(p+1) population
-    covariance of [x^1..x^p, y].
+    covariance of [x^1..x^P, y].  Rows with a null x or y are left out.
+
+    Each task summarises its Arrow batches per group with NumPy (count, mean,
+    centred co-moment matrix) and merges them as it goes; the per-task
+    summaries are then merged per group.  So the shuffle carries one
+    model-sized summary per task and group, however many rows a group holds,
+    and the merge is the numerically stable pairwise update.
     """
-    names = [f"_f{k}" for k in range(1, p + 1)] + ["_y"]
-    proj = df.select(
-        *group_cols,
-        *[F.pow(F.col(x_col), F.lit(float(k))).alias(f"_f{k}") if k > 1 else F.col(x_col).cast("double").alias("_f1")
-          for k in range(1, p + 1)],
-        F.col(y_col).cast("double").alias("_y"),
-    )
-    aggs = [F.count(F.lit(1)).cast("bigint").alias("n")]
-    aggs += [F.avg(c).alias(f"m{i}") for i, c in enumerate(names)]
-    tri = []
-    for i in range(len(names)):
-        for j in range(i, len(names)):
-            a = f"c{i}_{j}"
-            aggs.append(F.covar_pop(names[i], names[j]).alias(a))
-            tri.append(a)
-    out = proj.groupBy(*group_cols).agg(*aggs)
-    return out.select(
-        *group_cols,
-        "n",
-        F.array(*[F.col(f"m{i}") for i in range(len(names))]).alias("mean"),
-        F.array(*[F.col(a) for a in tri]).alias("cov"),
-    )
+    spark = df.sparkSession
+    session.ship_package(spark)
+    q = p + 1
+    proj = df.select(*group_cols, F.col(x_col).cast("double").alias("_x"), F.col(y_col).cast("double").alias("_y"))
+    proj = proj.filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    key_fields = [df.schema[c] for c in group_cols]
+    schema = T.StructType(key_fields + [
+        T.StructField("n", T.LongType()),
+        T.StructField("mean", T.ArrayType(T.DoubleType())),
+        T.StructField("cov", T.ArrayType(T.DoubleType())),
+    ])
+    iu = np.triu_indices(q)
+    powers = np.arange(1, p + 1, dtype=float)
+
+    def emit(acc):
+        out = {c: [] for c in schema.fieldNames()}
+        for key, (n, mean, m2) in acc.items():
+            for c, v in zip(group_cols, key):
+                out[c].append(v)
+            out["n"].append(int(n))
+            out["mean"].append(mean.tolist())
+            out["cov"].append((m2 / n)[iu].tolist())
+        return pd.DataFrame(out, columns=schema.fieldNames())
+
+    def partial(batches):
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf["_x"].to_numpy(float)
+            V = np.column_stack([np.power.outer(x, powers), pdf["_y"].to_numpy(float)])
+            groups = pdf.groupby(group_cols, sort=False, dropna=False).indices if group_cols else {(): np.arange(len(pdf))}
+            for key, idx in groups.items():
+                key = key if isinstance(key, tuple) else (key,)
+                Vi = V[idx]
+                n = float(len(idx))
+                mu = Vi.mean(0)
+                C = Vi - mu
+                _merge_into(acc, key, n, mu, C.T @ C)
+        if acc:
+            yield emit(acc)
+
+    def combine(key, pdf):
+        acc: dict = {}
+        for n, mean, cov in zip(pdf["n"], pdf["mean"], pdf["cov"]):
+            _merge_into(acc, (), float(n), np.asarray(mean, float), unpack_cov(cov, q) * float(n))
+        n, mean, m2 = acc[()]
+        row = {c: [v] for c, v in zip(group_cols, key)}
+        row.update({"n": [int(n)], "mean": [mean.tolist()], "cov": [(m2 / n)[iu].tolist()]})
+        return pd.DataFrame(row, columns=schema.fieldNames())
+
+    parts = proj.mapInPandas(partial, schema)
+    if not group_cols:
+        return parts.groupBy(F.lit(0).alias("_g")).applyInPandas(lambda pdf: combine((), pdf), schema)
+    return parts.groupBy(*group_cols).applyInPandas(combine, schema)
+
+
+def _merge_into(acc: dict, key, n: float, mean: np.ndarray, m2: np.ndarray) -> None:
+    """Merge (n, mean, co-moment sum) into ``acc[key]`` (Chan, Golub and LeVeque)."""
+    cur = acc.get(key)
+    if cur is None:
+        acc[key] = (n, mean.copy(), m2.copy())
+        return
+    n0, mu0, m20 = cur
+    tot = n0 + n
+    delta = mean - mu0
+    acc[key] = (tot, mu0 + delta * (n / tot), m20 + m2 + np.outer(delta, delta) * (n0 * n / tot))
 
 
 def unpack_cov(tri, q: int) -> np.ndarray:

@@ -22,27 +22,45 @@ LASSO_LAMBDAS = [1e-5, 1e-4, 1e-3, 1e-2, 1e-1, 1.0, 10.0]
 G = ["series_id"]
 
 
-def fit_grid(d: DataFrame, group_cols: list[str], specs: list[Spec], y_col: str = "y") -> DataFrame:
-    """Pack rows per group fitted on the training rows of ``d``."""
+def grid_moments(d: DataFrame, group_cols: list[str], P: int, y_col: str = "y") -> DataFrame:
+    """Moments per group and split at degree P: one pass over the rows feeds
+    both the fits (training rows) and the scores (every split).  Model-sized,
+    so it is kept in memory for the branches that read it."""
+    return mom.power_moments(d, [*group_cols, "split"], P, "x", y_col).persist()
+
+
+def fit_grid(d: DataFrame, group_cols: list[str], specs: list[Spec], y_col: str = "y",
+             moments: DataFrame | None = None) -> DataFrame:
+    """Pack rows per group fitted on the training rows of ``d`` (or on the
+    training rows of ``moments`` from ``grid_moments``)."""
     session.ship_package(d.sparkSession)
     P = fitting.max_degree(specs)
-    m = mom.power_moments(d.filter(F.col("split") == "train"), group_cols, P, "x", y_col)
+    if moments is not None:
+        m = moments.filter(F.col("split") == "train").drop("split")
+    else:
+        m = mom.power_moments(d.filter(F.col("split") == "train"), group_cols, P, "x", y_col)
     # The pack is model-sized and feeds several branches (scoring, model
     # tables); persisting it keeps the solve from running once per branch.
     return fitting.fit_pack(m, group_cols, specs, P).persist()
 
 
-def split_metrics(d: DataFrame, pack: DataFrame, group_cols: list[str], specs: list[Spec], y_col: str = "y") -> DataFrame:
-    """One row per group and model: n_train, n_test, train/test mse and r2."""
-    sc = fitting.score_pack(d, pack, group_cols, specs, y_col)
+def split_metrics(d: DataFrame, pack: DataFrame, group_cols: list[str], specs: list[Spec], y_col: str = "y",
+                  moments: DataFrame | None = None) -> DataFrame:
+    """One row per group and model: n_train, n_test, train/test mse and r2.
+
+    Errors come from per-(group, split) moments, one more pass over the rows
+    whatever the size of the grid.
+    """
+    mo = moments if moments is not None else mom.power_moments(d, [*group_cols, "split"], fitting.max_degree(specs), "x", y_col)
+    sc = fitting.score_from_moments(mo, pack, group_cols, specs, "split")
     mse, r2 = fitting.metric_columns(F.col("n"), F.col("sse"), F.col("y_var"))
     sc = sc.select(*group_cols, "split", "model", "n", mse.alias("mse"), r2.alias("r2"))
-    tr = sc.filter(F.col("split") == "train").select(*group_cols, "model", F.col("n").alias("n_train"),
-                                                      F.col("mse").alias("train_mse"), F.col("r2").alias("train_r2"))
-    te = sc.filter(F.col("split") == "test").select(*group_cols, "model", F.col("n").alias("n_test"),
-                                                     F.col("mse").alias("test_mse"), F.col("r2").alias("test_r2"))
-    models = pack.select(*group_cols, F.posexplode(F.array_repeat(F.lit(0), len(specs))).alias("model", "_z")).drop("_z")
-    out = models.join(tr, [*group_cols, "model"], "left").join(te, [*group_cols, "model"], "left")
+    # one pass over the scored (group, split, model) rows puts both splits side by side
+    tr, te = F.col("split") == "train", F.col("split") == "test"
+    out = sc.groupBy(*group_cols, "model").agg(
+        F.max(F.when(tr, F.col("n"))).alias("n_train"), F.max(F.when(te, F.col("n"))).alias("n_test"),
+        F.max(F.when(tr, F.col("mse"))).alias("train_mse"), F.max(F.when(te, F.col("mse"))).alias("test_mse"),
+        F.max(F.when(tr, F.col("r2"))).alias("train_r2"), F.max(F.when(te, F.col("r2"))).alias("test_r2"))
     return out.withColumn("n_test", F.coalesce("n_test", F.lit(0)).cast("bigint")).withColumn(
         "n_train", F.coalesce("n_train", F.lit(0)).cast("bigint"))
 
@@ -63,9 +81,10 @@ def degree_sweep(spark: SparkSession, data_dir: str, max_degree: int = 15, out_d
     """Per series and degree 1..max_degree: least-squares train/test MSE and R2."""
     d = prep.split_clean(spark, data_dir)
     specs = [Spec("ols", p) for p in range(1, max_degree + 1)]
-    pack = fit_grid(d, G, specs)
+    mo = grid_moments(d, G, fitting.max_degree(specs))
+    pack = fit_grid(d, G, specs, moments=mo)
     deg, *_ = _spec_cols(specs)
-    out = split_metrics(d, pack, G, specs).select(
+    out = split_metrics(d, pack, G, specs, moments=mo).select(
         "series_id", deg.alias("degree"), "n_train", "n_test", "train_mse", "test_mse", "train_r2", "test_r2")
     return common.keep(out, "degree_sweep", data_dir, out_dir)
 
@@ -80,9 +99,10 @@ def noise_sweep(spark: SparkSession, data_dir: str, sigmas=(0.0, 0.1), max_degre
     d = d.withColumn("y_noisy", F.when(F.col("sigma") == 0, F.col("y_true")).otherwise(F.col("y_true") + F.col("sigma") * z))
     specs = [Spec("ols", p) for p in range(1, max_degree + 1)]
     keys = ["series_id", "sigma"]
-    pack = fit_grid(d, keys, specs, "y_noisy")
+    mo = grid_moments(d, keys, fitting.max_degree(specs), "y_noisy")
+    pack = fit_grid(d, keys, specs, "y_noisy", moments=mo)
     deg, *_ = _spec_cols(specs)
-    return split_metrics(d, pack, keys, specs, "y_noisy").select(
+    return split_metrics(d, pack, keys, specs, "y_noisy", moments=mo).select(
         "series_id", "sigma", deg.alias("degree"), "train_mse", "test_mse", "train_r2", "test_r2")
 
 
@@ -90,18 +110,20 @@ def ridge_grid(spark: SparkSession, data_dir: str, max_degree: int = 15, lams=tu
     """Per series, ridge test MSE and R2 over degree x lambda (lambda 0 is OLS)."""
     d = prep.split_clean(spark, data_dir)
     specs = [Spec("ridge", p, float(l)) for p in range(1, max_degree + 1) for l in lams]
-    pack = fit_grid(d, G, specs)
+    mo = grid_moments(d, G, fitting.max_degree(specs))
+    pack = fit_grid(d, G, specs, moments=mo)
     deg, lam, *_ = _spec_cols(specs)
-    return split_metrics(d, pack, G, specs).select("series_id", deg.alias("degree"), lam.alias("lam"), "test_mse", "test_r2")
+    return split_metrics(d, pack, G, specs, moments=mo).select("series_id", deg.alias("degree"), lam.alias("lam"), "test_mse", "test_r2")
 
 
 def lasso_grid(spark: SparkSession, data_dir: str, max_degree: int = 15, lams=tuple(LASSO_LAMBDAS)) -> DataFrame:
     """Per series, lasso test MSE and the count of non-zero coefficients over degree x lambda."""
     d = prep.split_clean(spark, data_dir)
     specs = [Spec("lasso", p, float(l)) for p in range(1, max_degree + 1) for l in lams]
-    pack = fit_grid(d, G, specs)
+    mo = grid_moments(d, G, fitting.max_degree(specs))
+    pack = fit_grid(d, G, specs, moments=mo)
     deg, lam, *_ = _spec_cols(specs)
-    met = split_metrics(d, pack, G, specs)
+    met = split_metrics(d, pack, G, specs, moments=mo)
     nz = fitting.pack_models(pack, G, specs).select(
         *G, "model", F.size(F.filter("coef", lambda v: v != 0)).cast("bigint").alias("n_nonzero"))
     return met.join(nz, [*G, "model"]).select("series_id", deg.alias("degree"), lam.alias("lam"), "test_mse", "n_nonzero")
@@ -206,8 +228,9 @@ def prediction_diff(spark: SparkSession, data_dir: str, degree: int = 5, lam: fl
 def _gd(spark: SparkSession, data_dir: str, family: str, degree: int, lam: float | None, with_status: bool) -> DataFrame:
     d = prep.split_clean(spark, data_dir)
     specs = [Spec(f"gd_{family}", degree, lam, r) for r in linear.RULES]
-    pack = fit_grid(d, G, specs)
-    met = split_metrics(d, pack, G, specs)
+    mo = grid_moments(d, G, fitting.max_degree(specs))
+    pack = fit_grid(d, G, specs, moments=mo)
+    met = split_metrics(d, pack, G, specs, moments=mo)
     mdl = fitting.pack_models(pack, G, specs).select(*G, "model", "coef", "iterations", "status")
     _deg, _lam, rule, _kind = _spec_cols(specs)
     out = mdl.join(met, [*G, "model"])
@@ -246,8 +269,9 @@ def gd_solver_sweep(spark: SparkSession, data_dir: str, series_id: int = prep.RE
         for l in lams:
             specs.append(Spec(fam, 5, l))
             specs += [Spec(f"gd_{fam}", 5, l, r) for r in linear.RULES]
-    pack = fit_grid(d, G, specs)
-    met = split_metrics(d, pack, G, specs)
+    mo = grid_moments(d, G, fitting.max_degree(specs))
+    pack = fit_grid(d, G, specs, moments=mo)
+    met = split_metrics(d, pack, G, specs, moments=mo)
     mdl = fitting.pack_models(pack, G, specs).select(*G, "model", "iterations", "status")
     deg, lam, rule, kind = _spec_cols(specs)
     fam = F.regexp_replace(kind, "^gd_", "")
@@ -319,8 +343,9 @@ def config_grid_run(spark: SparkSession, data_dir: str, series_id: int = prep.RE
     for start in range(0, len(todo), chunk):
         part = todo[start:start + chunk]
         specs = [Spec(r["family"], int(r["degree"]), None if r["family"] == "ols" else float(r["lam"] or 0.0)) for r in part]
-        pack = fit_grid(d, G, specs)
-        met = split_metrics(d, pack, G, specs)
+        mo = grid_moments(d, G, fitting.max_degree(specs))
+        pack = fit_grid(d, G, specs, moments=mo)
+        met = split_metrics(d, pack, G, specs, moments=mo)
         ids = F.element_at(F.array(*[F.lit(int(r["config_id"])).cast("bigint") for r in part]), F.col("model") + 1)
         deg, lam, _rule, kind = _spec_cols(specs)
         new = met.select(ids.alias("config_id"), kind.alias("family"), deg.alias("degree"),
