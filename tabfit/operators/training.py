@@ -175,9 +175,9 @@ def _shard_rows(pdf):
     return X[tr], Y[tr], X[~tr], Y[~tr]
 
 
-def _epoch_run(Xtr, Ytr, net0: nn.Net, cfg: Config, st: dict, loss, batch_size, shuffle, seed, epoch, shard):
-    """One epoch of mini-batch steps on a shard; returns (flat params, state)."""
-    p = net0.flat()
+def _epoch_run(Xtr, Ytr, net0: nn.Net, p: np.ndarray, cfg: Config, st: dict, loss, batch_size, shuffle, seed, epoch, shard):
+    """One epoch of mini-batch steps on a shard from flat parameters ``p``
+    (``net0`` gives the layer shapes); returns (flat params, state)."""
     mask = net0.weight_mask(cfg.on_bias)
     n = len(Xtr)
     order = np.arange(n)
@@ -317,7 +317,7 @@ def train(df: DataFrame, nets0: list[nn.Net], cfgs: list[Config], loss, *, epoch
                                 if shards == 1:
                                     out.append(rec(ep, p))
                             else:
-                                p, st = _epoch_run(Xtr, Ytr, net0, cfg, st, loss, cfg.batch_size or batch_size, shuffle, seed, ep, shard)
+                                p, st = _epoch_run(Xtr, Ytr, net0, p, cfg, st, loss, cfg.batch_size or batch_size, shuffle, seed, ep, shard)
                                 if shards == 1:
                                     out.append(rec(ep, p))
                         if shards > 1 and last_round:
