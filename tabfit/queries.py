@@ -14,6 +14,8 @@ _SQL_FILES = {
     "curve_quarantine": "sources/quarantined_samples.sql",
     "train_test_split": "plans/seeded_split.sql",
     "feature_points_clean": "sources/valid_feature_points.sql",
+    "image_quarantine": "sources/rejected_images.sql",
+    "series_profile": "sources/series_catalogue.sql",
 }
 
 
