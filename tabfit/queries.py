@@ -16,6 +16,8 @@ _SQL_FILES = {
     "feature_points_clean": "sources/valid_feature_points.sql",
     "image_quarantine": "sources/rejected_images.sql",
     "series_profile": "sources/series_catalogue.sql",
+    "kfold_assign": "plans/fold_assignment.sql",
+    "add_noise": "plans/noisy_targets.sql",
 }
 
 
