@@ -18,6 +18,8 @@ _SQL_FILES = {
     "series_profile": "sources/series_catalogue.sql",
     "kfold_assign": "plans/fold_assignment.sql",
     "add_noise": "plans/noisy_targets.sql",
+    "class_counts": "plans/class_tally.sql",
+    "argmax_class": "plans/largest_score_class.sql",
 }
 
 
