@@ -8,7 +8,8 @@ targets, one-hot for classes) and optionally ``split``.
 * SYNC: ``whole_gradient`` computes per-partition (count, loss sum, gradient
   sum) and reduces them with a Spark aggregation; only model-sized vectors
   reach the driver.
-* Training hashes rows into shards of at most ``rows_per_shard`` rows.  With
+* Training hashes rows into shards of at most ``rows_per_shard`` rows (by
+  default as many as fit 256 MiB of float64 values per shard).  With
   one shard the whole run happens in one task, which is the exact sequential
   algorithm.  With more shards, full-batch training takes one exact SYNC
   gradient per step, and mini-batch training runs one epoch per shard from
@@ -243,8 +244,19 @@ def _history_frame(rows, loss, cfgs, nets0, final_params, ndim_out):
     return pd.DataFrame(out).sort_values(["config", "epoch"]).reset_index(drop=True)
 
 
+SHARD_BYTES = 256 * 1024 * 1024
+MAX_SHARD_ROWS = 1_000_000
+
+
+def shard_rows(values_per_row: int) -> int:
+    """Rows per training shard: as many as fit SHARD_BYTES of float64 features
+    and targets (at most MAX_SHARD_ROWS), so one task's shard stays bounded
+    however wide the rows are."""
+    return int(max(1_000, min(MAX_SHARD_ROWS, SHARD_BYTES // (8 * max(1, values_per_row)))))
+
+
 def train(df: DataFrame, nets0: list[nn.Net], cfgs: list[Config], loss, *, epochs: int = 1, batch_size: int | None = None,
-          shuffle: bool = True, seed: int = 6114, rows_per_shard: int = 1_000_000, states0: list[dict] | None = None,
+          shuffle: bool = True, seed: int = 6114, rows_per_shard: int | None = None, states0: list[dict] | None = None,
           epoch0: int = 0, on_epoch=None) -> Result:
     """Train one network per config on the train rows of ``df``.
 
@@ -264,6 +276,8 @@ def train(df: DataFrame, nets0: list[nn.Net], cfgs: list[Config], loss, *, epoch
         data = data.withColumn("split", F.lit("train"))
     n_rows = data.count()
     n_train_total = max(1, data.filter(F.col("split") != "test").count())
+    if rows_per_shard is None:
+        rows_per_shard = shard_rows(nets0[0].W[0].shape[0] + nets0[0].W[-1].shape[1])
     shards = max(1, math.ceil(n_rows / rows_per_shard))
     data = data.withColumn("shard", F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(shards)))
     # Small data (one shard): spread the configurations of a sweep over

@@ -74,3 +74,15 @@ def test_blobs_are_learnt(spark):
     acc = float((out.argmax(1) == lab).mean())
     loss = nn.loss_sum("ce_logits", out, Y)[0] / len(X)
     assert acc >= 0.97 and loss < 0.05
+
+
+def test_full_batch_over_many_shards_equals_one_shard(spark):
+    rng = np.random.default_rng(2)
+    X = rng.normal(size=(60, 3))
+    Y = np.column_stack([np.sin(X[:, 0]), X[:, 1] * X[:, 2]])
+    net0 = nn.init_net([3, 5, 2], ["sigmoid", "linear"], 4, sd=0.3)
+    df = _frame(spark, X, Y, 4)
+    cfg = [Config("adam", {"lr": 0.05})]
+    one = training.train(df, [net0], cfg, "mse", epochs=6, batch_size=None)
+    many = training.train(df, [net0], cfg, "mse", epochs=6, batch_size=None, rows_per_shard=7)
+    np.testing.assert_allclose(one.nets[0].flat(), many.nets[0].flat(), rtol=1e-9, atol=1e-12)
