@@ -20,6 +20,7 @@ _SQL_FILES = {
     "add_noise": "plans/noisy_targets.sql",
     "class_counts": "plans/class_tally.sql",
     "argmax_class": "plans/largest_score_class.sql",
+    "epoch_batches": "plans/epoch_batch_plan.sql",
 }
 
 
