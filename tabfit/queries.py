@@ -21,6 +21,7 @@ _SQL_FILES = {
     "class_counts": "plans/class_tally.sql",
     "argmax_class": "plans/largest_score_class.sql",
     "epoch_batches": "plans/epoch_batch_plan.sql",
+    "scaler_fit": "plans/training_scaler.sql",
 }
 
 
