@@ -22,6 +22,7 @@ _SQL_FILES = {
     "argmax_class": "plans/largest_score_class.sql",
     "epoch_batches": "plans/epoch_batch_plan.sql",
     "scaler_fit": "plans/training_scaler.sql",
+    "poly_features": "plans/power_features.sql",
 }
 
 
