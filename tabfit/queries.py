@@ -23,6 +23,8 @@ _SQL_FILES = {
     "epoch_batches": "plans/epoch_batch_plan.sql",
     "scaler_fit": "plans/training_scaler.sql",
     "poly_features": "plans/power_features.sql",
+    "activation_functions": "plans/elementwise_activations.sql",
+    "softmax_rows": "plans/class_probabilities.sql",
 }
 
 
