@@ -25,6 +25,7 @@ _SQL_FILES = {
     "poly_features": "plans/power_features.sql",
     "activation_functions": "plans/elementwise_activations.sql",
     "softmax_rows": "plans/class_probabilities.sql",
+    "one_hot": "plans/label_indicators.sql",
 }
 
 
