@@ -26,6 +26,8 @@ _SQL_FILES = {
     "activation_functions": "plans/elementwise_activations.sql",
     "softmax_rows": "plans/class_probabilities.sql",
     "one_hot": "plans/label_indicators.sql",
+    "image_ingest": "plans/image_features.sql",
+    "first_per_class": "plans/first_training_image.sql",
 }
 
 
