@@ -12,6 +12,10 @@ _HERE = os.path.dirname(os.path.abspath(__file__))
 _SQL_FILES = {
     "curve_clean": "sources/clean_samples.sql",
     "curve_quarantine": "sources/quarantined_samples.sql",
+    # merging a later batch into an earlier clean table, or keeping the table
+    # from a stream, ends in the same table as cleaning every delivery at once
+    "curve_merge": "sources/clean_samples.sql",
+    "curve_stream_clean": "sources/clean_samples.sql",
     "train_test_split": "plans/seeded_split.sql",
     "feature_points_clean": "sources/valid_feature_points.sql",
     "image_quarantine": "sources/rejected_images.sql",
