@@ -32,6 +32,7 @@ _SQL_FILES = {
     "one_hot": "plans/label_indicators.sql",
     "image_ingest": "plans/image_features.sql",
     "first_per_class": "plans/first_training_image.sql",
+    "confusion_matrix": "plans/image_confusion.sql",
 }
 
 
