@@ -33,6 +33,8 @@ _SQL_FILES = {
     "image_ingest": "plans/image_features.sql",
     "first_per_class": "plans/first_training_image.sql",
     "confusion_matrix": "plans/image_confusion.sql",
+    "confusion_normalized": "plans/image_confusion_shares.sql",
+    "macro_prf": "plans/image_macro_scores.sql",
 }
 
 
