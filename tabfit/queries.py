@@ -35,6 +35,8 @@ _SQL_FILES = {
     "confusion_matrix": "plans/image_confusion.sql",
     "confusion_normalized": "plans/image_confusion_shares.sql",
     "macro_prf": "plans/image_macro_scores.sql",
+    "binary_losses": "plans/binary_network_losses.sql",
+    "multiclass_losses": "plans/multiclass_network_losses.sql",
 }
 
 
