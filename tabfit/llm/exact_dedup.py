@@ -74,9 +74,10 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
         F.length(text).alias("n_chars"),
     ), "text-digests")
     batch = uuid.uuid4().hex
-    elected = rows.groupBy("digest").agg(
+    # saved, since Spark would otherwise move the joins below the grouping, where copies are still many rows
+    elected = saved(rows.groupBy("digest").agg(
         F.min(F.struct((-F.col("n_chars")).alias("rank"), F.col("id").isNull().alias("no_id"), "id", "row")).alias("best"),
-        F.count("*").alias("group_size"))
+        F.count("*").alias("group_size")), "elected-texts")
     index.append(elected.join(index.read().hint("merge"), "digest", "left_anti")
                  .select("digest", F.col("best.id").alias("keep_id"), F.lit(batch).alias("batch")))
     # saved, so that a text with very many copies is joined as two plain shuffles, which Spark can split
