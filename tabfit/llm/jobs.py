@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit import session
-from tabfit.llm import decontamination, exact_dedup, license_scan, mixing, quality, simhash, warc
+from tabfit.llm import decontamination, exact_dedup, license_scan, mixing, personal_data, quality, simhash, warc
 from tabfit.llm.common import saved
 from tabfit.sources.tables import read
 
@@ -79,3 +79,13 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         page_of(F.col("record_id")).alias("page_id"), F.col("length").alias("payload_bytes"),
         F.coalesce(F.sha1("payload"), "digest").alias("payload_digest"), F.col("type").alias("record_type"),
         page_of(F.col("refers_to")).alias("refers_to"), "complete")
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, the rules' spans as a digest, and all spans."""
+    found = personal_data.find(read(spark, data_dir, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    by_rule = F.filter("spans", lambda s: s["rule"])
+    count = lambda kind: F.size(F.filter(by_rule, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(F.col("id").alias("doc_id"), *map(count, personal_data.RULES), F.sha2(written(by_rule), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
