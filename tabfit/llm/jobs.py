@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit import session
-from tabfit.llm import decontamination, exact_dedup, license_scan, mixing, personal_data, quality, simhash, warc
+from tabfit.llm import decontamination, exact_dedup, license_scan, mixing, personal_data, quality, repeated_passages, simhash, warc
 from tabfit.llm.common import saved
 from tabfit.sources.tables import read
 
@@ -89,3 +89,9 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter(by_rule, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(F.col("id").alias("doc_id"), *map(count, personal_data.RULES), F.sha2(written(by_rule), 256).alias("base_sha256"),
                         written(F.col("spans")).alias("spans"))
+
+
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents have."""
+    found = repeated_passages.remove_repeats(read(spark, data_dir, "documents"), size=50)
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
