@@ -27,14 +27,19 @@ from tabfit.llm.common import text_of
 from tabfit.llm.suffix_arrays import common_prefixes, find_sorted, strings_at, suffix_array
 
 #: Bytes of the short strings that choose where a string is filed.
-SHORT = 20
+SHORT = 16
 #: Bytes of text cut into runs at a time, bytes of text behind one hash range, and bytes in a shard.
 UNIT = 4 << 20
 RANGE = 4 << 20
 SHARD = 8 << 20
 LAST = np.iinfo(np.int64).max
 
+#: Positions hashed at a time, few enough for a processor's cache.
+BLOCK = 1 << 15
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = np.multiply.accumulate(np.full(BLOCK + 512, _ODD))
+_INVERSE = np.multiply.accumulate(np.concatenate(([np.uint64(1)], np.full(BLOCK, np.uint64(pow(int(_ODD), -1, 2 ** 64))))))
 _TABLE = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
 
 
@@ -75,19 +80,20 @@ def _runs(text: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray,
     if len(text) < size:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     width = size - SHORT + 1
-    filed = _least_of(_short_hashes(text), width)
+    filed = np.empty(len(text) - size + 1, np.uint64)
+    for at in range(0, len(filed), BLOCK):
+        part = text[at:at + BLOCK + size - 1]
+        filed[at:at + BLOCK] = _least_of(_short_hashes(part), width)
     ends = np.cumsum(lengths)
-    change = np.zeros(len(text) + 1, np.int64)
-    np.add.at(change, np.maximum(ends - lengths, ends - size + 1), 1)
-    np.add.at(change, ends, -1)
-    inside = np.cumsum(change[:len(filed)]) == 0
-    new = np.concatenate(([True], (filed[1:] != filed[:-1]) | (inside[1:] != inside[:-1])))
-    at = np.arange(len(filed))
-    new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % width == 0
+    new = np.concatenate(([True], filed[1:] != filed[:-1]))
+    new[(ends - lengths)[ends - lengths < len(new)]] = True
     first = np.flatnonzero(new)
-    count = np.diff(np.concatenate((first, [len(filed)])))
-    fine = inside[first]
-    return first[fine], count[fine], filed[first[fine]]
+    last = np.minimum(np.concatenate((first[1:], [len(filed)])), ends[np.searchsorted(ends, first, "right")] - size + 1)
+    first, last = first[last > first], last[last > first]
+    parts = -(-(last - first) // width)  # a hash that repeats itself can hold on for long
+    step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    first, last = np.repeat(first, parts) + step * width, np.repeat(last, parts)
+    return first, np.minimum(last - first, width), filed[first]
 
 
 def _originals(text: np.ndarray, first: np.ndarray, count: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
@@ -95,12 +101,13 @@ def _originals(text: np.ndarray, first: np.ndarray, count: np.ndarray, ids: np.n
     longest = 2 * size - SHORT
     padded = np.concatenate((text, np.zeros(longest, np.uint8)))
     windows = np.lib.stride_tricks.sliding_window_view(padded, longest)
-    power = np.multiply.accumulate(np.full(longest, _ODD))
     hashes = np.empty(len(first), np.uint64)
-    for at in range(0, len(first), 1 << 14):
-        part = slice(at, at + (1 << 14))
-        inside = np.arange(longest) < (count[part] + size - 1)[:, None]
-        hashes[part] = (np.where(inside, _TABLE[windows[first[part]]], 0) * power).sum(axis=1, dtype=np.uint64)
+    cuts = np.searchsorted(first, np.arange(0, len(text) + BLOCK, BLOCK))
+    for at, (a, b) in enumerate(zip(cuts, cuts[1:])):  # sums of powers from the start of a block, brought to the start of the run
+        begin = first[a:b] - at * BLOCK
+        values = _TABLE[padded[at * BLOCK:(at + 1) * BLOCK + longest]]
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * _POWERS[:len(values)])))
+        hashes[a:b] = (sums[begin + count[a:b] + size - 1] - sums[begin]) * _INVERSE[begin]
     order = np.lexsort((first, ids, count, hashes))
     new = np.concatenate(([True], (hashes[order][1:] != hashes[order][:-1]) | (count[order][1:] != count[order][:-1]))) if len(order) else np.empty(0, bool)
     best = np.empty(len(first), np.int64)
@@ -129,8 +136,8 @@ def _unpack(data: bytes, kinds: list) -> list[np.ndarray]:
     return out
 
 
-#: A packed run: hash, id (differences), text mark, position in its text, number of strings; then the bytes of all runs.
-RUN = [np.uint64, np.int64, np.uint16, np.int32, np.uint8, np.uint8]
+#: A packed run: part of its hash, id (differences), text mark, position in its text, number of strings; then the bytes of all runs.
+RUN = [np.uint32, np.int64, np.uint16, np.int32, np.uint8, np.uint8]
 #: A packed stretch to remove: id, text mark, start, end.
 STRETCH = [np.int64, np.uint16, np.int32, np.int32]
 
@@ -161,7 +168,7 @@ def cut_into_runs(ids: np.ndarray, marks: np.ndarray, texts: list[bytes], size:
     for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(place)]):
         runs = left[a:b]
         body = windows[first[runs]][np.arange(longest) < (count[runs] + size - 1)[:, None]]
-        yield int(place[a]), _pack([filed[runs], np.diff(ids[doc[runs]], prepend=np.int64(0)), marks[doc[runs]], start[runs].astype(np.int32), count[runs].astype(np.uint8), body])
+        yield int(place[a]), _pack([(filed[runs] & np.uint64(0xFFFFFF)).astype(np.uint32), np.diff(ids[doc[runs]], prepend=np.int64(0)), marks[doc[runs]], start[runs].astype(np.int32), count[runs].astype(np.uint8), body])
 
 
 def repeated_stretches(packed: list[bytes], size: int) -> list[np.ndarray]:
@@ -223,7 +230,7 @@ def repeated_stretches(packed: list[bytes], size: int) -> list[np.ndarray]:
 def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut from each text every byte covered by a ``size``-byte string that also starts in a document with a smaller id.
 
-    Texts are read as UTF-8 bytes, null as empty; strings are judged on the
+    ``size`` is from 16 to 250.  Texts are read as UTF-8 bytes, null as empty; strings are judged on the
     input, and never reach from one text into another.  Null ids count as the
     largest.  Rows with one id are one document to the others: neither removes
     from the other.  (They are told apart by 16 bits of a hash of their text.)
@@ -265,18 +272,25 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
         return pa.table({"id": pa.array(found[0], pa.int64()), "mark": pa.array(found[1].astype(np.int32)),
                          "start": pa.array(found[2].astype(np.int32)), "end": pa.array(found[3].astype(np.int32))})
 
+    def pressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts are compressed for the shuffle that brings them to their stretches."""
+        for batch in batches:
+            bodies = pa.array([zstandard.compress(body.as_py(), 3) for body in batch.column(3)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], bodies], batch.schema.names)
+
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                rows = [_without(body.as_py(), gone.as_py() or []) for body, gone in zip(part.column(1), part.column(2))]
+                rows = [_without(zstandard.decompress(body.as_py()), gone.as_py() or []) for body, gone in zip(part.column(1), part.column(2))]
                 numbers = [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *numbers, pa.array([r[3] for r in rows], pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     gone = (picked.mapInArrow(cut, "range int, packed binary").groupBy("range").applyInArrow(compare, "id long, mark int, start int, end int")
             .groupBy("id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("gone")))
+    kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("key"), mark.alias("text_mark"), text.cast("binary").alias("body"))
+    rows = rows.mapInArrow(pressed, f"id {kind}, key long, text_mark int, body binary")
     joined = rows.join(gone.withColumnRenamed("id", "gone_id"), (F.col("key") == F.col("gone_id")) & (F.col("text_mark") == F.col("mark")), "left")
-    kind = docs.schema[id_col].dataType.simpleString()
     return joined.select("id", "body", "gone").mapInArrow(strip, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

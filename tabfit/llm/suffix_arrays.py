@@ -51,10 +51,11 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int, lane: int =
     n = len(text)
     if not n:
         return np.empty(0, np.int64)
-    before = np.empty(n, np.int64)
+    order = order.astype(np.int32 if n + limit < 2 ** 31 else np.int64)
+    before = np.empty(n, order.dtype)
     before[order[1:]] = order[:-1]
     before[order[0]] = n
-    padded = np.concatenate((text.astype(np.int16), np.full(1, -1, np.int16)))
+    padded = np.concatenate((text.astype(np.int16), -1 - np.arange(limit + 1, dtype=np.int16)))  # nothing past the end is equal
     shared = np.zeros(n, np.int64)
     starts = np.arange(0, n, lane)
     length = np.zeros(len(starts), np.int64)
@@ -62,14 +63,19 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int, lane: int =
         here = starts[starts + step < n] + step
         length = np.maximum(length[:len(here)] - 1, 0)
         other = before[here]
-        going = np.flatnonzero(other < n)
         length[other == n] = 0
+        going = np.flatnonzero((other < n) & (length < limit))
+        a, b = here[going] + length[going], other[going] + length[going]
+        more = 0
         while len(going):
-            a, b = here[going] + length[going], other[going] + length[going]
-            inside = (a < n) & (b < n) & (length[going] < limit)
-            same = inside & (padded[np.minimum(a, n)] == padded[np.minimum(b, n)])
-            going = going[same]
-            length[going] += 1
+            same = padded[a] == padded[b]
+            length[going[~same]] += more
+            going, a, b = going[same], a[same] + 1, b[same] + 1
+            more += 1
+            full = length[going] + more >= limit
+            if full.any():
+                length[going[full]] = limit
+                going, a, b = going[~full], a[~full], b[~full]
         shared[here] = length
     return shared[order]
 
