@@ -22,15 +22,15 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÄÖÜÀÂÇÈÉÊËÎÏÔÙÛÑÁÍÓÚ"
 SYMBOLS = "*%$&#|!<>{}[]=~^_\\"
 
 
-def features(text: Column) -> Column:
-    """Surface features as an array: length, brevity, shares of symbols, capitals and distinct words, word length."""
+def features(text: Column) -> list[Column]:
+    """Surface features: length, brevity, shares of symbols, capitals and distinct words, word length."""
     text = text_of(text)
     length = F.greatest(F.length(text), F.lit(1))
-    share = lambda characters: (F.length(text) - F.length(F.translate(text, characters, ""))) / length
-    words = F.split(F.translate(text, BLANKS, " " * len(BLANKS)), " +")
-    n = F.size(words)
-    return F.array(F.log(n), 1 / n, 5 / (n + 5), share(SYMBOLS), F.sqrt(share(SYMBOLS)), F.sqrt(share("|")), share(CAPITALS),
-                   F.size(F.array_distinct(words)) / n, F.log1p(length / n))
+    count = lambda characters: F.length(text) - F.length(F.translate(text, characters, ""))
+    n = count(BLANKS) + 1
+    symbols = count(SYMBOLS) / length
+    return [F.log(n), 1 / n, 5 / (n + 5), symbols, F.sqrt(symbols), F.sqrt(count("|") / length), count(CAPITALS) / length,
+            F.size(F.array_distinct(F.split(text, " "))) / n, F.log1p(length / n)]
 
 
 @dataclass
@@ -44,8 +44,8 @@ class Evidence:
     def probability(self, text: Column) -> Column:
         if not self.weights:
             return F.lit(self.base_rate)
-        score = F.aggregate(F.zip_with(features(text), F.array(*map(F.lit, self.weights)), lambda x, w: x * w),
-                            F.lit(self.intercept), lambda total, x: total + x)
+        # a plain sum, in which Spark computes what the features share only once
+        score = sum((x * w for x, w in zip(features(text), self.weights)), F.lit(self.intercept))
         return F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), 1 / (1 + F.exp(-score))))
 
 
@@ -59,7 +59,7 @@ def fit_evidence(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     share = min(1.0, max_labels / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64(F.lit(5), "_id"), F.lit(1 << 20)) < share * (1 << 20))
     rows = saved(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-                 .join(F.broadcast(drawn), "_id").select("label", features(F.col("_text")).alias("x")), "quality-sample")
+                 .join(F.broadcast(drawn), "_id").select("label", F.array(*features(F.col("_text"))).alias("x")), "quality-sample")
     good, n = rows.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     if not 0 < good < n:
         return Evidence([], 0.0, 0.5)
