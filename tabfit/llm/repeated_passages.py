@@ -4,7 +4,8 @@ A byte goes if a string of ``size`` bytes around it also starts in a document
 with a smaller id.  Equal strings have to meet in one task for that.  Every
 string of ``size`` bytes is filed under the smallest hash among the short
 strings inside it, which is the same wherever it occurs; neighbouring strings
-mostly share that hash and travel as one run.  The runs of a hash range form
+mostly share that hash and form one run.  Hashes travel first, and then the
+bytes of those runs whose hash several documents have.  The runs of a hash range form
 shards; each shard gets a suffix array with common prefixes, which puts equal
 strings side by side, and shards of one range are merged by binary search.
 Runs that repeat within a task's texts travel once.
@@ -136,14 +137,55 @@ def _unpack(data: bytes, kinds: list) -> list[np.ndarray]:
     return out
 
 
-#: A packed run: part of its hash, id (differences), text mark, position in its text, number of strings; then the bytes of all runs.
-RUN = [np.uint32, np.int64, np.uint16, np.int32, np.uint8, np.uint8]
+#: A filed run: part of its hash, id (differences), text mark, position in its text, number of strings.
+FILED = [np.uint32, np.int64, np.uint16, np.int32, np.uint8]
+#: The same with the bytes of all runs after it.
+RUN = [*FILED, np.uint8]
 #: A packed stretch to remove: id, text mark, start, end.
 STRETCH = [np.int64, np.uint16, np.int32, np.int32]
 
 
-def cut_into_runs(ids: np.ndarray, marks: np.ndarray, texts: list[bytes], size: int, ranges: int) -> Iterator[tuple[int, bytes]]:
-    """The runs of some texts, packed by hash range.
+def _by_range(place: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The stretches of equal values in a sorted array."""
+    cuts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))).tolist() if len(place) else []
+    for a, b in zip(cuts, [*cuts[1:], len(place)]):
+        yield int(place[a]), slice(a, b)
+
+
+def file_runs(ids: np.ndarray, marks: np.ndarray, texts: list[bytes], size: int, ranges: int) -> Iterator[tuple[int, bytes]]:
+    """The runs of some texts without their bytes, packed by hash range."""
+    lengths = np.array([len(t) for t in texts], np.int64)
+    first, count, filed = _runs(np.frombuffer(b"".join(texts), np.uint8), lengths, size)
+    ends = np.cumsum(lengths)
+    doc = np.searchsorted(ends, first, "right")
+    start = first - (ends - lengths)[doc]
+    place = (_mixed(filed) % np.uint64(ranges)).astype(np.int64)
+    order = np.lexsort((start, ids[doc], place))
+    for number, part in _by_range(place[order]):
+        runs = order[part]
+        yield number, _pack([(filed[runs] & np.uint64(0xFFFFFF)).astype(np.uint32), np.diff(ids[doc[runs]], prepend=np.int64(0)), marks[doc[runs]],
+                             start[runs].astype(np.int32), count[runs].astype(np.uint8)])
+
+
+def _filed_under_several(filed: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The runs, in order, whose hash stands in documents with different ids."""
+    order = np.argsort(filed, kind="stable")
+    cuts = np.flatnonzero(np.concatenate(([True], filed[order][1:] != filed[order][:-1])))
+    several = np.minimum.reduceat(ids[order], cuts) != np.maximum.reduceat(ids[order], cuts)
+    return np.sort(order[np.repeat(several, np.diff(np.concatenate((cuts, [len(order)]))))])
+
+
+def shared_runs(packed: list[bytes], number: int) -> list[np.ndarray]:
+    """The filed runs of a range that can repeat in another document: id, text mark, start, and hash part, range and count in one number."""
+    parts = [_unpack(p, FILED) for p in packed]
+    filed, marks, start, count = (np.concatenate([p[i] for p in parts]) for i in (0, 2, 3, 4))
+    ids = np.concatenate([np.cumsum(p[1]) for p in parts])
+    runs = _filed_under_several(filed, ids)
+    return [ids[runs], marks[runs], start[runs], (np.int64(number) << 32) | (filed[runs].astype(np.int64) << 8) | count[runs]]
+
+
+def cut_runs(ids: np.ndarray, marks: np.ndarray, texts: list[bytes], runs: list[tuple[np.ndarray, np.ndarray]], size: int, ranges: int) -> Iterator[tuple[int, bytes]]:
+    """Some texts' shared runs (start, number as above) with their bytes, packed by hash range.
 
     Of runs that repeat, the one with the smallest id travels; for those with
     larger ids it is settled that they go, and they are sent as stretches
@@ -151,24 +193,23 @@ def cut_into_runs(ids: np.ndarray, marks: np.ndarray, texts: list[bytes], size:
     """
     lengths = np.array([len(t) for t in texts], np.int64)
     text = np.frombuffer(b"".join(texts), np.uint8)
-    first, count, filed = _runs(text, lengths, size)
-    ends = np.cumsum(lengths)
-    doc = np.searchsorted(ends, first, "right")
-    start = first - (ends - lengths)[doc]
+    doc = np.repeat(np.arange(len(texts)), [len(s) for s, _ in runs])
+    start, code = (np.concatenate([r[i] for r in runs]).astype(np.int64) for i in range(2))
+    order = np.lexsort((start, doc))
+    doc, start, code = doc[order], start[order], code[order]
+    first, count, place = start + (np.cumsum(lengths) - lengths)[doc], code & 0xFF, code >> 32
     gone = ids[doc[_originals(text, first, count, ids[doc], size)]] < ids[doc]
     if gone.any():
-        yield ranges + int(filed[gone][0] % np.uint64(ranges)), _pack([ids[doc[gone]], marks[doc[gone]], start[gone].astype(np.int32), (start + count + size - 1)[gone].astype(np.int32)])
+        yield ranges + int(place[gone][0]), _pack([ids[doc[gone]], marks[doc[gone]], start[gone].astype(np.int32), (start + count + size - 1)[gone].astype(np.int32)])
     left = np.flatnonzero(~gone)
-    place = (_mixed(filed[left]) % np.uint64(ranges)).astype(np.int64)
-    left = left[np.lexsort((first[left], ids[doc[left]], place))]
-    place = np.sort(place)
+    left = left[np.lexsort((start[left], ids[doc[left]], place[left]))]
     longest = 2 * size - SHORT
     windows = np.lib.stride_tricks.sliding_window_view(np.concatenate((text, np.zeros(longest, np.uint8))), longest)
-    cuts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))) if len(place) else np.empty(0, np.int64)
-    for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(place)]):
-        runs = left[a:b]
-        body = windows[first[runs]][np.arange(longest) < (count[runs] + size - 1)[:, None]]
-        yield int(place[a]), _pack([(filed[runs] & np.uint64(0xFFFFFF)).astype(np.uint32), np.diff(ids[doc[runs]], prepend=np.int64(0)), marks[doc[runs]], start[runs].astype(np.int32), count[runs].astype(np.uint8), body])
+    for number, part in _by_range(place[left]):
+        one = left[part]
+        body = windows[first[one]][np.arange(longest) < (count[one] + size - 1)[:, None]]
+        yield number, _pack([(code[one] >> 8 & 0xFFFFFF).astype(np.uint32), np.diff(ids[doc[one]], prepend=np.int64(0)), marks[doc[one]],
+                             start[one].astype(np.int32), count[one].astype(np.uint8), body])
 
 
 def repeated_stretches(packed: list[bytes], size: int) -> list[np.ndarray]:
@@ -178,10 +219,7 @@ def repeated_stretches(packed: list[bytes], size: int) -> list[np.ndarray]:
     ids, count = np.concatenate([np.cumsum(p[1]) for p in parts]), count.astype(np.int64)
     first = np.cumsum(count + size - 1) - (count + size - 1)
 
-    order = np.argsort(filed, kind="stable")
-    cuts = np.flatnonzero(np.concatenate(([True], filed[order][1:] != filed[order][:-1])))
-    several = np.minimum.reduceat(ids[order], cuts) != np.maximum.reduceat(ids[order], cuts)
-    runs = np.sort(order[np.repeat(several, np.diff(np.concatenate((cuts, [len(order)]))))])  # only these can repeat elsewhere
+    runs = _filed_under_several(filed, ids)
     first, count, ids, marks, start = first[runs], count[runs], ids[runs], marks[runs], start[runs]
 
     original = _originals(text, first, count, ids, size)
@@ -245,23 +283,39 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     mark = F.xxhash64(text).bitwiseAND(F.lit(0xFFFF)).cast("int")
     picked = docs.select(F.col(id_col).cast("long").alias("id"), mark.alias("mark"), text.cast("binary").alias("body"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-            ids, marks, texts = zip(*rows)
-            ids = np.array([LAST if i is None else i for i in ids], np.int64)
-            made = list(cut_into_runs(ids, np.array(marks, np.uint16), list(texts), size, ranges))
-            if made:
-                yield pa.RecordBatch.from_arrays([pa.array([m[0] for m in made], pa.int32()), pa.array([m[1] for m in made], pa.binary())], ["range", "packed"])
+    def units(batches: Iterator[pa.RecordBatch], limit: int = UNIT) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes], list]]:
+        """Ids, text marks, texts and what comes with them, some megabytes of text at a time."""
         held, n = [], 0
         for batch in batches:
             for row in zip(*batch.columns):
-                held.append(tuple(x.as_py() for x in row))
+                held.append((LAST if row[0].as_py() is None else row[0].as_py(), row[1].as_py(), row[2].as_py(), row[3] if len(row) > 3 else None))
                 n += len(held[-1][2])
-                if n >= UNIT:
-                    yield from packed(held)
+                if n >= limit:
+                    yield columns(held)
                     held, n = [], 0
         if held:
-            yield from packed(held)
+            yield columns(held)
+
+    def columns(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, list[bytes], list]:
+        ids, marks, texts, more = zip(*rows)
+        return np.array(ids, np.int64), np.array(marks, np.uint16), list(texts), list(more)
+
+    def by_range(made: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
+        if made := list(made):
+            yield pa.RecordBatch.from_arrays([pa.array([m[0] for m in made], pa.int32()), pa.array([m[1] for m in made], pa.binary())], ["range", "packed"])
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, marks, texts, _ in units(batches):
+            yield from by_range(file_runs(ids, marks, texts, size, ranges))
+
+    def share(table: pa.Table) -> pa.Table:
+        found = shared_runs(table.column("packed").to_pylist(), table.column("range")[0].as_py())
+        return pa.table([pa.array(found[0]), pa.array(found[1].astype(np.int32)), pa.array(found[2]), pa.array(found[3])], ["id", "mark", "start", "code"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, marks, texts, runs in units(batches, UNIT // 2):  # compressed texts
+            runs = [(r.values.field("start").to_numpy(), r.values.field("code").to_numpy()) for r in runs]
+            yield from by_range(cut_runs(ids, marks, [zstandard.decompress(t) for t in texts], runs, size, ranges))
 
     def compare(table: pa.Table) -> pa.Table:
         values = table.column("packed").to_pylist()
@@ -285,12 +339,19 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
                 numbers = [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *numbers, pa.array([r[3] for r in rows], pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    gone = (picked.mapInArrow(cut, "range int, packed binary").groupBy("range").applyInArrow(compare, "id long, mark int, start int, end int")
-            .groupBy("id", "mark").agg(F.collect_list(F.struct("start", "end")).alias("gone")))
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("key"), mark.alias("text_mark"), text.cast("binary").alias("body"))
-    rows = rows.mapInArrow(pressed, f"id {kind}, key long, text_mark int, body binary")
-    joined = rows.join(gone.withColumnRenamed("id", "gone_id"), (F.col("key") == F.col("gone_id")) & (F.col("text_mark") == F.col("mark")), "left")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("key"), mark.alias("text_mark"), text.cast("binary").alias("body"))
+    texts = texts.mapInArrow(pressed, f"id {kind}, key long, text_mark int, body binary")
+
+    def beside_texts(rows: DataFrame, values: list[str], how: str) -> DataFrame:
+        """The rows of each text as a list beside it."""
+        lists = rows.groupBy(F.col("id").alias("list_id"), "mark").agg(F.collect_list(F.struct(*values)).alias("list"))
+        return texts.join(lists, (F.col("key") == F.col("list_id")) & (F.col("text_mark") == F.col("mark")), how)
+
+    shared = picked.mapInArrow(file, "range int, packed binary").groupBy("range").applyInArrow(share, "id long, mark int, start int, code long")
+    runs = beside_texts(shared, ["start", "code"], "inner").select("key", "text_mark", "body", "list").mapInArrow(cut, "range int, packed binary")
+    gone = runs.groupBy("range").applyInArrow(compare, "id long, mark int, start int, end int")
+    joined = beside_texts(gone, ["start", "end"], "left").withColumnRenamed("list", "gone")
     return joined.select("id", "body", "gone").mapInArrow(strip, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

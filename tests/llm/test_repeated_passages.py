@@ -73,7 +73,10 @@ def test_matches_brute_force(spark, made_up_rows, monkeypatch, shard):
         packed = []
         for part in (made_up_rows[::2], made_up_rows[1::2]):
             ids = np.array([repeated_passages.LAST if i is None else i for i, _ in part])
-            packed += [p for r, p in repeated_passages.cut_into_runs(ids, np.zeros(len(part), np.uint16), [(t or "").encode() for _, t in part], 50, 1) if r == 0]
+            texts, marks = [(t or "").encode() for _, t in part], np.zeros(len(part), np.uint16)
+            filed = [repeated_passages._runs(np.frombuffer(t, np.uint8), np.array([len(t)]), 50) for t in texts]
+            runs = [(first, (hashes.astype(np.int64) & 0xFFFFFF) << 8 | count) for first, count, hashes in filed]
+            packed += [p for r, p in repeated_passages.cut_runs(ids, marks, texts, runs, 50, 1) if r == 0]
         one = repeated_passages.repeated_stretches(packed, 50)
         monkeypatch.setattr(repeated_passages, "SHARD", 1 << 23)
         assert [x.tolist() for x in one] == [x.tolist() for x in repeated_passages.repeated_stretches(packed, 50)]
