@@ -67,7 +67,7 @@ def power_moments(df: DataFrame, group_cols: list[str], p: int, x_col: str = "x"
                 key = key if isinstance(key, tuple) else (key,)
                 Vi = V[idx]
                 n = float(len(idx))
-                mu = Vi.mean(0)
+                mu = Vi[0] + (Vi - Vi[0]).mean(0)  # exact where a column is constant
                 C = Vi - mu
                 _merge_into(acc, key, n, mu, C.T @ C)
         if acc:

@@ -43,8 +43,9 @@ def image_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return store.read_current(spark, f"{base}/image_features")
 
 
-def image_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return image_rows(spark, data_dir)[1]
+def image_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rejected images with their reasons to the quarantine table and return it."""
+    return common.keep(image_rows(spark, data_dir)[1], "image_quarantine", data_dir, out_dir)
 
 
 def points(spark: SparkSession, data_dir: str, set_name: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ shared folder for written tables and checkpoints."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -43,8 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder this session uses for checkpoints and written tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when the session names none, as in a local test session, a fresh
-    folder is made and set as the checkpoint folder.
+    Only when a local session names none, a fresh folder is made and set as
+    the checkpoint folder.  On a cluster a missing setting is an error, since
+    executors would each write to a disk of their own.
     """
     conf = spark.sparkContext.getConf()
     d = conf.get("spark.checkpoint.dir", None)
@@ -56,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="tabfit-shared-")
         spark.sparkContext.setCheckpointDir(d)
         spark.conf.set("spark.checkpoint.dir", d)

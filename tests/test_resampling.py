@@ -81,7 +81,8 @@ def test_bootstrap_decomposition_equals_brute_force(spark, curve, refit):
                 else:
                     Z, m2, s2 = _design(xs, p, mu, sd)
                     o2 = off
-                th = np.linalg.pinv(Z.T @ Z) @ Z.T @ (ys - o2)
+                # with the scaler and offset fixed, the fit is to y itself and the offset is only added
+                th = np.linalg.pinv(Z.T @ Z) @ Z.T @ (ys - o2 if refit else ys)
                 Zt, _, _ = _design(t.x.to_numpy(), p, m2, s2)
                 preds.append(Zt @ th + o2)
             P = np.stack(preds, 1)
