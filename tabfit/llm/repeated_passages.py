@@ -288,6 +288,8 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
         held, n = [], 0
         for batch in batches:
             for row in zip(*batch.columns):
+                if len(row) > 3 and not row[3].is_valid:
+                    continue  # nothing comes with this text
                 held.append((LAST if row[0].as_py() is None else row[0].as_py(), row[1].as_py(), row[2].as_py(), row[3] if len(row) > 3 else None))
                 n += len(held[-1][2])
                 if n >= limit:
@@ -343,15 +345,18 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("key"), mark.alias("text_mark"), text.cast("binary").alias("body"))
     texts = texts.mapInArrow(pressed, f"id {kind}, key long, text_mark int, body binary")
 
-    def beside_texts(rows: DataFrame, values: list[str], how: str) -> DataFrame:
-        """The rows of each text as a list beside it."""
+    def beside_texts(rows: DataFrame, values: list[str]) -> DataFrame:
+        """The rows of each text as a list beside it, null if there are none.
+
+        Both uses keep all texts and columns, so that Spark shuffles the texts once.
+        """
         lists = rows.groupBy(F.col("id").alias("list_id"), "mark").agg(F.collect_list(F.struct(*values)).alias("list"))
-        return texts.join(lists, (F.col("key") == F.col("list_id")) & (F.col("text_mark") == F.col("mark")), how)
+        return texts.join(lists, (F.col("key") == F.col("list_id")) & (F.col("text_mark") == F.col("mark")), "left")
 
     shared = picked.mapInArrow(file, "range int, packed binary").groupBy("range").applyInArrow(share, "id long, mark int, start int, code long")
-    runs = beside_texts(shared, ["start", "code"], "inner").select("key", "text_mark", "body", "list").mapInArrow(cut, "range int, packed binary")
+    runs = beside_texts(shared, ["start", "code"]).select("key", "text_mark", "body", "list", "id").mapInArrow(cut, "range int, packed binary")
     gone = runs.groupBy("range").applyInArrow(compare, "id long, mark int, start int, end int")
-    joined = beside_texts(gone, ["start", "end"], "left").withColumnRenamed("list", "gone")
+    joined = beside_texts(gone, ["start", "end"]).withColumnRenamed("list", "gone")
     return joined.select("id", "body", "gone").mapInArrow(strip, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
