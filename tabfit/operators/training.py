@@ -3,28 +3,27 @@
 Rows carry ``row_id``, ``x`` (array<double> features), ``y`` (array<double>
 targets, one-hot for classes) and optionally ``split``.
 
-* SCORE: ``score`` runs the network on Arrow batches in ``mapInPandas``;
-  weights travel in the closure (model-sized) and other columns pass through.
-* SYNC: ``whole_gradient`` computes per-partition (count, loss sum, gradient
-  sum) and reduces them with a Spark aggregation; only model-sized vectors
-  reach the driver.
-* Training hashes rows into shards of at most ``rows_per_shard`` rows (by
-  default as many as fit 256 MiB of float64 values per shard).  With
-  one shard the whole run happens in one task, which is the exact sequential
-  algorithm.  With more shards, full-batch training takes one exact SYNC
-  gradient per step, and mini-batch training runs one epoch per shard from
-  the same parameters and averages parameters and optimizer state by row
-  count (parameter averaging, an approximation whose quality is a model
-  choice: the shard count follows the row count, never the cluster size).
+* ``score`` runs the network on Arrow batches; weights travel in the closure
+  (model-sized) and other columns pass through.
+* ``whole_gradient`` adds up gradients batch by batch, task by task and then
+  over a few merging tasks; only model-sized arrays reach the driver.
+* ``train`` sends the rows past the model, pass after pass, in the order in
+  which Spark sorted them.  A task holds the model and one Arrow batch, however
+  many rows there are.  ``shards`` says how many tasks share an epoch; it is a
+  choice of the caller and never follows from the data.  One shard is the exact
+  sequential algorithm.  With more, mini-batch training averages parameters and
+  optimizer state after every epoch, by row count, and full-batch training adds
+  up exact gradients in every step.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,9 +31,13 @@ from pyspark.sql import types as T
 from tabfit import session
 from tabfit.operators import network as nn
 
+#: Tasks that add up the gradients of all others.
+MERGERS = 16
 
-def _stack(col) -> np.ndarray:
-    return np.stack([np.asarray(v, float) for v in col]) if len(col) else np.zeros((0, 0))
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    """An array column of equally long rows as a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False).reshape(len(column), -1)
 
 
 # ---------------------------------------------------------------- scoring
@@ -67,61 +70,37 @@ def score(df: DataFrame, net: nn.Net, x_col: str = "x", out_col: str = "output",
 
 # ---------------------------------------------------------------- whole-data gradient
 
-def whole_gradient(df: DataFrame, nets: list[nn.Net], loss, want_grad: bool = True):
-    """For each net: (n rows, loss sum, gradient sum) over all rows of ``df``.
-
-    Per-partition partials are reduced by a grouped sum keyed by (net,
-    position), so partial sums of many tasks merge in parallel.
-    """
+def whole_gradient(df: DataFrame, nets: list[nn.Net], loss, want_grad: bool = True) -> list[tuple[int, float, np.ndarray]]:
+    """For each net: (n rows, loss sum, gradient sum) over all rows of ``df``."""
     session.ship_package(df.sparkSession)
-    schema = T.StructType([
-        T.StructField("net", T.IntegerType()), T.StructField("pos", T.IntegerType()), T.StructField("v", T.DoubleType()),
-    ])
+    schema = pa.schema([("net", pa.int32()), ("n", pa.int64()), ("loss", pa.float64()), ("grad", pa.list_(pa.float64()))])
 
-    def run(batches):
-        acc = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            X, Y = _stack(pdf["x"].tolist()), _stack(pdf["y"].tolist())
-            for i, net in enumerate(nets):
-                if want_grad:
-                    ls, g = nn.batch_grad(net, X, Y, loss)
-                else:
-                    ls, _ = nn.loss_sum(loss, nn.forward(net, X), Y)
-                    g = np.zeros(0)
-                n0, l0, g0 = acc.get(i, (0, 0.0, None))
-                acc[i] = (n0 + len(X), l0 + ls, g if g0 is None else g0 + g)
-        rows_net, rows_pos, rows_v = [], [], []
-        for i, (n, ls, g) in acc.items():
-            rows_net += [i, i]
-            rows_pos += [-2, -1]
-            rows_v += [float(n), ls]
-            if want_grad:
-                rows_net += [i] * len(g)
-                rows_pos += list(range(len(g)))
-                rows_v += g.tolist()
-        if rows_net:
-            yield pd.DataFrame({"net": rows_net, "pos": rows_pos, "v": rows_v})
-
-    parts = df.select("x", "y").mapInPandas(run, schema)
-    tot = parts.groupBy("net", "pos").agg(F.sum("v").alias("v")).collect()
-    out = []
-    for i, net in enumerate(nets):
-        size = net.flat().size
-        g = np.zeros(size)
-        n = ls = 0.0
-        for r in tot:
-            if r["net"] != i:
-                continue
-            if r["pos"] == -2:
-                n = r["v"]
-            elif r["pos"] == -1:
-                ls = r["v"]
-            else:
-                g[r["pos"]] = r["v"]
-        out.append((int(n), ls, g))
-    return out
+    def added(parts: Iterator[tuple[int, int, float, np.ndarray]]) -> dict[int, tuple[int, float, np.ndarray]]:
+        total = {}
+        for i, n, ls, g in parts:
+            n0, l0, g0 = total.get(i, (0, 0.0, 0.0))
+            total[i] = (n0 + n, l0 + ls, g0 + g)
+        return total
+
+    def rows(total) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"net": i, "n": n, "loss": ls, "grad": g} for i, (n, ls, g) in total.items()], schema)
+
+    def of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts():
+            for b in batches:
+                if b.num_rows:
+                    X, Y = _matrix(b["x"]), _matrix(b["y"])
+                    for i, net in enumerate(nets):
+                        yield i, len(X), *(nn.batch_grad(net, X, Y, loss) if want_grad else (nn.loss_sum(loss, nn.forward(net, X), Y)[0], np.zeros(0)))
+        yield rows(added(parts()))
+
+    def of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield rows(added((r["net"], r["n"], r["loss"], np.asarray(r["grad"], float)) for b in batches for r in b.to_pylist()))
+
+    ddl = "net int, n long, loss double, grad array<double>"
+    merged = df.select("x", "y").mapInArrow(of_rows, ddl).repartition(MERGERS).mapInArrow(of_parts, ddl).collect()
+    total = added((r["net"], r["n"], r["loss"], np.asarray(r["grad"], float)) for r in merged)
+    return [total.get(i, (0, 0.0, np.zeros(net.flat().size if want_grad else 0))) for i, net in enumerate(nets)]
 
 
 # ---------------------------------------------------------------- training
@@ -140,261 +119,219 @@ class Config:
     batch_size: int | None = None
 
 
-def _metrics(net, X, Y, loss):
+@dataclass
+class Result:
+    nets: list[nn.Net]
+    states: list[dict]
+    history: pd.DataFrame  # config, epoch, train_loss, train_cost, train_acc, test_loss, test_mse, test_acc, train_n, test_n
+
+
+#: What a pass over the rows measures, summed over them.
+SUMS = ("n", "loss", "sq", "correct")
+
+
+def _sums(net: nn.Net, X: np.ndarray, Y: np.ndarray, loss) -> np.ndarray:
     if len(X) == 0:
-        return 0, 0.0, 0.0, 0
+        return np.zeros(len(SUMS))
     out = nn.forward(net, X)
-    ls, _ = nn.loss_sum(loss, out, Y)
-    sq = float(((out - Y) ** 2).sum())
+    correct = 0
     if loss == "ce_logits":
-        correct = int((out.argmax(1) == Y.argmax(1)).sum())
+        correct = (out.argmax(1) == Y.argmax(1)).sum()
     elif loss == "bce_logits":
-        correct = int(((out[:, 0] > 0) == (Y[:, 0] == 1)).sum())
-    else:
-        correct = 0
-    return len(X), ls, sq, correct
-
-
-HISTORY = T.StructType([
-    T.StructField("config", T.IntegerType()), T.StructField("epoch", T.LongType()),
-    T.StructField("shard", T.LongType()),
-    T.StructField("train_n", T.LongType()), T.StructField("train_loss", T.DoubleType()),
-    T.StructField("train_sq", T.DoubleType()), T.StructField("train_correct", T.LongType()),
-    T.StructField("test_n", T.LongType()), T.StructField("test_loss", T.DoubleType()),
-    T.StructField("test_sq", T.DoubleType()), T.StructField("test_correct", T.LongType()),
-    T.StructField("params", T.ArrayType(T.DoubleType())), T.StructField("m", T.ArrayType(T.DoubleType())),
-    T.StructField("v", T.ArrayType(T.DoubleType())), T.StructField("t", T.LongType()),
-    T.StructField("stopped", T.BooleanType()), T.StructField("pen", T.DoubleType()),
-])
-
-
-def _shard_rows(pdf):
-    pdf = pdf.sort_values("row_id", kind="stable")
-    X = _stack(pdf["x"].tolist())
-    Y = _stack(pdf["y"].tolist())
-    tr = (pdf["split"] != "test").to_numpy() if "split" in pdf else np.ones(len(pdf), bool)
-    return X[tr], Y[tr], X[~tr], Y[~tr]
-
-
-def _epoch_run(Xtr, Ytr, net0: nn.Net, p: np.ndarray, cfg: Config, st: dict, loss, batch_size, shuffle, seed, epoch, shard):
-    """One epoch of mini-batch steps on a shard from flat parameters ``p``
-    (``net0`` gives the layer shapes); returns (flat params, state)."""
-    mask = net0.weight_mask(cfg.on_bias)
-    n = len(Xtr)
-    order = np.arange(n)
-    if shuffle:
-        order = np.random.default_rng([int(seed), int(epoch), int(shard)]).permutation(n)
-    for s in range(0, n, batch_size):
-        idx = order[s:s + batch_size]
-        B = len(idx)
-        net = net0.with_flat(p)
-        ls, g = nn.batch_grad(net, Xtr[idx], Ytr[idx], loss)
-        g = g / B
+        correct = ((out[:, 0] > 0) == (Y[:, 0] == 1)).sum()
+    return np.array([len(X), nn.loss_sum(loss, out, Y)[0], ((out - Y) ** 2).sum(), correct], float)
+
+
+class _Learner:
+    """One configuration while rows stream past it.
+
+    Odd passes 2e + 1 train epoch e; even passes 2e + 2 measure the model that
+    epoch e left behind.
+    """
+
+    def __init__(self, index: int, net: nn.Net, state: dict, cfg: Config, loss, batch_size: int | None):
+        self.index, self.net, self.state, self.cfg, self.loss = index, net, dict(state), cfg, loss
+        self.size = cfg.batch_size or batch_size
+        self.mask = net.weight_mask(cfg.on_bias)
+        self.at, self.rows, self.grad, self.seen, self.stopped = None, 0, 0.0, 0, False
+        self.measured: dict[int, np.ndarray] = {}
+        self.penalties: dict[int, float] = {}
+
+    def feed(self, at: int, X: np.ndarray, Y: np.ndarray, test: np.ndarray) -> None:
+        if at != self.at:
+            self.end_pass()
+            self.at = at
+        if self.stopped:
+            return
+        if at % 2 == 0:
+            train, held_out = _sums(self.net, X[~test], Y[~test], self.loss), _sums(self.net, X[test], Y[test], self.loss)
+            epoch = at // 2 - 1
+            if epoch not in self.measured:
+                self.measured[epoch] = np.zeros(2 * len(SUMS))
+                self.penalties[epoch] = float(nn.penalty(self.net.flat(), self.mask, self.cfg.l1, self.cfg.l2, 1.0)[0])
+            self.measured[epoch] += np.concatenate([train, held_out])
+            return
+        done = 0
+        while done < len(X):
+            end = len(X) if self.size is None else min(len(X), done + self.size - self.rows)
+            self.grad = self.grad + nn.batch_grad(self.net, X[done:end], Y[done:end], self.loss)[1]
+            self.rows += end - done
+            done = end
+            if self.rows == self.size:
+                self.step()
+
+    def end_pass(self) -> None:
+        """Take the step of the last, shorter batch, or of the whole pass in full-batch training."""
+        if self.rows:
+            self.step()
+
+    def step(self) -> None:
+        cfg, p, n = self.cfg, self.net.flat(), self.rows
+        g = self.grad / n
+        self.rows, self.grad = 0, 0.0
+        self.seen += n
         if cfg.l1 or cfg.l2:
-            g = g + nn.penalty(p, mask, cfg.l1, cfg.l2, B)[1]
-        g = nn.clip(g, cfg.clip)
-        p, st = nn.step(cfg.rule, p, g, st, cfg.opts)
-    return p, st
-
-
-def _full_step_local(X, Y, net0, cfg, st, loss, p):
-    """Gradient of the whole-data cost at p, then one update; returns (cost at p, new p, state, stopped)."""
-    n = len(X)
-    mask = net0.weight_mask(cfg.on_bias)
-    net = net0.with_flat(p)
-    ls, g = nn.batch_grad(net, X, Y, loss)
-    pen_v, pen_g = nn.penalty(p, mask, cfg.l1, cfg.l2, n) if (cfg.l1 or cfg.l2) else (0.0, 0.0)
-    g = g / n + pen_g
-    cost = ls / n + pen_v
-    nrm = float(np.sqrt((g * g).sum()))
-    if not np.isfinite(nrm) or (cfg.grad_tol is not None and nrm < cfg.grad_tol):
-        return cost, p, st, True
-    g = nn.clip(g, cfg.clip)
-    p2, st2 = nn.step(cfg.rule, p, g, st, cfg.opts)
-    return cost, p2, st2, False
+            g = g + nn.penalty(p, self.mask, cfg.l1, cfg.l2, n)[1]
+        if self.size is None and _settled(g, cfg):
+            self.stopped = True
+            return
+        p, self.state = nn.step(cfg.rule, p, nn.clip(g, cfg.clip), self.state, cfg.opts)
+        self.net = self.net.with_flat(p)
 
+    def results(self) -> Iterator[dict]:
+        self.end_pass()
+        for epoch, sums in self.measured.items():
+            yield {"config": self.index, "epoch": epoch, "sums": sums, "penalty": self.penalties[epoch]}
+        yield {"config": self.index, "seen": self.seen, "params": self.net.flat(), "m": np.asarray(self.state.get("m", []), float),
+               "v": np.asarray(self.state.get("v", []), float), "t": int(self.state.get("t", 0))}
+
+
+def _settled(g: np.ndarray, cfg: Config) -> bool:
+    norm = float(np.sqrt((g * g).sum()))
+    return not np.isfinite(norm) or (cfg.grad_tol is not None and norm < cfg.grad_tol)
+
+
+LEARNT = "config int, epoch long, sums array<double>, penalty double, seen long, params array<double>, m array<double>, v array<double>, t long"
+_LEARNT = pa.schema([(n, {"int": pa.int32(), "long": pa.int64(), "double": pa.float64()}.get(t, pa.list_(pa.float64())))
+                     for n, t in map(str.split, LEARNT.split(", "))])
 
-@dataclass
-class Result:
-    nets: list[nn.Net]
-    states: list[dict]
-    history: pd.DataFrame  # config, epoch, train_cost, train_acc, test_loss, test_mse, test_acc
 
+def _averaged(rows: list, net: nn.Net, state: dict) -> tuple[nn.Net, dict]:
+    """Parameters and optimizer state of all shards, weighted by the rows they learnt from."""
+    rows = [r for r in rows if r["seen"]]
+    if not rows:
+        return net, state
+    weights = np.array([r["seen"] for r in rows], float) / sum(r["seen"] for r in rows)
+    mean = lambda name: sum(w * np.asarray(r[name], float) for w, r in zip(weights, rows))
+    return net.with_flat(mean("params")), {"t": max(r["t"] for r in rows), "m": mean("m"), "v": mean("v")}
 
-def _history_frame(rows, loss, cfgs, nets0, final_params, ndim_out):
-    h = pd.DataFrame(rows)
-    if h.empty:
-        return h
-    g = h.groupby(["config", "epoch"], as_index=False).sum(numeric_only=True)
+
+def _history(measured: dict[tuple[int, int], tuple[np.ndarray, float]], width: int) -> pd.DataFrame:
+    """One row per (config, epoch) from the sums over all rows and the penalty of the model."""
     out = []
-    for _, r in g.iterrows():
-        c = int(r["config"])
-        cfg = cfgs[c]
-        tr_n, te_n = r["train_n"], r["test_n"]
-        out.append({
-            "config": c, "epoch": int(r["epoch"]),
-            "train_loss": r["train_loss"] / tr_n if tr_n else None,
-            "train_cost": (r["train_loss"] + r["pen"]) / tr_n if tr_n else None,
-            "train_acc": r["train_correct"] / tr_n if tr_n else None,
-            "test_loss": r["test_loss"] / te_n if te_n else None,
-            "test_mse": r["test_sq"] / (te_n * ndim_out) if te_n else None,
-            "test_acc": r["test_correct"] / te_n if te_n else None,
-            "train_n": int(tr_n), "test_n": int(te_n),
-        })
-    return pd.DataFrame(out).sort_values(["config", "epoch"]).reset_index(drop=True)
-
-
-SHARD_BYTES = 256 * 1024 * 1024
-MAX_SHARD_ROWS = 1_000_000
-
-
-def shard_rows(values_per_row: int) -> int:
-    """Rows per training shard: as many as fit SHARD_BYTES of float64 features
-    and targets (at most MAX_SHARD_ROWS), so one task's shard stays bounded
-    however wide the rows are."""
-    return int(max(1_000, min(MAX_SHARD_ROWS, SHARD_BYTES // (8 * max(1, values_per_row)))))
+    share = lambda a, n: a / n if n else None
+    for (c, epoch), (sums, penalty) in sorted(measured.items()):
+        (n, ls, _, right), (test_n, test_ls, test_sq, test_right) = sums[:len(SUMS)], sums[len(SUMS):]
+        out.append({"config": c, "epoch": epoch, "train_loss": share(ls, n), "train_cost": share(ls + penalty, n),
+                    "train_acc": share(right, n), "test_loss": share(test_ls, test_n), "test_mse": share(test_sq, test_n * width),
+                    "test_acc": share(test_right, test_n), "train_n": int(n), "test_n": int(test_n)})
+    return pd.DataFrame(out)
 
 
 def train(df: DataFrame, nets0: list[nn.Net], cfgs: list[Config], loss, *, epochs: int = 1, batch_size: int | None = None,
-          shuffle: bool = True, seed: int = 6114, rows_per_shard: int | None = None, states0: list[dict] | None = None,
-          epoch0: int = 0, on_epoch=None) -> Result:
+          shuffle: bool = True, seed: int = 6114, shards: int = 1, states0: list[dict] | None = None, epoch0: int = 0,
+          history: bool = True) -> Result:
     """Train one network per config on the train rows of ``df``.
 
-    ``batch_size`` None means full batch; then ``epochs`` counts steps and the
-    history has the whole-data cost after each step.  Otherwise the history
-    has, after each epoch, the training cost over all training rows and the
-    test metrics.  ``states0`` / ``epoch0`` resume a stopped run (the shuffle
-    of epoch e is salted by e, so resuming equals one long run).
-    ``on_epoch(epoch, nets, states)`` is called after each synchronised epoch.
+    ``batch_size`` None means full batch; then ``epochs`` counts steps.  The
+    history has, for the model after each epoch, the cost over all training
+    rows and the test metrics; without ``history`` no time is spent on it.
+    ``states0`` / ``epoch0`` resume a stopped run (the order of the rows in
+    epoch e follows from ``seed`` and e, so resuming equals one long run).
+
+    ``shards`` tasks share the rows of each epoch.  Take more of them when an
+    epoch in one task takes too long; memory is not a reason.
     """
     spark = df.sparkSession
     session.ship_package(spark)
-    cols = ["row_id", "x", "y"] + (["split"] if "split" in df.columns else [])
-    full = batch_size is None and all(c.batch_size is None for c in cfgs)
-    data = df.select(*cols)
-    if "split" not in data.columns:
-        data = data.withColumn("split", F.lit("train"))
-    n_rows = data.count()
-    n_train_total = max(1, data.filter(F.col("split") != "test").count())
-    if rows_per_shard is None:
-        rows_per_shard = shard_rows(nets0[0].W[0].shape[0] + nets0[0].W[-1].shape[1])
-    shards = max(1, math.ceil(n_rows / rows_per_shard))
-    data = data.withColumn("shard", F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(shards)))
-    # Small data (one shard): spread the configurations of a sweep over
-    # parallel tasks, each holding its own copy of the (bounded) shard.
-    groups = min(len(cfgs), spark.sparkContext.defaultParallelism) if shards == 1 else 1
-    data = data.withColumn("cg", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    sizes = [n.flat().size for n in nets0]
-    states = [dict(s) for s in states0] if states0 else [nn.new_state(c.rule, sz) for c, sz in zip(cfgs, sizes)]
-    ndim_out = nets0[0].W[-1].shape[1]
+    test = F.col("split").eqNullSafe("test") if "split" in df.columns else F.lit(False)
+    data = df.select("row_id", "x", "y", test.alias("test"))
     nets = list(nets0)
-
-    if shards == 1 or not full:
-        rounds = [(epoch0, epoch0 + epochs)] if shards == 1 else [(e, e + 1) for e in range(epoch0, epoch0 + epochs)]
-        history_rows = []
-        for r_start, r_end in rounds:
-            bc_params = [n.flat() for n in nets]
-            bc_states = [dict(s) for s in states]
-            last_round = r_end == epoch0 + epochs
-
-            def make_run(bc_params, bc_states, r_start, r_end, last_round):
-                def run(key, pdf):
-                    shard, cg = int(key[0]), int(key[1])
-                    Xtr, Ytr, Xte, Yte = _shard_rows(pdf)
-                    out = []
-                    for c, cfg in enumerate(cfgs):
-                        if c % groups != cg:
-                            continue
-                        net0 = nets0[c]
-                        p = bc_params[c]
-                        st = {k: (np.array(v) if isinstance(v, np.ndarray) else v) for k, v in bc_states[c].items()}
-                        mask = net0.weight_mask(cfg.on_bias)
-                        stopped = False
-
-                        def rec(ep, pp):
-                            net = net0.with_flat(pp)
-                            a = _metrics(net, Xtr, Ytr, loss)
-                            b = _metrics(net, Xte, Yte, loss)
-                            # this shard's share of the penalty term (l2 sum W^2 + l1 sum |W|)
-                            pen = nn.penalty(pp, mask, cfg.l1, cfg.l2, 1.0)[0] * a[0] / n_train_total if (cfg.l1 or cfg.l2) else 0.0
-                            return {"config": c, "epoch": ep, "shard": shard, "train_n": a[0], "train_loss": a[1], "train_sq": a[2],
-                                    "train_correct": a[3], "test_n": b[0], "test_loss": b[1], "test_sq": b[2], "test_correct": b[3],
-                                    "pen": pen}
-
-                        if shards > 1 and r_start > epoch0:
-                            out.append(rec(r_start - 1, p))
-                        for ep in range(r_start, r_end):
-                            if full:
-                                cost, p, st, stopped = _full_step_local(Xtr, Ytr, net0, cfg, st, loss, p)
-                                if stopped:
-                                    break
-                                if shards == 1:
-                                    out.append(rec(ep, p))
-                            else:
-                                p, st = _epoch_run(Xtr, Ytr, net0, p, cfg, st, loss, cfg.batch_size or batch_size, shuffle, seed, ep, shard)
-                                if shards == 1:
-                                    out.append(rec(ep, p))
-                        if shards > 1 and last_round:
-                            out.append(rec(r_end - 1, p) | {"final": True})
-                        out.append({"config": c, "epoch": -1, "shard": shard, "train_n": len(Xtr), "params": p.tolist(),
-                                    "m": np.asarray(st.get("m", [])).tolist(), "v": np.asarray(st.get("v", [])).tolist(),
-                                    "t": int(st.get("t", 0)), "stopped": stopped})
-                    names = HISTORY.fieldNames()
-                    res = pd.DataFrame({f: pd.Series([r.get(f) for r in out], dtype=object) for f in names})
-                    return res.astype({"config": "int32"})
-
-                return run
-
-            run = make_run(bc_params, bc_states, r_start, r_end, last_round)
-            res = data.groupBy("shard", "cg").applyInPandas(run, HISTORY).collect()
-            finals = [r for r in res if r["epoch"] == -1]
-            hist = [r.asDict() for r in res if r["epoch"] != -1]
-            history_rows += hist
-            new_nets, new_states = [], []
-            for c in range(len(cfgs)):
-                fs = [r for r in finals if r["config"] == c]
-                w = np.array([max(r["train_n"], 0) for r in fs], float)
-                w = w / w.sum() if w.sum() > 0 else np.full(len(fs), 1.0 / len(fs))
-                p = sum(wi * np.asarray(r["params"], float) for wi, r in zip(w, fs))
-                m = sum(wi * np.asarray(r["m"], float) for wi, r in zip(w, fs)) if fs[0]["m"] else np.zeros(sizes[c])
-                v = sum(wi * np.asarray(r["v"], float) for wi, r in zip(w, fs)) if fs[0]["v"] else np.zeros(sizes[c])
-                new_nets.append(nets0[c].with_flat(p))
-                new_states.append({"t": int(max(r["t"] for r in fs)), "m": m, "v": v})
-            nets, states = new_nets, new_states
-            if on_epoch is not None:
-                on_epoch(r_end - 1, nets, states)
-        hist_rows = [{k: v for k, v in r.items() if k in ("config", "epoch", "train_n", "train_loss", "train_sq", "train_correct",
-                                                           "test_n", "test_loss", "test_sq", "test_correct")} | {"pen": r.get("pen") or 0.0}
-                     for r in history_rows]
-        return Result(nets, states, _history_frame(hist_rows, loss, cfgs, nets0, None, ndim_out))
-
-    # full batch over several shards: one exact SYNC gradient per step
-    train_rows = data.filter(F.col("split") != "test").persist()
-    test_rows = data.filter(F.col("split") == "test")
-    hist = []
-    params = [n.flat() for n in nets]
-    live = [True] * len(cfgs)
-    masks = [n.weight_mask(c.on_bias) for n, c in zip(nets0, cfgs)]
-    for t in range(epoch0, epoch0 + epochs + 1):
-        cur = [nets0[c].with_flat(params[c]) for c in range(len(cfgs))]
-        parts = whole_gradient(train_rows, cur, loss)
-        for c, cfg in enumerate(cfgs):
-            if not live[c]:
+    states = [dict(s) for s in states0] if states0 else [nn.new_state(c.rule, n.flat().size) for c, n in zip(cfgs, nets0)]
+    if epochs < 1:
+        return Result(nets, states, pd.DataFrame())
+    if shards > 1 and batch_size is None and all(c.batch_size is None for c in cfgs):
+        return _train_in_step(data.where("not test"), nets, states, cfgs, loss, range(epoch0, epoch0 + epochs))
+
+    # the configurations of a sweep are spread over tasks, each with the rows of its shard
+    groups = min(len(cfgs), spark.sparkContext.defaultParallelism)
+    shard = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(shards)).cast("int")
+    placed = data.withColumn("part", F.explode(F.sequence(shard * groups, shard * groups + (groups - 1)))).repartitionById(shards * groups, F.col("part"))
+    first, last = 2 * epoch0 + 1, 2 * (epoch0 + epochs) - (0 if history else 1)
+    rounds = [(first, last)]
+    if shards > 1:  # shards meet after every epoch, and the next pass measures what they agreed on
+        placed = placed.persist()
+        rounds = [(first, first)] + [(at, min(at + 1, last)) for at in range(first + 1, last + 1, 2)]
+
+    measured: dict[tuple[int, int], tuple[np.ndarray, float]] = {}
+    for lo, hi in rounds:
+        passes = F.array(*[F.lit(at) for at in range(lo, hi + 1) if at % 2 or history])
+        order = F.xxhash64(F.lit(seed), "pass", "row_id") if shuffle else F.col("row_id")
+        stream = (placed.withColumn("pass", F.explode(passes)).where("pass % 2 = 0 or not test")
+                  .sortWithinPartitions("pass", order, "row_id").select("part", "pass", "x", "y", "test"))
+        rows = stream.mapInArrow(_learning(nets, states, cfgs, loss, batch_size, groups), LEARNT).collect()
+        for r in rows:
+            if r["sums"] is not None:
+                key = (r["config"], r["epoch"])
+                measured[key] = (measured.get(key, (0.0,))[0] + np.asarray(r["sums"]), r["penalty"])
+        learnt = [[r for r in rows if r["config"] == c and r["sums"] is None] for c in range(len(cfgs))]
+        nets, states = map(list, zip(*(_averaged(r, n, s) for r, n, s in zip(learnt, nets, states))))
+    if shards > 1:
+        placed.unpersist()
+    return Result(nets, states, _history(measured, nets0[0].W[-1].shape[1]))
+
+
+def _learning(nets: list[nn.Net], states: list[dict], cfgs: list[Config], loss, batch_size: int | None, groups: int):
+    """The function that sends a partition's rows past the configurations of its group."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learners = None
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            if learners is None:
+                group = b["part"][0].as_py() % groups
+                learners = [_Learner(c, nets[c], states[c], cfgs[c], loss, batch_size) for c in range(group, len(cfgs), groups)]
+            at, test = b["pass"].to_numpy(), b["test"].to_numpy(zero_copy_only=False)
+            X, Y = _matrix(b["x"]), _matrix(b["y"])
+            cuts = [0, *(np.flatnonzero(np.diff(at)) + 1), len(at)]
+            for start, end in zip(cuts, cuts[1:]):
+                for learner in learners:
+                    learner.feed(int(at[start]), X[start:end], Y[start:end], test[start:end])
+        for learner in learners or []:
+            yield pa.RecordBatch.from_pylist(list(learner.results()), _LEARNT)
+
+    return run
+
+
+def _train_in_step(rows: DataFrame, nets: list[nn.Net], states: list[dict], cfgs: list[Config], loss, epochs: range) -> Result:
+    """Full-batch training with the gradient of every step added up over all tasks."""
+    rows = rows.persist()
+    live, measured = set(range(len(cfgs))), {}
+    for epoch in [*epochs, epochs.stop]:
+        for c, (n, ls, g) in enumerate(whole_gradient(rows, nets, loss)):
+            cfg, p = cfgs[c], nets[c].flat()
+            if c not in live or not n:
                 continue
-            n, ls, g = parts[c]
-            pen_v, pen_g = nn.penalty(params[c], masks[c], cfg.l1, cfg.l2, n) if (cfg.l1 or cfg.l2) else (0.0, 0.0)
-            if t > epoch0:
-                hist.append({"config": c, "epoch": t - 1, "train_n": n, "train_loss": ls, "train_sq": 0.0, "train_correct": 0,
-                             "test_n": 0, "test_loss": 0.0, "test_sq": 0.0, "test_correct": 0, "pen": pen_v * n})
-            if t == epoch0 + epochs:
+            value, slope = nn.penalty(p, nets[c].weight_mask(cfg.on_bias), cfg.l1, cfg.l2, 1.0)
+            if epoch > epochs.start:
+                measured[c, epoch - 1] = (np.array([n, ls, *[0.0] * (2 * len(SUMS) - 2)]), value)
+            g = (g + slope) / n
+            if epoch == epochs.stop:
                 continue
-            gg = g / n + pen_g
-            nrm = float(np.sqrt((gg * gg).sum()))
-            if not np.isfinite(nrm) or (cfg.grad_tol is not None and nrm < cfg.grad_tol):
-                live[c] = False
+            if _settled(g, cfg):
+                live.discard(c)
                 continue
-            gg = nn.clip(gg, cfg.clip)
-            params[c], states[c] = nn.step(cfg.rule, params[c], gg, states[c], cfg.opts)
-    train_rows.unpersist()
-    nets = [nets0[c].with_flat(params[c]) for c in range(len(cfgs))]
-    return Result(nets, states, _history_frame(hist, loss, cfgs, nets0, None, ndim_out))
+            p, states[c] = nn.step(cfg.rule, p, nn.clip(g, cfg.clip), states[c], cfg.opts)
+            nets[c] = nets[c].with_flat(p)
+    rows.unpersist()
+    return Result(nets, states, _history(measured, nets[0].W[-1].shape[1]))

@@ -398,7 +398,7 @@ def mlp_fit_regression(spark: SparkSession, data_dir: str, epochs: int = 300, ou
 def mlp_fit_binary(spark: SparkSession, data_dir: str, epochs: int = 50) -> DataFrame:
     rows = _split_points(spark, data_dir, "binary")
     net = nn.init_net([4, 6, 1], ["relu", "linear"], SEED)
-    res = training.train(rows, [net], [Config("adam", {"lr": 0.01})], "bce_logits", epochs=epochs, batch_size=32)
+    res = training.train(rows, [net], [Config("adam", {"lr": 0.01})], "bce_logits", epochs=epochs, batch_size=32, history=False)
     s = training.score(rows.filter(F.col("split") == "test").select("row_id", "x", "label"), res.nets[0])
     z = F.element_at("output", 1)
     return s.select(F.col("row_id").alias("point_id"), "label", z.alias("logit"), F.when(z > 0, 1).otherwise(0).cast("bigint").alias("pred"))
@@ -407,7 +407,7 @@ def mlp_fit_binary(spark: SparkSession, data_dir: str, epochs: int = 50) -> Data
 def mlp_fit_multiclass(spark: SparkSession, data_dir: str, epochs: int = 400) -> DataFrame:
     rows = set_rows(spark, data_dir, "blobs")
     net = nn.init_net([2, 32, 3], ["relu", "linear"], SEED)
-    res = training.train(rows, [net], [Config("adam", {"lr": 0.01})], "ce_logits", epochs=epochs, batch_size=32)
+    res = training.train(rows, [net], [Config("adam", {"lr": 0.01})], "ce_logits", epochs=epochs, batch_size=32, history=False)
     s = training.score(rows.select("row_id", "x", "label"), res.nets[0])
     return s.select(F.col("row_id").alias("point_id"), "label", act.argmax(F.col("output")).alias("pred"),
                     act.softmax(F.col("output")).alias("probs"))

@@ -84,5 +84,53 @@ def test_full_batch_over_many_shards_equals_one_shard(spark):
     df = _frame(spark, X, Y, 4)
     cfg = [Config("adam", {"lr": 0.05})]
     one = training.train(df, [net0], cfg, "mse", epochs=6, batch_size=None)
-    many = training.train(df, [net0], cfg, "mse", epochs=6, batch_size=None, rows_per_shard=7)
+    many = training.train(df, [net0], cfg, "mse", epochs=6, batch_size=None, shards=9)
     np.testing.assert_allclose(one.nets[0].flat(), many.nets[0].flat(), rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("shards", [1, 3])
+def test_last_history_row_is_the_cost_of_the_returned_model(spark, shards):
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(90, 3))
+    Y = np.column_stack([np.sin(X[:, 0]), X[:, 1] * X[:, 2]])
+    net0 = nn.init_net([3, 5, 2], ["sigmoid", "linear"], 4, sd=0.3)
+    cfg = Config("adam", {"lr": 0.05}, l2=0.1)
+    res = training.train(_frame(spark, X, Y), [net0, net0], [cfg, Config("sgd")], "mse", epochs=4, batch_size=8, shards=shards)
+    assert [tuple(r) for r in res.history[["config", "epoch"]].to_numpy()] == [(c, e) for c in (0, 1) for e in range(4)]
+    for c, l2 in ((0, 0.1), (1, 0.0)):
+        net = res.nets[c]
+        want = (nn.loss_sum("mse", nn.forward(net, X), Y)[0] + l2 * sum((w * w).sum() for w in net.W)) / len(X)
+        np.testing.assert_allclose(res.history.query("config == @c")["train_cost"].iloc[-1], want, rtol=1e-9)
+
+
+def test_batches_do_not_depend_on_how_rows_arrive(spark):
+    rng = np.random.default_rng(6)
+    X, Y = rng.normal(size=(50, 2)), rng.normal(size=(50, 1))
+    net0 = nn.init_net([2, 4, 1], ["tanh", "linear"], 1, sd=0.5)
+    fit = lambda: training.train(_frame(spark, X, Y), [net0], [Config("sgd", {"lr": 0.1})], "mse", epochs=3, batch_size=12, shuffle=False).nets[0].flat()
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    whole = fit()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        cut = fit()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+    p = net0
+    for _ in range(3):
+        for at in range(0, 50, 12):
+            g = nn.batch_grad(p, X[at:at + 12], Y[at:at + 12], "mse")[1] / len(X[at:at + 12])
+            p = p.with_flat(p.flat() - 0.1 * g)
+    np.testing.assert_allclose(whole, p.flat(), rtol=1e-9, atol=1e-12)
+    np.testing.assert_allclose(cut, p.flat(), rtol=1e-9, atol=1e-12)
+
+
+def test_stopped_and_resumed_training_equals_one_run(spark):
+    rng = np.random.default_rng(7)
+    X, Y = rng.normal(size=(40, 2)), rng.normal(size=(40, 1))
+    net0 = nn.init_net([2, 4, 1], ["tanh", "linear"], 1, sd=0.5)
+    df, cfg = _frame(spark, X, Y), [Config("adam", {"lr": 0.01})]
+    whole = training.train(df, [net0], cfg, "mse", epochs=5, batch_size=8)
+    half = training.train(df, [net0], cfg, "mse", epochs=2, batch_size=8)
+    rest = training.train(df, half.nets, cfg, "mse", epochs=3, batch_size=8, states0=half.states, epoch0=2)
+    np.testing.assert_allclose(rest.nets[0].flat(), whole.nets[0].flat(), rtol=1e-12)
+    np.testing.assert_allclose(rest.history["train_cost"], whole.history["train_cost"].iloc[2:], rtol=1e-9)
