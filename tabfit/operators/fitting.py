@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabfit.operators import linear
-from tabfit.operators.moments import unpack_cov
+from tabfit.operators.moments import Summary, unpack_root, unpacked
 
 
 @dataclass(frozen=True)
@@ -49,32 +49,28 @@ def offsets(specs: list[Spec]) -> list[int]:
     return out
 
 
-def _solve_rows(rows: list[tuple[float, np.ndarray, np.ndarray]], specs: list[Spec], P: int):
+def _solve_rows(rows: list[Summary], specs: list[Spec]):
     """Coefficients (flat per row), iterations and status for every spec."""
     nrow = len(rows)
-    q = P + 1
-    full = [(n, np.asarray(m, float), unpack_cov(c, q)) for n, m, c in rows]
     coefs = [[None] * len(specs) for _ in range(nrow)]
     iters = [[None] * len(specs) for _ in range(nrow)]
     status = [[None] * len(specs) for _ in range(nrow)]
-    stand = {}
+    products = {}
 
     def st(r, d):
-        key = (r, d)
-        if key not in stand:
-            n, m, c = full[r]
-            stand[key] = linear.standardised(n, m, c, d)
-        return stand[key]
+        """Products of the standardised powers with each other and with y, per row."""
+        if (r, d) not in products:
+            Z, y = linear.standardised(rows[r][2], d)
+            products[r, d] = Z.T @ Z, Z.T @ y
+        return products[r, d]
 
     lasso_groups: dict[int, list[int]] = {}
     gd_groups: dict[tuple, list[int]] = {}
     for i, s in enumerate(specs):
         if s.kind in ("ols", "ridge"):
             for r in range(nrow):
-                G, c, *_ = st(r, s.degree)
-                n = full[r][0]
-                th = linear.ols(G, c, n) if (s.kind == "ols" or not s.lam) else linear.ridge(G, c, n, s.lam)
-                coefs[r][i] = th
+                n, _mean, root = rows[r]
+                coefs[r][i] = linear.ridge(*linear.standardised(root, s.degree), n, s.lam or 0.0 if s.kind == "ridge" else 0.0)
         elif s.kind == "lasso":
             lasso_groups.setdefault(s.degree, []).append(i)
         else:
@@ -82,7 +78,7 @@ def _solve_rows(rows: list[tuple[float, np.ndarray, np.ndarray]], specs: list[Sp
     for d, idxs in lasso_groups.items():
         lams = [specs[i].lam for i in idxs]
         for r in range(nrow):
-            G, c, *_ = st(r, d)
+            G, c = st(r, d)
             path = linear.lasso_path(G, c, lams)
             for i in idxs:
                 coefs[r][i] = path[float(specs[i].lam)]
@@ -95,12 +91,12 @@ def _solve_rows(rows: list[tuple[float, np.ndarray, np.ndarray]], specs: list[Sp
         ns, lams, vys, mys = np.zeros(B), np.zeros(B), np.zeros(B), np.zeros(B)
         for b, (r, i) in enumerate(probs):
             d = specs[i].degree
-            G, c, _s, _m, my, vy = st(r, d)
+            G, c = st(r, d)
             Gs[b, :d, :d] = G
             cs[b, :d] = c
-            ns[b] = full[r][0]
+            ns[b], mean, root = rows[r]
             lams[b] = specs[i].lam or 0.0
-            vys[b], mys[b] = vy, my
+            vys[b], mys[b] = (root[:, -1] ** 2).sum(), mean[-1]
         default_eta = linear.LINEAR_DEFAULTS[rule]["eta"]
         etas = np.array([specs[i].eta if specs[i].eta is not None else default_eta for (_r, i) in probs])
         th, it, stt = linear.gradient_fit(fam, rule, Gs, cs, ns, lams, vys, mys, eta=etas, max_iter=max_iter)
@@ -130,6 +126,11 @@ def pack_schema(group_fields: list[T.StructField]) -> T.StructType:
     )
 
 
+def _positions(rows: list[tuple[int, ...]]) -> Column:
+    """Positions per model as one literal, so that the generated code does not grow with the grid."""
+    return F.array(*[F.array(*map(F.lit, r)) for r in rows])
+
+
 def _chunk_of(s: Spec) -> tuple:
     return ("closed",) if not s.kind.startswith("gd_") else (s.kind, s.rule)
 
@@ -175,9 +176,10 @@ def fit_pack(moments: DataFrame, group_cols: list[str], specs: list[Spec], P: in
     cat_it = F.flatten(F.transform("_parts", lambda r: r["iters"]))
     cat_st = F.flatten(F.transform("_parts", lambda r: r["status"]))
     g = g.select(*group_cols, "n_train", "mean", "scale", "offset", cat_cf.alias("_cf"), cat_it.alias("_it"), cat_st.alias("_st"))
-    cf = F.flatten(F.array(*[F.slice("_cf", offs_order[pos_in_order[i]] + 1, s.degree) for i, s in enumerate(specs)]))
-    it = F.array(*[F.element_at("_it", pos_in_order[i] + 1) for i in range(len(specs))])
-    st = F.array(*[F.element_at("_st", pos_in_order[i] + 1) for i in range(len(specs))])
+    places = _positions([(offs_order[pos_in_order[i]] + 1, s.degree, pos_in_order[i] + 1) for i, s in enumerate(specs)])
+    cf = F.flatten(F.transform(places, lambda p: F.slice("_cf", p[0], p[1])))
+    it = F.transform(places, lambda p: F.element_at("_it", p[2]))
+    st = F.transform(places, lambda p: F.element_at("_st", p[2]))
     return g.select(*group_cols, "n_train", "mean", "scale", "offset", cf.alias("cf"), it.alias("iters"), st.alias("status"))
 
 
@@ -185,7 +187,6 @@ def _fit_pack_chunk(moments: DataFrame, group_cols: list[str], specs, P: int) ->
     """Solve per moment row; ``specs`` is one list, or a list of lists picked by ``_chunk``."""
     fields = [moments.schema[c] for c in group_cols]
     schema = pack_schema(fields)
-    q = P + 1
     chunked = bool(specs) and isinstance(specs[0], list)
 
     def solve(batches):
@@ -199,18 +200,14 @@ def _fit_pack_chunk(moments: DataFrame, group_cols: list[str], specs, P: int) ->
                 yield from solve_one(pdf, specs)
 
     def solve_one(pdf, specs):
-        rows = [(float(n), np.asarray(m, float), np.asarray(c, float)) for n, m, c in zip(pdf["n"], pdf["mean"], pdf["cov"])]
-        coefs, iters, status = _solve_rows(rows, specs, P)
+        rows = unpacked(pdf)
+        coefs, iters, status = _solve_rows(rows, specs)
         out = {c: pdf[c].values for c in group_cols}
         means, scales, offs, cfs = [], [], [], []
-        for r, (n, m, cv) in enumerate(rows):
-            cov = unpack_cov(cv, q)
-            var = np.diag(cov)[:P]
-            s = np.sqrt(np.where(var > 0, var, 0.0))
-            s = np.where(s > 0, s, 1.0)
+        for r, (_n, m, root) in enumerate(rows):
             means.append(m[:P].tolist())
-            scales.append(s.tolist())
-            offs.append(float(m[q - 1]))
+            scales.append(linear.scales(root, P).tolist())
+            offs.append(float(m[-1]))
             cfs.append((np.concatenate([np.asarray(v, float) for v in coefs[r]]) + 0.0).tolist() if specs else [])
         out["n_train"] = pdf["n"].astype("int64").values
         out["mean"] = means
@@ -345,15 +342,10 @@ def spec_table(spark, specs: list[Spec]) -> DataFrame:
 def pack_models(pack: DataFrame, group_cols: list[str], specs: list[Spec]) -> DataFrame:
     """Long model table: group cols, model index, coef array, iterations, status + scaler."""
     offs = offsets(specs)
-    arrs = F.array(*[
-        F.struct(
-            F.lit(i).alias("model"),
-            F.slice("cf", offs[i] + 1, s.degree).alias("coef"),
-            F.element_at("iters", i + 1).alias("iterations"),
-            F.element_at("status", i + 1).alias("status"),
-        )
-        for i, s in enumerate(specs)
-    ])
+    places = _positions([(i, offs[i] + 1, s.degree) for i, s in enumerate(specs)])
+    arrs = F.transform(places, lambda p: F.struct(
+        p[0].alias("model"), F.slice("cf", p[1], p[2]).alias("coef"),
+        F.element_at("iters", p[0] + 1).alias("iterations"), F.element_at("status", p[0] + 1).alias("status")))
     return pack.select(*group_cols, "n_train", "mean", "scale", "offset", F.explode(arrs).alias("m")).select(
         *group_cols, "n_train", "mean", "scale", "offset", "m.model", "m.coef", "m.iterations", "m.status"
     )
@@ -366,12 +358,10 @@ def score_from_moments(test_moments: DataFrame, pack: DataFrame, keys: list[str]
     ``test_moments`` holds one ``power_moments`` row (degree >= the grid's
     top degree) per key and split.  With z_k = (x^k - mean_k)/scale_k (the
     pack's training scaler) and residual r = offset + theta.z - y,
-    sse / n = (offset + theta.E[z] - E[y])^2 + theta' C_zz theta - 2 theta' C_zy + C_yy,
-    where C are the population co-moments of the scored rows.
+    sse / n = (offset + theta.E[z] - E[y])^2 + |R_z theta - R_y|^2,
+    where R is the root of the scored rows' covariance.
     """
     P = max_degree(specs)
-    M = len(specs)
-    offs = offsets(specs)
     group_fields = [test_moments.schema[c] for c in keys]
     split_fields = [test_moments.schema[split_col]] if split_col else []
     schema = T.StructType(group_fields + split_fields + [
@@ -388,33 +378,19 @@ def score_from_moments(test_moments: DataFrame, pack: DataFrame, keys: list[str]
             out = {f.name: [] for f in schema.fields}
             for r in pdf.itertuples(index=False):
                 rd = r._asdict()
-                q = len(rd["mean"])
                 mean = np.asarray(rd["mean"], float)
-                cov = unpack_cov(rd["cov"], q)
-                mu = np.asarray(rd["pk_mean"], float)[:P]
-                sc = np.asarray(rd["pk_scale"], float)[:P]
-                off = float(rd["pk_offset"])
-                cf = np.asarray(rd["pk_cf"], float)
-                n = float(rd["n"])
-                ez = (mean[:P] - mu) / sc
-                czz = cov[:P, :P] / np.outer(sc, sc)
-                czy = cov[:P, q - 1] / sc
-                cyy = cov[q - 1, q - 1]
-                my = mean[q - 1]
-                sse = []
-                for i, s in enumerate(specs):
-                    th = cf[offs[i]:offs[i] + s.degree]
-                    d = s.degree
-                    bias = off + th @ ez[:d] - my
-                    var = th @ czz[:d, :d] @ th - 2 * th @ czy[:d] + cyy
-                    sse.append(float(n * (bias * bias + max(var, 0.0))))
+                root = unpack_root(rd["root"], len(mean))
+                mu, sc = (np.asarray(rd[c], float)[:P] for c in ("pk_mean", "pk_scale"))
+                theta = coef_matrix(np.asarray(rd["pk_cf"], float), specs, P) / sc[:, None]
+                bias = float(rd["pk_offset"]) + (mean[:P] - mu) @ theta - mean[-1]
+                spread = ((root[:, :P] @ theta - root[:, -1:]) ** 2).sum(0)
                 for c in keys:
                     out[c].append(rd[c])
                 if split_col:
                     out[split_col].append(rd[split_col])
-                out["n"].append(int(n))
-                out["y_var"].append(float(cyy))
-                out["sse"].append(sse)
+                out["n"].append(int(rd["n"]))
+                out["y_var"].append(float((root[:, -1] ** 2).sum()))
+                out["sse"].append((rd["n"] * (bias ** 2 + spread)).tolist())
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
     scored = j.mapInPandas(run, schema)

@@ -11,20 +11,22 @@ from __future__ import annotations
 import numpy as np
 
 RCOND = 1e-15
+#: Singular values of the standardised powers that count as zero, relative to the largest: their rounding error.
+ROOT_RCOND = 1e-14
 
 
-def standardised(n: float, mean: np.ndarray, cov: np.ndarray, d: int):
-    """(G, c, scale, feature means, y mean, y variance) for degree d.
+def scales(root: np.ndarray, d: int) -> np.ndarray:
+    """Population deviation of the first ``d`` powers, 1 for a constant one; ``root`` is that of their covariance."""
+    s = np.sqrt((root[:, :d] ** 2).sum(0))
+    return np.where(s > 0, s, 1.0)
 
-    ``mean`` / ``cov`` cover [x^1..x^P, y] with y last.
+
+def standardised(root: np.ndarray, d: int) -> tuple[np.ndarray, np.ndarray]:
+    """(Z, y) for degree ``d``: few rows that have the products of the standardised training rows, divided by n.
+
+    ``root`` covers [x^1..x^P, y] with y last.
     """
-    q = cov.shape[0]
-    var = np.diag(cov)[:d].copy()
-    s = np.sqrt(np.where(var > 0, var, 0.0))
-    s = np.where(s > 0, s, 1.0)
-    G = cov[:d, :d] / np.outer(s, s)
-    c = cov[:d, q - 1] / s
-    return G, c, s, mean[:d], mean[q - 1], cov[q - 1, q - 1]
+    return root[:, :d] / scales(root, d), root[:, -1]
 
 
 def ols(G: np.ndarray, c: np.ndarray, n: float) -> np.ndarray:
@@ -32,9 +34,10 @@ def ols(G: np.ndarray, c: np.ndarray, n: float) -> np.ndarray:
     return np.linalg.pinv(n * G, rcond=RCOND) @ (n * c)
 
 
-def ridge(G: np.ndarray, c: np.ndarray, n: float, lam: float) -> np.ndarray:
-    """pinv(Z'Z + lam I) Z'y; lam is not divided by n, every term is penalised."""
-    return np.linalg.pinv(n * G + lam * np.eye(len(c)), rcond=RCOND) @ (n * c)
+def ridge(Z: np.ndarray, y: np.ndarray, n: float, lam: float = 0.0) -> np.ndarray:
+    """Minimum-norm minimiser of n |y - Z theta|^2 + lam |theta|^2; every term is penalised."""
+    penalty = np.sqrt(lam / n) * np.eye(Z.shape[1])
+    return np.linalg.lstsq(np.vstack([Z, penalty]), np.concatenate([y, np.zeros(len(penalty))]), rcond=ROOT_RCOND)[0]
 
 
 def lasso_objective(theta, G, c, var_y, lam):

@@ -1,5 +1,12 @@
 """One distributed pass for linear work: per group, the count, the means and
-the centred co-moments of [x^1, ..., x^p, y].
+a triangular root of the covariance of [x^1, ..., x^p, y].
+
+The root R (R'R is the covariance) comes from QR factorisations of the
+centred rows, merged by factorising stacked roots.  Powers of x are close to
+collinear at high degrees; R keeps twice the digits that sums of their
+products would.  Where x stays away from zero (2 to 5, say) even that is not
+enough for the highest degrees, whose fits then fall short of the best
+polynomial; shift such an x toward zero first.
 
 Each task reduces its own rows per group before the shuffle (a partial
 aggregate with a numerically stable merge), so a group holding a third of
@@ -12,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,16 +27,15 @@ from tabfit import session
 
 
 def power_moments(df: DataFrame, group_cols: list[str], p: int, x_col: str = "x", y_col: str = "y") -> DataFrame:
-    """Group cols + n bigint, mean array<double> (p+1), cov array<double>.
+    """Group cols + n bigint, mean array<double> (p+1), root array<double>.
 
-    ``cov`` is the upper triangle, row by row, of the (p+1)x(p+1) population
-    covariance of [x^1..x^P, y].  Rows with a null x or y are left out.
+    ``root`` is the upper triangle, row by row, of the (p+1)x(p+1) root of the
+    population covariance of [x^1..x^P, y].  Rows with a null x or y are left out.
 
-    Each task summarises its Arrow batches per group with NumPy (count, mean,
-    centred co-moment matrix) and merges them as it goes; the per-task
-    summaries are then merged per group.  So the shuffle carries one
-    model-sized summary per task and group, however many rows a group holds,
-    and the merge is the numerically stable pairwise update.
+    Each task summarises its Arrow batches per group with NumPy and merges
+    them as it goes; the per-task summaries are then merged per group.  So the
+    shuffle carries one model-sized summary per task and group, however many
+    rows a group holds.
     """
     spark = df.sparkSession
     session.ship_package(spark)
@@ -40,21 +46,10 @@ def power_moments(df: DataFrame, group_cols: list[str], p: int, x_col: str = "x"
     schema = T.StructType(key_fields + [
         T.StructField("n", T.LongType()),
         T.StructField("mean", T.ArrayType(T.DoubleType())),
-        T.StructField("cov", T.ArrayType(T.DoubleType())),
+        T.StructField("root", T.ArrayType(T.DoubleType())),
     ])
-    iu = np.triu_indices(q)
     powers = np.arange(1, p + 1, dtype=float)
 
-    def emit(acc):
-        out = {c: [] for c in schema.fieldNames()}
-        for key, (n, mean, m2) in acc.items():
-            for c, v in zip(group_cols, key):
-                out[c].append(v)
-            out["n"].append(int(n))
-            out["mean"].append(mean.tolist())
-            out["cov"].append((m2 / n)[iu].tolist())
-        return pd.DataFrame(out, columns=schema.fieldNames())
-
     def partial(batches):
         acc: dict = {}
         for pdf in batches:
@@ -65,22 +60,15 @@ def power_moments(df: DataFrame, group_cols: list[str], p: int, x_col: str = "x"
             groups = pdf.groupby(group_cols, sort=False, dropna=False).indices if group_cols else {(): np.arange(len(pdf))}
             for key, idx in groups.items():
                 key = key if isinstance(key, tuple) else (key,)
-                Vi = V[idx]
-                n = float(len(idx))
-                mu = Vi[0] + (Vi - Vi[0]).mean(0)  # exact where a column is constant
-                C = Vi - mu
-                _merge_into(acc, key, n, mu, C.T @ C)
+                part = summarise(V[idx])
+                acc[key] = merge([acc[key], part]) if key in acc else part
         if acc:
-            yield emit(acc)
+            out = {c: [key[i] for key in acc] for i, c in enumerate(group_cols)}
+            yield pd.DataFrame(out | packed(acc.values()), columns=schema.fieldNames())
 
     def combine(key, pdf):
-        acc: dict = {}
-        for n, mean, cov in zip(pdf["n"], pdf["mean"], pdf["cov"]):
-            _merge_into(acc, (), float(n), np.asarray(mean, float), unpack_cov(cov, q) * float(n))
-        n, mean, m2 = acc[()]
         row = {c: [v] for c, v in zip(group_cols, key)}
-        row.update({"n": [int(n)], "mean": [mean.tolist()], "cov": [(m2 / n)[iu].tolist()]})
-        return pd.DataFrame(row, columns=schema.fieldNames())
+        return pd.DataFrame(row | packed([merge(unpacked(pdf))]), columns=schema.fieldNames())
 
     parts = proj.mapInPandas(partial, schema)
     if not group_cols:
@@ -88,42 +76,54 @@ def power_moments(df: DataFrame, group_cols: list[str], p: int, x_col: str = "x"
     return parts.groupBy(*group_cols).applyInPandas(combine, schema)
 
 
-def _merge_into(acc: dict, key, n: float, mean: np.ndarray, m2: np.ndarray) -> None:
-    """Merge (n, mean, co-moment sum) into ``acc[key]`` (Chan, Golub and LeVeque)."""
-    cur = acc.get(key)
-    if cur is None:
-        acc[key] = (n, mean.copy(), m2.copy())
-        return
-    n0, mu0, m20 = cur
-    tot = n0 + n
-    delta = mean - mu0
-    acc[key] = (tot, mu0 + delta * (n / tot), m20 + m2 + np.outer(delta, delta) * (n0 * n / tot))
+Summary = tuple[float, np.ndarray, np.ndarray]  # rows, means, root of the covariance
 
 
-def unpack_cov(tri, q: int) -> np.ndarray:
-    """Full symmetric q x q matrix from its upper triangle, row by row."""
+def _root(rows: np.ndarray) -> np.ndarray:
+    """Square upper triangle R with R'R = rows'rows."""
+    r = np.linalg.qr(rows, mode="r")
+    return np.vstack([r, np.zeros((r.shape[1] - r.shape[0], r.shape[1]))])
+
+
+def summarise(rows: np.ndarray) -> Summary:
+    mean = rows[0] + (rows - rows[0]).mean(0)  # exact where a column is constant
+    return float(len(rows)), mean, _root(rows - mean) / np.sqrt(len(rows))
+
+
+def merge(parts: list[Summary]) -> Summary:
+    """The summary of all rows from those of disjoint parts."""
+    total = sum(n for n, _, _ in parts)
+    first = parts[0][1]
+    mean = first + sum(n / total * (m - first) for n, m, _ in parts)
+    stacked = [np.sqrt(n / total) * np.vstack([root, m - mean]) for n, m, root in parts]
+    return total, mean, _root(np.vstack(stacked))
+
+
+def packed(parts) -> dict[str, list]:
+    """Summaries as the columns n, mean and root."""
+    parts = list(parts)
+    return {"n": [int(n) for n, _, _ in parts], "mean": [m.tolist() for _, m, _ in parts],
+            "root": [r[np.triu_indices(len(r))].tolist() for _, _, r in parts]}
+
+
+def unpacked(pdf: pd.DataFrame) -> list[Summary]:
+    return [(float(n), np.asarray(m, float), unpack_root(r, len(m))) for n, m, r in zip(pdf["n"], pdf["mean"], pdf["root"])]
+
+
+def unpack_root(tri, q: int) -> np.ndarray:
+    """Upper triangular q x q matrix from its triangle, row by row."""
     m = np.zeros((q, q))
-    iu = np.triu_indices(q)
-    m[iu] = np.asarray(tri, dtype=float)
+    m[np.triu_indices(q)] = np.asarray(tri, dtype=float)
+    return m
+
+
+def unpack_symmetric(tri, q: int) -> np.ndarray:
+    """Full symmetric q x q matrix from its upper triangle, row by row."""
+    m = unpack_root(tri, q)
     return m + np.triu(m, 1).T
 
 
-def merge(parts: list[tuple[float, np.ndarray, np.ndarray]]) -> tuple[float, np.ndarray, np.ndarray]:
-    """Merge (n, mean, population covariance) summaries (Chan, Golub, LeVeque)."""
-    n_tot = 0.0
-    mean = None
-    m2 = None
-    for n, mu, cov in parts:
-        if n <= 0:
-            continue
-        if mean is None:
-            n_tot, mean, m2 = float(n), np.array(mu, float), np.array(cov, float) * n
-            continue
-        delta = mu - mean
-        tot = n_tot + n
-        m2 = m2 + cov * n + np.outer(delta, delta) * (n_tot * n / tot)
-        mean = mean + delta * (n / tot)
-        n_tot = tot
-    if mean is None:
-        return 0.0, None, None
-    return n_tot, mean, m2 / n_tot
+def deviation(k: int, q: int) -> Column:
+    """Population standard deviation of entry ``k`` (from 1) of q, from the column ``root``."""
+    places = [i * q - i * (i - 1) // 2 + k - i for i in range(k)]
+    return F.sqrt(sum((F.element_at("root", p) * F.element_at("root", p) for p in places), F.lit(0.0)))

@@ -115,10 +115,8 @@ def poly_features(spark: SparkSession, data_dir: str, p: int = 15, intercept: bo
 def _train_scaler(d: DataFrame, p: int) -> DataFrame:
     """Per series: n_train, mean array (p), scale array (p) of the training powers."""
     m = mom.power_moments(d.filter(F.col("split") == "train"), ["series_id"], p)
-    q = p + 1
-    diag_idx = [sum(q - r for r in range(i)) + 1 for i in range(p)]  # 1-based positions of cov[i][i] in the triangle
-    var = [F.element_at("cov", k) for k in diag_idx]
-    scale = F.array(*[F.when(v > 0, F.sqrt(v)).otherwise(F.lit(1.0)) for v in var])
+    deviations = F.array(*[mom.deviation(k, p + 1) for k in range(1, p + 1)])
+    scale = F.transform(deviations, lambda s: F.when(s > 0, s).otherwise(F.lit(1.0)))
     return m.select("series_id", F.col("n").alias("n_train"), F.slice("mean", 1, p).alias("mean"), scale.alias("scale"))
 
 

@@ -1,12 +1,53 @@
-"""Moments of constant columns are exact, so their scale is 1 and not a rounding error."""
+"""Moments: constants are exact, and training error never rises with degree."""
 
 from __future__ import annotations
 
-from tabfit.operators.moments import power_moments, unpack_cov
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tabfit.operators.fitting import Spec
+from tabfit.operators.moments import power_moments, unpack_root
+from tabfit.plans import linear_models as lm
 
 
 def test_constant_columns_have_no_variance(spark):
     rows = [(1, 0.1, 0.3)] * 7 + [(2, 0.1 * i, 0.7) for i in range(9)]
     out = {r["g"]: r for r in power_moments(spark.createDataFrame(rows, "g int, x double, y double").repartition(3), ["g"], 3).collect()}
-    assert not unpack_cov(out[1]["cov"], 4).any() and out[1]["mean"][0] == 0.1
-    assert unpack_cov(out[2]["cov"], 4)[3, 3] == 0 and unpack_cov(out[2]["cov"], 4)[0, 0] > 0
+    assert not unpack_root(out[1]["root"], 4).any() and out[1]["mean"][0] == 0.1
+    assert not unpack_root(out[2]["root"], 4)[:, 3].any() and unpack_root(out[2]["root"], 4)[:, 0].any()
+
+
+def test_moments_match_numpy(spark):
+    x = np.random.default_rng(3).uniform(-2, 3, 200)
+    rows = [(1, float(v), float(np.sin(v))) for v in x]
+    r = power_moments(spark.createDataFrame(rows, "g int, x double, y double").repartition(5), ["g"], 4).first()
+    V = np.column_stack([x, x**2, x**3, x**4, np.sin(x)])
+    root = unpack_root(r["root"], 5)
+    assert r["n"] == 200 and np.allclose(r["mean"], V.mean(0))
+    assert np.allclose(root.T @ root, np.cov(V.T, bias=True))
+
+
+def _training_errors(spark, low, high):
+    """Rows with a jump in y, and the training error of degrees 1 to 15 on them."""
+    x = np.random.default_rng(5).uniform(low, high, 400)
+    y = np.where(x > (low + high) / 2, 1.0, 0.0) + 0.1 * np.cos(50 * x)
+    d = spark.createDataFrame(list(zip([1] * 400, x.tolist(), y.tolist())), "series_id int, x double, y double").withColumn("split", F.lit("train"))
+    specs = [Spec("ols", p) for p in range(1, 16)]
+    found = lm.split_metrics(d, lm.fit_grid(d, ["series_id"], specs), ["series_id"], specs).orderBy("model").collect()
+    return x, y, np.array([r["train_mse"] for r in found])
+
+
+@pytest.mark.parametrize("low, high", [(-1, 1), (0, 1), (0, 6.3), (2, 5)])
+def test_training_error_never_rises_with_degree(spark, low, high):
+    _, y, errors = _training_errors(spark, low, high)
+    assert len(errors) == 15 and (np.diff(errors) <= 1e-9 * y.var()).all()
+
+
+@pytest.mark.parametrize("low, high", [(-1, 1), (0, 1), (0, 6.3)])
+def test_training_error_equals_that_of_an_orthogonal_basis(spark, low, high):
+    x, y, errors = _training_errors(spark, low, high)
+    for p, error in enumerate(errors, 1):
+        basis = np.polynomial.chebyshev.chebvander(2 * (x - low) / (high - low) - 1, p)
+        left = y - basis @ np.linalg.lstsq(basis, y, rcond=None)[0]
+        assert error == pytest.approx((left**2).mean(), rel=1e-5)
