@@ -3,7 +3,7 @@
 A spaced seed hashes only some tokens of a window, so a passage whose other
 tokens were substituted still hits.  Hashes of the benchmark are joined with
 those of every document, and each hit is verified by aligning the document
-with the benchmark item at that offset and scoring the overlap around it.
+with the benchmark item at that offset and comparing them token by token.
 """
 
 from __future__ import annotations
@@ -19,15 +19,17 @@ from pyspark.sql import functions as F
 from tabfit import session
 
 #: Token positions that each mask hashes; the positions left out may differ.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 6, 8, 9), (0, 2, 5, 6, 8, 10))
+MASKS = ((0, 1, 2, 4, 5, 7), (0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7), (0, 1, 3, 6, 8, 9), (0, 2, 5, 6, 8, 10), (0, 1, 2, 4, 8, 9))
+#: Further masks for short items.  With them every passage hits of which a fifth of the tokens differ, wherever they stand.
+SHORT_MASKS = ((0, 1, 2, 3, 4), (0, 2, 4, 5, 6))
+#: Items with fewer tokens are short.
+SHORT = 13
 #: The longest window of a mask.
-SPAN = 1 + max(m[-1] for m in MASKS)
+SPAN = 1 + max(m[-1] for m in MASKS + SHORT_MASKS)
 #: Fewest tokens that count as evidence; benchmark items below it are never reported.
-LEAST = 1 + min(m[-1] for m in MASKS)
+LEAST = 8
 #: Benchmark tokens held in memory at a time.
 BLOCK = 2_000_000
-#: What a token that differs costs, against 1 that an equal one gains.
-MISMATCH = 3
 
 FINDS = "array<struct<item: {0}, tokens: int, equal: int, at: int>>"
 
@@ -68,8 +70,11 @@ class SeedIndex:
         self.lengths = [len(p) - SPAN for p in parts]
         self.ids = np.concatenate(parts) if parts else np.empty(0, np.int64)
         self.tables = []
-        for mask in MASKS:
+        short = np.repeat(np.array(self.lengths, np.int64) < SHORT, np.diff(self.starts))
+        for mask in MASKS + SHORT_MASKS:
             at = _known_windows(self.ids, mask)
+            if mask in SHORT_MASKS:
+                at = at[short[at]]
             hashes = _hash(self.ids, at, mask)
             order = np.argsort(hashes, kind="stable")
             self.tables.append((mask, hashes[order], at[order]))
@@ -78,6 +83,8 @@ class SeedIndex:
         """Distinct (item, offset of the text against the benchmark) over all masks."""
         found = []
         for mask, hashes, places in self.tables:
+            if not len(hashes):
+                continue
             at = _known_windows(ids, mask)
             here = _hash(ids, at, mask)
             first, last = np.searchsorted(hashes, here, "left"), np.searchsorted(hashes, here, "right")
@@ -96,12 +103,16 @@ class SeedIndex:
             start, length = int(self.starts[item]) + offset, self.lengths[item]
             low, high = max(0, start), min(len(ids), start + length)
             same = ids[low:high] == self.ids[low - offset:high - offset]
-            total = np.concatenate(([0], np.cumsum(np.where(same, 1, -MISMATCH))))
-            lowest = np.minimum.accumulate(total)
-            end = int(np.argmax(total - lowest))
-            begin = int(np.flatnonzero(total[:end + 1] == lowest[end])[-1])
+            least = max(LEAST, min(least_tokens, length))
+            if len(same) < least:
+                continue
+            # the sum over a window is negative exactly if too few of its tokens are equal
+            total = np.concatenate(([0], np.cumsum(same - least_equal)))
+            lowest = np.minimum.accumulate(total[:len(total) - least])
+            last = int(np.argmax(total[least:] - lowest))
+            begin, end = int(np.flatnonzero(total[:last + 1] == lowest[last])[-1]), last + least
             n, equal = end - begin, int(same[begin:end].sum())
-            if n >= max(LEAST, min(least_tokens, length)) and equal >= least_equal * n and (equal, n) > best.get(item, (0, 0, 0))[:2]:
+            if equal >= least_equal * n and (equal, n) > best.get(item, (0, 0, 0))[:2]:
                 best[item] = (equal, n, low + begin)
         return [{"item": self.names[i], "tokens": n, "equal": e, "at": a} for i, (e, n, a) in sorted(best.items())]
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import pytest
+
 from tabfit.llm import decontamination
 
 RNG = random.Random(11)
@@ -48,6 +51,29 @@ def test_planted_passages(spark, monkeypatch):
     assert sorted(got[9]) == [(0, 40, 40), (6, 45, 45)]
 
 
+@pytest.mark.parametrize("n", range(8, 26))
+def test_a_fifth_may_differ_anywhere(n):
+    """Items with substituted tokens are found up to a fifth, at the ends too, and not beyond."""
+    item = passage(n)
+    index = decontamination.SeedIndex([(0, item), (1, passage(30))])
+
+    def found(places):
+        words = [*passage(20), *("different" if i in places else t for i, t in enumerate(item)), *passage(20)]
+        return [o["item"] for o in index.overlaps(" ".join(words), 13, 0.8)]
+
+    patterns = list(itertools.combinations(range(n), n // 5))
+    for places in patterns if len(patterns) < 500 else RNG.sample(patterns, 500):
+        assert found(places) == [0], places
+    if n <= 13:
+        assert found(RNG.sample(range(n), n // 5 + 1)) == []
+
+
+def test_one_early_token_differs():
+    item = passage(15)
+    found = decontamination.SeedIndex([(7, item)]).overlaps(" ".join([*item[:3], "different", *item[4:]]), 13, 0.8)
+    assert found == [{"item": 7, "tokens": 15, "equal": 14, "at": 0}]
+
+
 def test_empty_tables(spark):
     assert overlaps(spark, [(1, "a b c", 0, "x")], []) == {1: []}
     assert overlaps(spark, [], [(1, "a b c d e f g h i j")]) == {}
