@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabfit import session
-from tabfit.llm.common import text_of
+from tabfit.llm.common import numbered, text_of
 from tabfit.llm.suffix_arrays import common_prefixes, find_sorted, strings_at, suffix_array
 
 #: Bytes of the short strings that choose where a string is filed.
@@ -137,12 +137,12 @@ def _unpack(data: bytes, kinds: list) -> list[np.ndarray]:
     return out
 
 
-#: A filed run: part of its hash, id (differences), text mark, position in its text, number of strings.
-FILED = [np.uint32, np.int64, np.uint16, np.int32, np.uint8]
+#: A filed run: part of its hash, id and row number (differences), position in its text, number of strings.
+FILED = [np.uint32, np.int64, np.int64, np.int32, np.uint8]
 #: The same with the bytes of all runs after it.
 RUN = [*FILED, np.uint8]
-#: A packed stretch to remove: id, text mark, start, end.
-STRETCH = [np.int64, np.uint16, np.int32, np.int32]
+#: A packed stretch to remove: row number, start, end.
+STRETCH = [np.int64, np.int32, np.int32]
 
 
 def _by_range(place: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -152,7 +152,7 @@ def _by_range(place: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(place[a]), slice(a, b)
 
 
-def file_runs(ids: np.ndarray, marks: np.ndarray, texts: list[bytes], size: int, ranges: int) -> Iterator[tuple[int, bytes]]:
+def file_runs(ids: np.ndarray, rows: np.ndarray, texts: list[bytes], size: int, ranges: int) -> Iterator[tuple[int, bytes]]:
     """The runs of some texts without their bytes, packed by hash range."""
     lengths = np.array([len(t) for t in texts], np.int64)
     first, count, filed = _runs(np.frombuffer(b"".join(texts), np.uint8), lengths, size)
@@ -160,10 +160,10 @@ def file_runs(ids: np.ndarray, marks: np.ndarray, texts: list[bytes], size: int,
     doc = np.searchsorted(ends, first, "right")
     start = first - (ends - lengths)[doc]
     place = (_mixed(filed) % np.uint64(ranges)).astype(np.int64)
-    order = np.lexsort((start, ids[doc], place))
+    order = np.lexsort((start, rows[doc], ids[doc], place))
     for number, part in _by_range(place[order]):
         runs = order[part]
-        yield number, _pack([(filed[runs] & np.uint64(0xFFFFFF)).astype(np.uint32), np.diff(ids[doc[runs]], prepend=np.int64(0)), marks[doc[runs]],
+        yield number, _pack([(filed[runs] & np.uint64(0xFFFFFF)).astype(np.uint32), np.diff(ids[doc[runs]], prepend=np.int64(0)), np.diff(rows[doc[runs]], prepend=np.int64(0)),
                              start[runs].astype(np.int32), count[runs].astype(np.uint8)])
 
 
@@ -176,15 +176,15 @@ def _filed_under_several(filed: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def shared_runs(packed: list[bytes], number: int) -> list[np.ndarray]:
-    """The filed runs of a range that can repeat in another document: id, text mark, start, and hash part, range and count in one number."""
+    """The filed runs of a range that can repeat in another document: row number, start, and hash part, range and count in one number."""
     parts = [_unpack(p, FILED) for p in packed]
-    filed, marks, start, count = (np.concatenate([p[i] for p in parts]) for i in (0, 2, 3, 4))
-    ids = np.concatenate([np.cumsum(p[1]) for p in parts])
+    filed, start, count = (np.concatenate([p[i] for p in parts]) for i in (0, 3, 4))
+    ids, rows = (np.concatenate([np.cumsum(p[i]) for p in parts]) for i in (1, 2))
     runs = _filed_under_several(filed, ids)
-    return [ids[runs], marks[runs], start[runs], (np.int64(number) << 32) | (filed[runs].astype(np.int64) << 8) | count[runs]]
+    return [rows[runs], start[runs], (np.int64(number) << 32) | (filed[runs].astype(np.int64) << 8) | count[runs]]
 
 
-def cut_runs(ids: np.ndarray, marks: np.ndarray, texts: list[bytes], runs: list[tuple[np.ndarray, np.ndarray]], size: int, ranges: int) -> Iterator[tuple[int, bytes]]:
+def cut_runs(ids: np.ndarray, rows: np.ndarray, texts: list[bytes], runs: list[tuple[np.ndarray, np.ndarray]], size: int, ranges: int) -> Iterator[tuple[int, bytes]]:
     """Some texts' shared runs (start, number as above) with their bytes, packed by hash range.
 
     Of runs that repeat, the one with the smallest id travels; for those with
@@ -200,27 +200,28 @@ def cut_runs(ids: np.ndarray, marks: np.ndarray, texts: list[bytes], runs: list[
     first, count, place = start + (np.cumsum(lengths) - lengths)[doc], code & 0xFF, code >> 32
     gone = ids[doc[_originals(text, first, count, ids[doc], size)]] < ids[doc]
     if gone.any():
-        yield ranges + int(place[gone][0]), _pack([ids[doc[gone]], marks[doc[gone]], start[gone].astype(np.int32), (start + count + size - 1)[gone].astype(np.int32)])
+        yield ranges + int(place[gone][0]), _pack([rows[doc[gone]], start[gone].astype(np.int32), (start + count + size - 1)[gone].astype(np.int32)])
     left = np.flatnonzero(~gone)
-    left = left[np.lexsort((start[left], ids[doc[left]], place[left]))]
+    left = left[np.lexsort((start[left], rows[doc[left]], ids[doc[left]], place[left]))]
     longest = 2 * size - SHORT
     windows = np.lib.stride_tricks.sliding_window_view(np.concatenate((text, np.zeros(longest, np.uint8))), longest)
     for number, part in _by_range(place[left]):
         one = left[part]
         body = windows[first[one]][np.arange(longest) < (count[one] + size - 1)[:, None]]
-        yield number, _pack([(code[one] >> 8 & 0xFFFFFF).astype(np.uint32), np.diff(ids[doc[one]], prepend=np.int64(0)), marks[doc[one]],
+        yield number, _pack([(code[one] >> 8 & 0xFFFFFF).astype(np.uint32), np.diff(ids[doc[one]], prepend=np.int64(0)), np.diff(rows[doc[one]], prepend=np.int64(0)),
                              start[one].astype(np.int32), count[one].astype(np.uint8), body])
 
 
 def repeated_stretches(packed: list[bytes], size: int) -> list[np.ndarray]:
-    """What goes from the runs of one hash range: id, text mark, start, end of each stretch."""
+    """What goes from the runs of one hash range: row number, start, end of each stretch."""
     parts = [_unpack(p, RUN) for p in packed]
-    filed, marks, start, count, text = (np.concatenate([p[i] for p in parts]) for i in (0, 2, 3, 4, 5))
-    ids, count = np.concatenate([np.cumsum(p[1]) for p in parts]), count.astype(np.int64)
+    filed, start, count, text = (np.concatenate([p[i] for p in parts]) for i in (0, 3, 4, 5))
+    ids, rows = (np.concatenate([np.cumsum(p[i]) for p in parts]) for i in (1, 2))
+    count = count.astype(np.int64)
     first = np.cumsum(count + size - 1) - (count + size - 1)
 
     runs = _filed_under_several(filed, ids)
-    first, count, ids, marks, start = first[runs], count[runs], ids[runs], marks[runs], start[runs]
+    first, count, ids, rows, start = first[runs], count[runs], ids[runs], rows[runs], start[runs]
 
     original = _originals(text, first, count, ids, size)
     kept = np.unique(original)
@@ -262,7 +263,7 @@ def repeated_stretches(packed: list[bytes], size: int) -> list[np.ndarray]:
     split = np.flatnonzero(gone[1:] & gone[:-1] & (n[1:] != n[:-1])) + 1  # neighbouring runs have nothing to do with each other
     a = np.sort(np.concatenate((np.flatnonzero(edge == 1), split)))
     b = np.sort(np.concatenate((np.flatnonzero(edge == -1), split)))
-    return [ids[n[a]], marks[n[a]], start[n[a]] + inner[a], start[n[a]] + inner[b - 1] + size]
+    return [rows[n[a]], start[n[a]] + inner[a], start[n[a]] + inner[b - 1] + size]
 
 
 def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -271,7 +272,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     ``size`` is from 16 to 250.  Texts are read as UTF-8 bytes, null as empty; strings are judged on the
     input, and never reach from one text into another.  Null ids count as the
     largest.  Rows with one id are one document to the others: neither removes
-    from the other.  (They are told apart by 16 bits of a hash of their text.)
+    from the other.
 
     Returns per row ``id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     stretches) and ``kept`` (the remaining bytes).  No rows in, no rows out.
@@ -280,17 +281,15 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     text = text_of(text_col)
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     ranges = max(8, math.ceil(total / RANGE))
-    mark = F.xxhash64(text).bitwiseAND(F.lit(0xFFFF)).cast("int")
-    picked = docs.select(F.col(id_col).cast("long").alias("id"), mark.alias("mark"), text.cast("binary").alias("body"))
 
     def units(batches: Iterator[pa.RecordBatch], limit: int = UNIT) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes], list]]:
-        """Ids, text marks, texts and what comes with them, some megabytes of text at a time."""
+        """Ids, row numbers, texts and what comes with them, some megabytes of text at a time."""
         held, n = [], 0
         for batch in batches:
             for row in zip(*batch.columns):
                 if len(row) > 3 and not row[3].is_valid:
                     continue  # nothing comes with this text
-                held.append((LAST if row[0].as_py() is None else row[0].as_py(), row[1].as_py(), row[2].as_py(), row[3] if len(row) > 3 else None))
+                held.append((row[0].as_py(), row[1].as_py(), zstandard.decompress(row[2].as_py()), row[3] if len(row) > 3 else None))
                 n += len(held[-1][2])
                 if n >= limit:
                     yield columns(held)
@@ -299,25 +298,25 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
             yield columns(held)
 
     def columns(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray, list[bytes], list]:
-        ids, marks, texts, more = zip(*rows)
-        return np.array(ids, np.int64), np.array(marks, np.uint16), list(texts), list(more)
+        ids, numbers, texts, more = zip(*rows)
+        return np.array(ids, np.int64), np.array(numbers, np.int64), list(texts), list(more)
 
     def by_range(made: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
         if made := list(made):
             yield pa.RecordBatch.from_arrays([pa.array([m[0] for m in made], pa.int32()), pa.array([m[1] for m in made], pa.binary())], ["range", "packed"])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, marks, texts, _ in units(batches):
-            yield from by_range(file_runs(ids, marks, texts, size, ranges))
+        for ids, rows, texts, _ in units(batches):
+            yield from by_range(file_runs(ids, rows, texts, size, ranges))
 
     def share(table: pa.Table) -> pa.Table:
         found = shared_runs(table.column("packed").to_pylist(), table.column("range")[0].as_py())
-        return pa.table([pa.array(found[0]), pa.array(found[1].astype(np.int32)), pa.array(found[2]), pa.array(found[3])], ["id", "mark", "start", "code"])
+        return pa.table([pa.array(f) for f in found], ["row", "start", "code"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, marks, texts, runs in units(batches, UNIT // 2):  # compressed texts
+        for ids, rows, texts, runs in units(batches):
             runs = [(r.values.field("start").to_numpy(), r.values.field("code").to_numpy()) for r in runs]
-            yield from by_range(cut_runs(ids, marks, [zstandard.decompress(t) for t in texts], runs, size, ranges))
+            yield from by_range(cut_runs(ids, rows, texts, runs, size, ranges))
 
     def compare(table: pa.Table) -> pa.Table:
         values = table.column("packed").to_pylist()
@@ -325,14 +324,13 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
             found = repeated_stretches(values, size)
         else:
             found = [np.concatenate(x) for x in zip(*(_unpack(v, STRETCH) for v in values))]
-        return pa.table({"id": pa.array(found[0], pa.int64()), "mark": pa.array(found[1].astype(np.int32)),
-                         "start": pa.array(found[2].astype(np.int32)), "end": pa.array(found[3].astype(np.int32))})
+        return pa.table({"row": pa.array(found[0], pa.int64()), "start": pa.array(found[1].astype(np.int32)), "end": pa.array(found[2].astype(np.int32))})
 
     def pressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Texts are compressed for the shuffle that brings them to their stretches."""
+        """Texts are compressed for the saved copy and for the shuffle that brings them to their stretches."""
         for batch in batches:
-            bodies = pa.array([zstandard.compress(body.as_py(), 3) for body in batch.column(3)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], bodies], batch.schema.names)
+            bodies = pa.array([zstandard.compress(body.as_py(), 3) for body in batch.column(2)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], bodies], batch.schema.names)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -342,22 +340,21 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays([part.column(0), *numbers, pa.array([r[3] for r in rows], pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("key"), mark.alias("text_mark"), text.cast("binary").alias("body"))
-    texts = texts.mapInArrow(pressed, f"id {kind}, key long, text_mark int, body binary")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("key"), text.cast("binary").alias("body"))
+    texts = numbered(texts.mapInArrow(pressed, f"id {kind}, key long, body binary"), "passage-texts")
 
     def beside_texts(rows: DataFrame, values: list[str]) -> DataFrame:
         """The rows of each text as a list beside it, null if there are none.
 
         Both uses keep all texts and columns, so that Spark shuffles the texts once.
         """
-        lists = rows.groupBy(F.col("id").alias("list_id"), "mark").agg(F.collect_list(F.struct(*values)).alias("list"))
-        return texts.join(lists, (F.col("key") == F.col("list_id")) & (F.col("text_mark") == F.col("mark")), "left")
+        return texts.join(rows.groupBy("row").agg(F.collect_list(F.struct(*values)).alias("list")), "row", "left")
 
-    shared = picked.mapInArrow(file, "range int, packed binary").groupBy("range").applyInArrow(share, "id long, mark int, start int, code long")
-    runs = beside_texts(shared, ["start", "code"]).select("key", "text_mark", "body", "list", "id").mapInArrow(cut, "range int, packed binary")
-    gone = runs.groupBy("range").applyInArrow(compare, "id long, mark int, start int, end int")
+    shared = texts.select("key", "row", "body").mapInArrow(file, "range int, packed binary").groupBy("range").applyInArrow(share, "row long, start int, code long")
+    runs = beside_texts(shared, ["start", "code"]).select("key", "row", "body", "list", "id").mapInArrow(cut, "range int, packed binary")
+    gone = runs.groupBy("range").applyInArrow(compare, "row long, start int, end int")
     joined = beside_texts(gone, ["start", "end"]).withColumnRenamed("list", "gone")
-    return joined.select("id", "body", "gone").mapInArrow(strip, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return joined.select("id", "body", "gone", "key", "row").mapInArrow(strip, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def _without(body: bytes, stretches: list[dict]) -> tuple[int, int, int, bytes]:

@@ -71,17 +71,27 @@ def test_matches_brute_force(spark, made_up_rows, monkeypatch, shard):
     assert found(repeated_passages.remove_repeats(docs)) == plain(made_up_rows)
     if shard == 700:  # the workers keep their own constants, so this one runs here
         packed = []
-        for part in (made_up_rows[::2], made_up_rows[1::2]):
+        for at in range(2):
+            part = made_up_rows[at::2]
             ids = np.array([repeated_passages.LAST if i is None else i for i, _ in part])
-            texts, marks = [(t or "").encode() for _, t in part], np.zeros(len(part), np.uint16)
+            texts, numbers = [(t or "").encode() for _, t in part], np.arange(len(part)) * 2 + at
             filed = [repeated_passages._runs(np.frombuffer(t, np.uint8), np.array([len(t)]), 50) for t in texts]
             runs = [(first, (hashes.astype(np.int64) & 0xFFFFFF) << 8 | count) for first, count, hashes in filed]
-            packed += [p for r, p in repeated_passages.cut_runs(ids, marks, texts, runs, 50, 1) if r == 0]
+            packed += [p for r, p in repeated_passages.cut_runs(ids, numbers, texts, runs, 50, 1) if r == 0]
         one = repeated_passages.repeated_stretches(packed, 50)
         monkeypatch.setattr(repeated_passages, "SHARD", 1 << 23)
         assert [x.tolist() for x in one] == [x.tolist() for x in repeated_passages.repeated_stretches(packed, 50)]
 
 
+def test_rows_that_share_an_id_keep_their_own_stretches(spark):
+    """Many made-up texts without an id; every third one repeats a passage of document 1."""
+    rng = random.Random(3)
+    words = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    passage = words(12)
+    rows = [(1, passage)] + [(None, words(12 + i % 5) + (passage if i % 3 == 0 else "")) for i in range(3000)]
+    assert found(repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))) == plain(rows)
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_documents(spark, data_root, which):
     docs = spark.read.parquet(os.path.join(data_root, which, "documents.parquet"))
