@@ -37,26 +37,40 @@ SPELLINGS = {
     "non infringement": "noninfringement",
     "copyright owner": "copyright holder",
     "per cent": "percent",
+    "https www": "http www",
+    "https fsf": "http fsf",
 }
 
 
 def canonical(text: Column) -> Column:
     """The canonical form, line by line: words separated by one blank, lines without words empty."""
     out = F.lower(text_of(text))
-    out = F.regexp_replace(out, r"(?m)^[ \t]*(?:copyright\b|\(c\)|©)[^\n]*$", "")
+    out = F.regexp_replace(out, r"(?m)^[ \t]*(?:copyright\b|\(c\)|©|all rights reserved\.?[ \t]*$)[^\n]*$", "")
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in SPELLINGS.items():
         out = F.replace(out, F.lit(spelling), F.lit(usual))
     return F.regexp_replace(out, r" ?\n ?", "\n")
 
 
+#: Where the terms of a licence end; advice on how to apply it follows, which copies often leave out.
+END = "END OF TERMS AND CONDITIONS"
+
+
 def known_texts(spark: SparkSession) -> DataFrame:
-    """The licence texts and notices that ship with the library: (license, text)."""
+    """The licence texts and notices that ship with the library: (license, text).
+
+    Texts count with and without their title, and with and without what follows
+    their terms.  A file is named after its licence, and after a blank its variant.
+    """
     folder = os.path.join(os.path.dirname(os.path.abspath(__file__)), "license_texts")
     rows = [(license_id, notice) for notice, license_id in NOTICES.items()]
     for name in sorted(os.listdir(folder)):
         with open(os.path.join(folder, name), encoding="utf-8") as f:
-            rows.append((name.removesuffix(".txt"), f.read()))
+            text = f.read().strip()
+        license_id = name.removesuffix(".txt").split(" ")[0]
+        rows.append((license_id, f"SPDX-License-Identifier: {license_id}"))
+        for whole in {text, text.partition(END)[0] + END} if END in text else {text}:
+            rows += [(license_id, whole), (license_id, whole.partition("\n\n")[2])]
     return spark.createDataFrame(rows, "license string, text string")
 
 

@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
+import pathlib
+
 from tabfit.llm import license_scan
 
 
+def license_texts():
+    folder = pathlib.Path(license_scan.__file__).parent / "license_texts"
+    return {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in folder.iterdir()}
+
+
+def test_whole_licenses(spark):
+    """Each text as it is, in one line and in capitals; and common ways to shorten a text."""
+    texts = license_texts()
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "BSD-3-Clause"} <= set(texts)
+    apache, bsd = texts["Apache-2.0"], texts["BSD-3-Clause"]
+    rows = [(name, text) for name, text in texts.items()] + [(name, text.upper().replace("\n\n", "\n")) for name, text in texts.items()]
+    rows += [("Apache-2.0", apache[:apache.index("APPENDIX")]), ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Somebody")),
+             ("BSD-3-Clause", bsd.split("\n\n", 1)[1].replace("<owner>", "Somebody\nAll rights reserved.")), ("GPL-3.0-only", texts["GPL-3.0-only"].replace("https:", "http:"))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {(r["doc_id"], r["license"]) for r in license_scan.scan(docs).where("line = 0").collect()}
+    assert got == {(i, name.split(" ")[0]) for i, (name, _) in enumerate(rows)}
+
+
 def test_known_texts_in_other_spellings(spark):
-    texts = {r["license"]: r["text"] for r in license_scan.known_texts(spark).where("length(text) > 200").collect()}
+    texts = license_texts()
     mit = texts["MIT"]
     rows = [(1, mit), (2, mit.upper().replace("\n\n", "\n").replace("<YEAR> <COPYRIGHT HOLDERS>", "2021 Somebody")),
             (3, mit.replace("sublicense", "sub-licence").replace('"', "'")), (4, mit + "\nNo evil."), (5, texts["ISC"].replace("\n", " \n  ")),
