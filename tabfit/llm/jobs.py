@@ -6,11 +6,15 @@ texts of its table.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit import session
-from tabfit.llm import decontamination, exact_dedup, license_scan, mixing, personal_data, quality, repeated_passages, simhash, warc
+from tabfit.llm import decontamination, exact_dedup, license_scan, mixing, personal_data, prefix_trie, quality, repeated_passages, simhash, warc
 from tabfit.llm.common import saved
 from tabfit.sources.tables import read
 
@@ -95,3 +99,37 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that earlier documents have."""
     found = repeated_passages.remove_repeats(read(spark, data_dir, "documents"), size=50)
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the conversations that end in it.
+
+    The digest reads their ids in ascending order, joined by commas.  A node
+    with very many of them passes one task as a stream of rows with 10,000
+    ids, since SHA-256 cannot be added up from parts.
+    """
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, sha = None, hashlib.sha256()
+        for b in batches:
+            done = []
+            for node, ids in zip(zip(b["conv_id"].to_pylist(), b["depth"].to_pylist()), b["conv_ids"].to_pylist()):
+                if node != at:
+                    if at is not None:
+                        done.append({"conv_id": at[0], "depth": at[1], "ends_sha256": sha.hexdigest()})
+                    at, sha = node, hashlib.sha256()
+                else:
+                    sha.update(b",")
+                sha.update(",".join(map(str, ids)).encode())
+            yield pa.RecordBatch.from_pylist(done, schema)
+        if at is not None:
+            yield pa.RecordBatch.from_pylist([{"conv_id": at[0], "depth": at[1], "ends_sha256": sha.hexdigest()}], schema)
+
+    schema = pa.schema([("conv_id", pa.int64()), ("depth", pa.int32()), ("ends_sha256", pa.string())])
+    found = (ends.withColumn("first", F.get("conv_ids", F.lit(0))).repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", "first")
+             .mapInArrow(digests, "conv_id long, depth int, ends_sha256 string"))
+    none = F.lit(hashlib.sha256().hexdigest())
+    return nodes.join(found, ["conv_id", "depth"], "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", none).alias("ends_sha256"))
