@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit import session
-from tabfit.llm import decontamination, exact_dedup, license_scan, mixing, personal_data, prefix_trie, quality, repeated_passages, simhash, warc
+from tabfit.llm import decontamination, exact_dedup, license_scan, mixing, personal_data, prefix_trie, quality, repeated_passages, simhash, small_world, warc
 from tabfit.llm.common import saved
 from tabfit.sources.tables import read
 
@@ -133,3 +133,9 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     return nodes.join(found, ["conv_id", "depth"], "left").select(
         "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", none).alias("ends_sha256"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all others."""
+    found = small_world.neighbours(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+    return found.select(F.col("id").alias("query_id"), "rank", F.col("near_id").alias("vec_id"), F.col("distance").alias("score"))
