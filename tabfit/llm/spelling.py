@@ -30,7 +30,9 @@ LETTERS = r"A-Za-zÀ-ÿ"
 #: Pairs in a prefix: the two that one change can touch, and one more.
 PREFIX = 3
 #: Different words that a task counts before it passes the counts on.
-HELD = 300_000
+HELD = 150_000
+#: Words filed at a time.
+FILED = 1_000
 
 _COUNTS = pa.schema([("word", pa.string()), ("n", pa.int64())])
 _FILED = pa.schema([("key", pa.int64()), ("word", pa.string()), ("n", pa.int64()), ("pivot", pa.bool_())])
@@ -108,7 +110,7 @@ def near_words(words: DataFrame) -> DataFrame:
     rank = {r["word"]: place for place, r in enumerate(sorted(common, key=lambda r: (r["n"], r["word"])))}
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (b.slice(i, FILED) for b in batches for i in range(0, b.num_rows, FILED)):
             rows = [(key, word, n, pivot) for word, n in zip(b["word"].to_pylist(), b["n"].to_pylist()) for key, pivot in filings(word, rank).items()]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _FILED)], schema=_FILED)
