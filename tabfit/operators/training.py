@@ -7,23 +7,21 @@ targets, one-hot for classes) and optionally ``split``.
   (model-sized) and other columns pass through.
 * ``whole_gradient`` adds up gradients batch by batch, task by task and then
   over a few merging tasks; only model-sized arrays reach the driver.
-* ``train`` sends the rows past the model, pass after pass, in the order in
-  which Spark sorted them.  A task holds the model and one Arrow batch, however
-  many rows there are.  ``shards`` says how many tasks share an epoch; it is a
-  choice of the caller and never follows from the data.  One shard is the exact
-  sequential algorithm.  With more, mini-batch training averages parameters and
-  optimizer state after every epoch, by row count, and full-batch training adds
-  up exact gradients in every step.
+* ``train`` stores the rows once and lets a fixed number of tasks learn from
+  them, each from its own shard; their results are averaged.  Full-batch
+  training adds up exact gradients over all tasks in every step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,9 +103,24 @@ def whole_gradient(df: DataFrame, nets: list[nn.Net], loss, want_grad: bool = Tr
 
 # ---------------------------------------------------------------- training
 
+#: Tasks that share the rows of mini-batch training, and how often they average what they have learnt, at every data size.
+SHARDS, MEETINGS = 4, 20
+#: Rows that a task holds while it puts them into a fresh order.
+HELD = 8192
+#: Passes over the rows in one job at most, and numbers of a shard up to which a task keeps them for its next pass instead of reading them again.
+PASSES, KEPT = 50, 16_000_000
+#: The batch size that stands for all rows.
+FULL = 1 << 60
+#: Parameters that one job returns from each task.
+AT_ONCE = 4_000_000
+
+
 @dataclass
 class Config:
-    """One training run: update rule (name or callable), options, clipping, penalties."""
+    """One training run: update rule (name or callable), options, clipping, penalties.
+
+    A run doesn't learn from the rows whose ``fold`` is ``skip``.
+    """
 
     rule: object = "adam"
     opts: dict = field(default_factory=dict)
@@ -117,6 +130,7 @@ class Config:
     on_bias: bool = False
     grad_tol: float | None = None
     batch_size: int | None = None
+    skip: int | None = None
 
 
 @dataclass
@@ -124,10 +138,13 @@ class Result:
     nets: list[nn.Net]
     states: list[dict]
     history: pd.DataFrame  # config, epoch, train_loss, train_cost, train_acc, test_loss, test_mse, test_acc, train_n, test_n
+    trail: list[list[nn.Net]] = field(default_factory=list)  # the networks after each epoch, if asked for
 
 
 #: What a pass over the rows measures, summed over them.
 SUMS = ("n", "loss", "sq", "correct")
+#: Folds of rows that no run skips, and of rows that none learns from.
+ALL, NONE = -1, -2
 
 
 def _sums(net: nn.Net, X: np.ndarray, Y: np.ndarray, loss) -> np.ndarray:
@@ -143,67 +160,51 @@ def _sums(net: nn.Net, X: np.ndarray, Y: np.ndarray, loss) -> np.ndarray:
 
 
 class _Learner:
-    """One configuration while rows stream past it.
+    """One configuration of mini-batch training while the rows of a shard pass it, epoch after epoch."""
 
-    Odd passes 2e + 1 train epoch e; even passes 2e + 2 measure the model that
-    epoch e left behind.
-    """
-
-    def __init__(self, index: int, net: nn.Net, state: dict, cfg: Config, loss, batch_size: int | None):
-        self.index, self.net, self.state, self.cfg, self.loss = index, net, dict(state), cfg, loss
-        self.size = cfg.batch_size or batch_size
+    def __init__(self, index: int, net: nn.Net, state: dict, cfg: Config, loss, batch_size: int):
+        self.index, self.net, self.state, self.cfg, self.loss, self.size = index, net, dict(state), cfg, loss, batch_size
         self.mask = net.weight_mask(cfg.on_bias)
-        self.at, self.rows, self.grad, self.seen, self.stopped = None, 0, 0.0, 0, False
-        self.measured: dict[int, np.ndarray] = {}
-        self.penalties: dict[int, float] = {}
-
-    def feed(self, at: int, X: np.ndarray, Y: np.ndarray, test: np.ndarray) -> None:
-        if at != self.at:
-            self.end_pass()
-            self.at = at
-        if self.stopped:
-            return
-        if at % 2 == 0:
-            train, held_out = _sums(self.net, X[~test], Y[~test], self.loss), _sums(self.net, X[test], Y[test], self.loss)
-            epoch = at // 2 - 1
-            if epoch not in self.measured:
-                self.measured[epoch] = np.zeros(2 * len(SUMS))
-                self.penalties[epoch] = float(nn.penalty(self.net.flat(), self.mask, self.cfg.l1, self.cfg.l2, 1.0)[0])
-            self.measured[epoch] += np.concatenate([train, held_out])
+        self.rows, self.grad, self.seen, self.settled = 0, 0.0, 0, False
+
+    def feed(self, X: np.ndarray, Y: np.ndarray, fold: np.ndarray) -> None:
+        if self.settled:
             return
-        done = 0
+        keep = ~_held_out(fold, self.cfg)
+        X, Y, done = X[keep], Y[keep], 0
         while done < len(X):
-            end = len(X) if self.size is None else min(len(X), done + self.size - self.rows)
+            end = min(len(X), done + self.size - self.rows)
             self.grad = self.grad + nn.batch_grad(self.net, X[done:end], Y[done:end], self.loss)[1]
             self.rows += end - done
             done = end
             if self.rows == self.size:
                 self.step()
 
-    def end_pass(self) -> None:
-        """Take the step of the last, shorter batch, or of the whole pass in full-batch training."""
-        if self.rows:
-            self.step()
-
     def step(self) -> None:
-        cfg, p, n = self.cfg, self.net.flat(), self.rows
-        g = self.grad / n
-        self.rows, self.grad = 0, 0.0
-        self.seen += n
-        if cfg.l1 or cfg.l2:
-            g = g + nn.penalty(p, self.mask, cfg.l1, cfg.l2, n)[1]
-        if self.size is None and _settled(g, cfg):
-            self.stopped = True
+        self.seen += self.rows
+        if self.size == FULL and _settled(self.grad / self.rows + nn.penalty(self.net.flat(), self.mask, self.cfg.l1, self.cfg.l2, self.rows)[1], self.cfg):
+            self.settled = True
             return
-        p, self.state = nn.step(cfg.rule, p, nn.clip(g, cfg.clip), self.state, cfg.opts)
-        self.net = self.net.with_flat(p)
+        self.net, self.state = _stepped(self.net, self.state, self.cfg, self.grad / self.rows, self.rows, self.mask)
+        self.rows, self.grad = 0, 0.0
+
+    def after_epoch(self, epoch: int, last: bool) -> dict:
+        if self.rows:
+            self.step()  # the last, shorter batch
+        out = {"config": self.index, "epoch": epoch, "n": 0 if self.settled else self.seen, "params": self.net.flat()}
+        return out | {"t": int(self.state.get("t", 0)), **{k: np.asarray(self.state.get(k, []), float) for k in ("m", "v")}} if last else out
+
+
+def _held_out(fold: np.ndarray, cfg: Config) -> np.ndarray:
+    return fold == NONE if cfg.skip is None else (fold == NONE) | (fold == cfg.skip)
+
 
-    def results(self) -> Iterator[dict]:
-        self.end_pass()
-        for epoch, sums in self.measured.items():
-            yield {"config": self.index, "epoch": epoch, "sums": sums, "penalty": self.penalties[epoch]}
-        yield {"config": self.index, "seen": self.seen, "params": self.net.flat(), "m": np.asarray(self.state.get("m", []), float),
-               "v": np.asarray(self.state.get("v", []), float), "t": int(self.state.get("t", 0))}
+def _stepped(net: nn.Net, state: dict, cfg: Config, g: np.ndarray, n: int, mask: np.ndarray) -> tuple[nn.Net, dict]:
+    p = net.flat()
+    if cfg.l1 or cfg.l2:
+        g = g + nn.penalty(p, mask, cfg.l1, cfg.l2, n)[1]
+    p, state = nn.step(cfg.rule, p, nn.clip(g, cfg.clip), state, cfg.opts)
+    return net.with_flat(p), state
 
 
 def _settled(g: np.ndarray, cfg: Config) -> bool:
@@ -211,127 +212,260 @@ def _settled(g: np.ndarray, cfg: Config) -> bool:
     return not np.isfinite(norm) or (cfg.grad_tol is not None and norm < cfg.grad_tol)
 
 
-LEARNT = "config int, epoch long, sums array<double>, penalty double, seen long, params array<double>, m array<double>, v array<double>, t long"
-_LEARNT = pa.schema([(n, {"int": pa.int32(), "long": pa.int64(), "double": pa.float64()}.get(t, pa.list_(pa.float64())))
-                     for n, t in map(str.split, LEARNT.split(", "))])
+PASSED = "config int, epoch int, n long, sums array<double>, params array<double>, m array<double>, v array<double>, t long"
+_PASSED = pa.schema([(n, {"int": pa.int32(), "long": pa.int64()}.get(t, pa.list_(pa.float64()))) for n, t in map(str.split, PASSED.split(", "))])
 
 
-def _averaged(rows: list, net: nn.Net, state: dict) -> tuple[nn.Net, dict]:
-    """Parameters and optimizer state of all shards, weighted by the rows they learnt from."""
-    rows = [r for r in rows if r["seen"]]
-    if not rows:
-        return net, state
-    weights = np.array([r["seen"] for r in rows], float) / sum(r["seen"] for r in rows)
-    mean = lambda name: sum(w * np.asarray(r[name], float) for w, r in zip(weights, rows))
-    return net.with_flat(mean("params")), {"t": max(r["t"] for r in rows), "m": mean("m"), "v": mean("v")}
+def _mean(rows: list, name: str) -> np.ndarray:
+    """What the shards have learnt, weighted by the rows they learnt from."""
+    n = sum(r["n"] for r in rows)
+    return sum(r["n"] / n * np.asarray(r[name], float) for r in rows)
 
 
-def _history(measured: dict[tuple[int, int], tuple[np.ndarray, float]], width: int) -> pd.DataFrame:
+def _history(measured: dict[tuple[int, int], tuple[np.ndarray, float]], widths: list[int]) -> pd.DataFrame:
     """One row per (config, epoch) from the sums over all rows and the penalty of the model."""
     out = []
     share = lambda a, n: a / n if n else None
     for (c, epoch), (sums, penalty) in sorted(measured.items()):
         (n, ls, _, right), (test_n, test_ls, test_sq, test_right) = sums[:len(SUMS)], sums[len(SUMS):]
         out.append({"config": c, "epoch": epoch, "train_loss": share(ls, n), "train_cost": share(ls + penalty, n),
-                    "train_acc": share(right, n), "test_loss": share(test_ls, test_n), "test_mse": share(test_sq, test_n * width),
+                    "train_acc": share(right, n), "test_loss": share(test_ls, test_n), "test_mse": share(test_sq, test_n * widths[c]),
                     "test_acc": share(test_right, test_n), "train_n": int(n), "test_n": int(test_n)})
     return pd.DataFrame(out)
 
 
+def _stored(df: DataFrame, shards: int | None, shuffle: bool, seed: int) -> DataFrame:
+    """The rows as all passes read them.  With ``shards`` each partition is one, in an order that depends only on the rows.
+
+    They are checkpointed, so a lost executor costs no more than reading them
+    again, and plans of many passes don't repeat how the rows were made.
+    """
+    session.shared_dir(df.sparkSession)
+    fold = F.coalesce("fold", F.lit(ALL)) if "fold" in df.columns else F.lit(ALL)
+    test = F.col("split").eqNullSafe("test") if "split" in df.columns else F.lit(False)
+    rows = df.select("row_id", "x", "y", F.when(test, NONE).otherwise(fold).cast("int").alias("fold")).checkpoint()
+    if shards is not None:
+        order = F.xxhash64(F.lit(seed), "row_id") if shuffle else F.col("row_id")
+        rows = rows.repartition(shards, "row_id").sortWithinPartitions(order, "row_id")
+    return rows.withColumn("place", F.monotonically_increasing_id()).persist()
+
+
+def _passes(rows: DataFrame, n: int) -> DataFrame:
+    """``n`` passes over the stored rows, one after the other within each partition.
+
+    Spark joins equally partitioned inputs partition by partition, so each
+    task reads its stored partition ``n`` times and nothing is copied.  A pass
+    ends where ``place`` stops rising.
+    """
+    return reduce(DataFrame.unionAll, [rows] * n)
+
+
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Stretches of at most ``HELD`` rows as (pass, x, y, fold)."""
+    held: list[pa.RecordBatch] = []
+    number, before = 0, -1
+    for b in batches:
+        place = b["place"].to_numpy()
+        starts = np.flatnonzero(np.diff(place, prepend=before) <= 0).tolist()
+        for start, end in zip([0, *starts], [*starts, len(place)]):
+            if start in starts and end > start:
+                if held:
+                    yield number, *_joined(held)
+                held, number = [], number + 1
+            for part in (b.slice(i, min(HELD, end - i)) for i in range(start, end, HELD)):
+                if held and sum(map(len, held)) + len(part) > HELD:
+                    yield number, *_joined(held)
+                    held = []
+                held.append(part)
+        before = int(place[-1]) if len(place) else before
+    if held:
+        yield number, *_joined(held)
+
+
+def _joined(held: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    join = lambda name, read: np.concatenate([read(b[name]) for b in held])
+    return join("x", _matrix), join("y", _matrix), join("fold", lambda c: c.to_numpy())
+
+
+def _learning(learners: list[tuple], epochs: range, order: int | None, trail: bool, keep: bool):
+    """The function that trains on a shard for ``epochs``, in a fresh order each time if ``order`` is given.
+
+    The shard's rows arrive once for each epoch, or once in all if ``keep``.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, at = [_Learner(*args) for args in learners], None
+
+        def ended(last: bool) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([learner.after_epoch(epochs[at], last) for learner in own], _PASSED)
+
+        passes = _rows_of(batches)
+        if keep:
+            kept = [rows for _, *rows in passes]
+            passes = ((i, *rows) for i in range(len(epochs)) for rows in kept)
+        for i, X, Y, fold in passes:
+            if i != at:
+                if at is not None and trail:
+                    yield ended(False)
+                elif at is not None:
+                    for learner in own:
+                        learner.after_epoch(epochs[at], False)
+                at = i
+                rng = None if order is None else np.random.default_rng([order, epochs[i], TaskContext.get().partitionId()])
+            mixed = slice(None) if rng is None else rng.permutation(len(X))
+            for learner in own:
+                learner.feed(X[mixed], Y[mixed], fold[mixed])
+        if at is not None:
+            yield ended(True)
+
+    return run
+
+
+def _measuring(nets: list[tuple[int, int, nn.Net, Config]], loss, gradient: bool):
+    """The function that adds up losses and metrics, or the gradient, of the networks (config, epoch, net, cfg) over a partition."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = [{"config": c, "epoch": epoch, "n": 0, "sums": np.zeros(2 * len(SUMS)), "params": np.zeros(0)} for c, epoch, *_ in nets]
+        for _, X, Y, fold in _rows_of(batches):
+            for out, (_, _, net, cfg) in zip(total, nets):
+                no = _held_out(fold, cfg)
+                out["sums"] += np.concatenate([_sums(net, X[~no], Y[~no], loss), _sums(net, X[no], Y[no], loss)])
+                if gradient and not no.all():
+                    out["params"] = nn.batch_grad(net, X[~no], Y[~no], loss)[1] + (out["params"] if out["n"] else 0.0)
+                    out["n"] += int((~no).sum())
+        yield pa.RecordBatch.from_pylist(total, _PASSED)
+
+    return run
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up what several tasks have measured."""
+    yield pa.RecordBatch.from_pylist(_totals(r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()), _PASSED)
+
+
+def _totals(rows: Iterable) -> list[dict]:
+    total: dict[tuple[int, int], dict] = {}
+    for r in rows:
+        at = total.setdefault((r["config"], r["epoch"]), {"config": r["config"], "epoch": r["epoch"], "n": 0, "sums": 0.0, "params": np.zeros(0)})
+        at["sums"] = at["sums"] + np.asarray(r["sums"])
+        if r["n"]:
+            at["params"] = np.asarray(r["params"], float) + (at["params"] if at["n"] else 0.0)
+            at["n"] += r["n"]
+    return list(total.values())
+
+
+def _measured(rows: DataFrame, nets: list[tuple[int, int, nn.Net, Config]], loss, gradient: bool = False, merge: bool = False) -> list[dict]:
+    found = _passes(rows, 1).mapInArrow(_measuring(nets, loss, gradient), PASSED)
+    return _totals((found.repartition(MERGERS).mapInArrow(_merged, PASSED) if merge else found).collect())
+
+
+def _in_turns(items: list, size) -> Iterator[list]:
+    """The items in groups of at most ``AT_ONCE`` parameters, or of one."""
+    group, total = [], 0
+    for item in items:
+        if group and total + size(item) > AT_ONCE:
+            yield group
+            group, total = [], 0
+        group.append(item)
+        total += size(item)
+    if group:
+        yield group
+
+
 def train(df: DataFrame, nets0: list[nn.Net], cfgs: list[Config], loss, *, epochs: int = 1, batch_size: int | None = None,
-          shuffle: bool = True, seed: int = 6114, shards: int = 1, states0: list[dict] | None = None, epoch0: int = 0,
-          history: bool = True) -> Result:
+          shuffle: bool = True, seed: int = 6114, shards: int = SHARDS, every: int | None = None, joint: bool = False,
+          states0: list[dict] | None = None, epoch0: int = 0, history: bool | str = True,
+          trail: bool = False) -> Result:
     """Train one network per config on the train rows of ``df``.
 
     ``batch_size`` None means full batch; then ``epochs`` counts steps.  The
     history has, for the model after each epoch, the cost over all training
-    rows and the test metrics; without ``history`` no time is spent on it.
-    ``states0`` / ``epoch0`` resume a stopped run (the order of the rows in
-    epoch e follows from ``seed`` and e, so resuming equals one long run).
-
-    ``shards`` tasks share the rows of each epoch.  Take more of them when an
-    epoch in one task takes too long; memory is not a reason.
+    rows and the metrics of held-out rows; with ``history="last"`` only for
+    the last one, without ``history`` no time is spent on it.  ``trail`` asks
+    for the networks after each epoch.  ``states0`` / ``epoch0`` resume a
+    stopped run (the order of the rows in epoch e follows from ``seed`` and e,
+    so resuming where the shards meet equals one run).
+
+    The rows are stored once.  In mini-batch training ``shards`` tasks each
+    train on their own rows, read in a fresh order in every epoch.  They take
+    whole batches, so each takes a fraction of the steps; ``joint`` shards
+    share the rows of a batch and take as many steps as one task would, which
+    tables of few batches need.  After ``every`` epochs (by default, so that
+    they meet 20 times) their parameters
+    and optimizer states are averaged by row count; between meetings the model
+    after an epoch is the average at that point.  One shard is the exact
+    sequential algorithm.  Full-batch training adds up the gradient over all
+    tasks in every step.  A task holds the models and a few thousand rows.
     """
-    spark = df.sparkSession
-    session.ship_package(spark)
-    test = F.col("split").eqNullSafe("test") if "split" in df.columns else F.lit(False)
-    data = df.select("row_id", "x", "y", test.alias("test"))
+    session.ship_package(df.sparkSession)
     nets = list(nets0)
     states = [dict(s) for s in states0] if states0 else [nn.new_state(c.rule, n.flat().size) for c, n in zip(cfgs, nets0)]
     if epochs < 1:
         return Result(nets, states, pd.DataFrame())
-    if shards > 1 and batch_size is None and all(c.batch_size is None for c in cfgs):
-        return _train_in_step(data.where("not test"), nets, states, cfgs, loss, range(epoch0, epoch0 + epochs))
-
-    # the configurations of a sweep are spread over tasks, each with the rows of its shard
-    groups = min(len(cfgs), spark.sparkContext.defaultParallelism)
-    shard = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(shards)).cast("int")
-    placed = data.withColumn("part", F.explode(F.sequence(shard * groups, shard * groups + (groups - 1)))).repartitionById(shards * groups, F.col("part"))
-    first, last = 2 * epoch0 + 1, 2 * (epoch0 + epochs) - (0 if history else 1)
-    rounds = [(first, last)]
-    if shards > 1:  # shards meet after every epoch, and the next pass measures what they agreed on
-        placed = placed.persist()
-        rounds = [(first, first)] + [(at, min(at + 1, last)) for at in range(first + 1, last + 1, 2)]
-
-    measured: dict[tuple[int, int], tuple[np.ndarray, float]] = {}
-    for lo, hi in rounds:
-        passes = F.array(*[F.lit(at) for at in range(lo, hi + 1) if at % 2 or history])
-        order = F.xxhash64(F.lit(seed), "pass", "row_id") if shuffle else F.col("row_id")
-        stream = (placed.withColumn("pass", F.explode(passes)).where("pass % 2 = 0 or not test")
-                  .sortWithinPartitions("pass", order, "row_id").select("part", "pass", "x", "y", "test"))
-        rows = stream.mapInArrow(_learning(nets, states, cfgs, loss, batch_size, groups), LEARNT).collect()
-        for r in rows:
-            if r["sums"] is not None:
-                key = (r["config"], r["epoch"])
-                measured[key] = (measured.get(key, (0.0,))[0] + np.asarray(r["sums"]), r["penalty"])
-        learnt = [[r for r in rows if r["config"] == c and r["sums"] is None] for c in range(len(cfgs))]
-        nets, states = map(list, zip(*(_averaged(r, n, s) for r, n, s in zip(learnt, nets, states))))
-    if shards > 1:
-        placed.unpersist()
-    return Result(nets, states, _history(measured, nets0[0].W[-1].shape[1]))
-
-
-def _learning(nets: list[nn.Net], states: list[dict], cfgs: list[Config], loss, batch_size: int | None, groups: int):
-    """The function that sends a partition's rows past the configurations of its group."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learners = None
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            if learners is None:
-                group = b["part"][0].as_py() % groups
-                learners = [_Learner(c, nets[c], states[c], cfgs[c], loss, batch_size) for c in range(group, len(cfgs), groups)]
-            at, test = b["pass"].to_numpy(), b["test"].to_numpy(zero_copy_only=False)
-            X, Y = _matrix(b["x"]), _matrix(b["y"])
-            cuts = [0, *(np.flatnonzero(np.diff(at)) + 1), len(at)]
-            for start, end in zip(cuts, cuts[1:]):
-                for learner in learners:
-                    learner.feed(int(at[start]), X[start:end], Y[start:end], test[start:end])
-        for learner in learners or []:
-            yield pa.RecordBatch.from_pylist(list(learner.results()), _LEARNT)
-
-    return run
-
-
-def _train_in_step(rows: DataFrame, nets: list[nn.Net], states: list[dict], cfgs: list[Config], loss, epochs: range) -> Result:
-    """Full-batch training with the gradient of every step added up over all tasks."""
-    rows = rows.persist()
-    live, measured = set(range(len(cfgs))), {}
-    for epoch in [*epochs, epochs.stop]:
-        for c, (n, ls, g) in enumerate(whole_gradient(rows, nets, loss)):
-            cfg, p = cfgs[c], nets[c].flat()
-            if c not in live or not n:
-                continue
-            value, slope = nn.penalty(p, nets[c].weight_mask(cfg.on_bias), cfg.l1, cfg.l2, 1.0)
-            if epoch > epochs.start:
-                measured[c, epoch - 1] = (np.array([n, ls, *[0.0] * (2 * len(SUMS) - 2)]), value)
-            g = (g + slope) / n
-            if epoch == epochs.stop:
-                continue
-            if _settled(g, cfg):
-                live.discard(c)
-                continue
-            p, states[c] = nn.step(cfg.rule, p, nn.clip(g, cfg.clip), states[c], cfg.opts)
-            nets[c] = nets[c].with_flat(p)
+    sizes = [c.batch_size or batch_size or FULL for c in cfgs]
+    if sizes == [FULL] * len(cfgs):
+        rows = _stored(df, None, False, seed)
+        if rows.rdd.getNumPartitions() > 1:
+            return _train_in_step(rows, nets, states, cfgs, loss, range(epoch0, epoch0 + epochs), history, trail)
+        shards, every = 1, PASSES  # no other task has a part of the gradient, so steps can follow each other in one job
+    else:
+        rows = _stored(df, shards, shuffle, seed)
+        every = min(PASSES, every or max(1, epochs // MEETINGS))
+    width = nets0[0].W[0].shape[0] + nets0[0].W[-1].shape[1]
+    largest = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+    keep = largest * width <= KEPT
+    if not keep and every > 1 and _passes(rows, 2).rdd.getNumPartitions() != shards:
+        every = 1  # Spark has put the passes into tasks of their own
+    sums: dict[tuple[int, int], tuple[np.ndarray, float]] = {}
+    after: list[list[nn.Net]] = [list(nets) for _ in range(epochs)]
+    stretches = [range(e, min(e + every, epoch0 + epochs)) for e in range(epoch0, epoch0 + epochs, every)]
+    each = trail or history is True
+    for group in _in_turns(list(range(len(cfgs))), lambda c: nets0[c].flat().size * (every + 2 if each else 3)):
+        waiting: list[tuple[int, int, nn.Net, Config]] = []
+        for stretch in stretches:
+            learners = [(c, nets[c], states[c], cfgs[c], loss, max(1, sizes[c] // (shards if joint else 1))) for c in group]
+            learning = _learning(learners, stretch, seed if shuffle else None, each, keep)
+            found = _passes(rows, 1 if keep else len(stretch)).mapInArrow(learning, PASSED).collect()
+            for c in group:
+                for epoch in stretch if each else stretch[-1:]:
+                    own = [r for r in found if r["config"] == c and r["epoch"] == epoch and r["n"]]
+                    if own:
+                        nets[c] = nets[c].with_flat(_mean(own, "params"))
+                    if own and epoch == stretch[-1]:
+                        states[c] = {"t": max(r["t"] for r in own), "m": _mean(own, "m"), "v": _mean(own, "v")}
+                    if each:
+                        after[epoch - epoch0][c] = nets[c]
+                    if history is True or history and epoch == epoch0 + epochs - 1:
+                        waiting.append((c, epoch, nets[c], cfgs[c]))
+        for some in _in_turns(waiting, lambda w: w[2].flat().size):
+            sums |= _with_penalties(_measured(rows, some, loss), some)
+    rows.unpersist()
+    return Result(nets, states, _history(sums, [n.W[-1].shape[1] for n in nets0]), after if trail else [])
+
+
+def _with_penalties(found: list[dict], nets: list[tuple[int, int, nn.Net, Config]]) -> dict[tuple[int, int], tuple[np.ndarray, float]]:
+    values = {(c, epoch): float(nn.penalty(net.flat(), net.weight_mask(cfg.on_bias), cfg.l1, cfg.l2, 1.0)[0]) for c, epoch, net, cfg in nets}
+    return {(r["config"], r["epoch"]): (r["sums"], values[r["config"], r["epoch"]]) for r in found if np.any(r["sums"])}
+
+
+def _train_in_step(rows: DataFrame, nets: list[nn.Net], states: list[dict], cfgs: list[Config], loss, epochs: range,
+                   history: bool | str, trail: bool) -> Result:
+    """Full-batch training: every step adds up the gradients of all tasks, and measures what the step before has reached."""
+    merge = rows.rdd.getNumPartitions() > MERGERS
+    live, sums, after = list(range(len(cfgs))), {}, []
+    for epoch in [*epochs, epochs.stop] if history else epochs:
+        learn = epoch < epochs.stop
+        now = [(c, epoch - 1, nets[c], cfgs[c]) for c in live]
+        found = _measured(rows, now, loss, learn, merge) if now else []
+        if epoch > epochs.start and (history is True or not learn):
+            sums |= _with_penalties(found, now)
+        for r in found if learn else []:
+            c, cfg = r["config"], cfgs[r["config"]]
+            if r["n"]:
+                g, mask = r["params"] / r["n"], nets[c].weight_mask(cfg.on_bias)
+                if _settled(g + nn.penalty(nets[c].flat(), mask, cfg.l1, cfg.l2, r["n"])[1], cfg):
+                    live.remove(c)
+                else:
+                    nets[c], states[c] = _stepped(nets[c], states[c], cfg, g, r["n"], mask)
+        if learn and trail:
+            after.append(list(nets))
     rows.unpersist()
-    return Result(nets, states, _history(measured, nets[0].W[-1].shape[1]))
+    return Result(nets, states, _history(sums, [n.W[-1].shape[1] for n in nets]), after)

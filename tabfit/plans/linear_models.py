@@ -7,6 +7,8 @@ moments, and scores rows in one more native pass.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,6 +118,23 @@ def ridge_grid(spark: SparkSession, data_dir: str, max_degree: int = 15, lams=tu
     return split_metrics(d, pack, G, specs, moments=mo).select("series_id", deg.alias("degree"), lam.alias("lam"), "test_mse", "test_r2")
 
 
+def penalty_column(lam: float) -> str:
+    """The name of a penalty's column in ``grid_pivot``: lam_0, lam_1e_5, ..., lam_10."""
+    return "lam_" + (f"{lam:g}" if lam == 0 or lam >= 1 else f"1e_{round(-math.log10(lam))}")
+
+
+def grid_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test errors of ``ridge_grid`` as a matrix: one row per series and degree, one column per penalty.
+
+    The columns follow from the list of penalties and not from the data, so
+    Spark needs no pass to find them and they are the same for every table.
+    """
+    cells = ridge_grid(spark, data_dir)
+    # each cell holds one row, so max only carries it over
+    columns = [F.max(F.when(F.col("lam") == lam, F.col("test_mse"))).alias(penalty_column(lam)) for lam in RIDGE_LAMBDAS]
+    return cells.groupBy("series_id", "degree").agg(*columns)
+
+
 def lasso_grid(spark: SparkSession, data_dir: str, max_degree: int = 15, lams=tuple(LASSO_LAMBDAS)) -> DataFrame:
     """Per series, lasso test MSE and the count of non-zero coefficients over degree x lambda."""
     d = prep.split_clean(spark, data_dir)

@@ -419,7 +419,7 @@ def _image_net(hidden: list[int], acts: list[str], seed: int = SEED) -> nn.Net:
 
 def mlp_learning_curve(spark: SparkSession, data_dir: str, epochs: int = 20) -> DataFrame:
     rows = image_train_rows(spark, data_dir)
-    res = training.train(rows, [_image_net([64], ["relu"])], [Config("adam", {"lr": 1e-3})], "ce_logits", epochs=epochs, batch_size=128)
+    res = training.train(rows, [_image_net([64], ["relu"])], [Config("adam", {"lr": 1e-3})], "ce_logits", epochs=epochs, batch_size=128, joint=True)
     h = res.history
     return spark.createDataFrame([(int(e) + 1, float(a), float(b), None if c is None or c != c else float(c))
                                   for e, a, b, c in zip(h["epoch"], h["train_loss"], h["train_acc"], h["test_acc"])],

@@ -86,6 +86,9 @@ def test_full_batch_over_many_shards_equals_one_shard(spark):
     one = training.train(df, [net0], cfg, "mse", epochs=6, batch_size=None)
     many = training.train(df, [net0], cfg, "mse", epochs=6, batch_size=None, shards=9)
     np.testing.assert_allclose(one.nets[0].flat(), many.nets[0].flat(), rtol=1e-9, atol=1e-12)
+    in_one_task = training.train(df.coalesce(1), [net0], cfg, "mse", epochs=6, batch_size=None)
+    np.testing.assert_allclose(one.nets[0].flat(), in_one_task.nets[0].flat(), rtol=1e-9, atol=1e-12)
+    np.testing.assert_allclose(one.history["train_cost"], in_one_task.history["train_cost"], rtol=1e-9)
 
 
 @pytest.mark.parametrize("shards", [1, 3])
@@ -107,7 +110,7 @@ def test_batches_do_not_depend_on_how_rows_arrive(spark):
     rng = np.random.default_rng(6)
     X, Y = rng.normal(size=(50, 2)), rng.normal(size=(50, 1))
     net0 = nn.init_net([2, 4, 1], ["tanh", "linear"], 1, sd=0.5)
-    fit = lambda: training.train(_frame(spark, X, Y), [net0], [Config("sgd", {"lr": 0.1})], "mse", epochs=3, batch_size=12, shuffle=False).nets[0].flat()
+    fit = lambda: training.train(_frame(spark, X, Y), [net0], [Config("sgd", {"lr": 0.1})], "mse", epochs=3, batch_size=12, shuffle=False, shards=1).nets[0].flat()
     usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     whole = fit()
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -134,3 +137,16 @@ def test_stopped_and_resumed_training_equals_one_run(spark):
     rest = training.train(df, half.nets, cfg, "mse", epochs=3, batch_size=8, states0=half.states, epoch0=2)
     np.testing.assert_allclose(rest.nets[0].flat(), whole.nets[0].flat(), rtol=1e-12)
     np.testing.assert_allclose(rest.history["train_cost"], whole.history["train_cost"].iloc[2:], rtol=1e-9)
+
+
+def test_rows_read_again_or_kept_train_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    X, Y = rng.normal(size=(300, 2)), rng.normal(size=(300, 1))
+    net0 = nn.init_net([2, 4, 1], ["tanh", "linear"], 1, sd=0.5)
+    fit = lambda: training.train(_frame(spark, X, Y), [net0], [Config("adam", {"lr": 0.01})], "mse", epochs=6, batch_size=8, every=3)
+    monkeypatch.setattr(training, "HELD", 20)  # several stretches a shard
+    kept = fit()
+    monkeypatch.setattr(training, "KEPT", 0)
+    again = fit()
+    np.testing.assert_allclose(kept.nets[0].flat(), again.nets[0].flat(), rtol=1e-12)
+    np.testing.assert_allclose(kept.history["train_cost"], again.history["train_cost"], rtol=1e-9)
