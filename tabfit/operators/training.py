@@ -191,8 +191,8 @@ class _Learner:
     def after_epoch(self, epoch: int, last: bool) -> dict:
         if self.rows:
             self.step()  # the last, shorter batch
-        out = {"config": self.index, "epoch": epoch, "n": 0 if self.settled else self.seen, "params": self.net.flat()}
-        return out | {"t": int(self.state.get("t", 0)), **{k: np.asarray(self.state.get(k, []), float) for k in ("m", "v")}} if last else out
+        out = {"config": self.index, "epoch": epoch, "n": 0 if self.settled else self.seen, "params": self.net.flat().tobytes()}
+        return out | {"t": int(self.state.get("t", 0)), **{k: np.asarray(self.state.get(k, []), float).tobytes() for k in ("m", "v")}} if last else out
 
 
 def _held_out(fold: np.ndarray, cfg: Config) -> np.ndarray:
@@ -212,14 +212,14 @@ def _settled(g: np.ndarray, cfg: Config) -> bool:
     return not np.isfinite(norm) or (cfg.grad_tol is not None and norm < cfg.grad_tol)
 
 
-PASSED = "config int, epoch int, n long, sums array<double>, params array<double>, m array<double>, v array<double>, t long"
-_PASSED = pa.schema([(n, {"int": pa.int32(), "long": pa.int64()}.get(t, pa.list_(pa.float64()))) for n, t in map(str.split, PASSED.split(", "))])
+PASSED = "config int, epoch int, n long, sums array<double>, params binary, m binary, v binary, t long"
+_PASSED = pa.schema([(n, {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}.get(t, pa.list_(pa.float64()))) for n, t in map(str.split, PASSED.split(", "))])
 
 
 def _mean(rows: list, name: str) -> np.ndarray:
     """What the shards have learnt, weighted by the rows they learnt from."""
     n = sum(r["n"] for r in rows)
-    return sum(r["n"] / n * np.asarray(r[name], float) for r in rows)
+    return sum(r["n"] / n * np.frombuffer(r[name]) for r in rows)
 
 
 def _history(measured: dict[tuple[int, int], tuple[np.ndarray, float]], widths: list[int]) -> pd.DataFrame:
@@ -331,14 +331,18 @@ def _measuring(nets: list[tuple[int, int, nn.Net, Config]], loss, gradient: bool
                 if gradient and not no.all():
                     out["params"] = nn.batch_grad(net, X[~no], Y[~no], loss)[1] + (out["params"] if out["n"] else 0.0)
                     out["n"] += int((~no).sum())
-        yield pa.RecordBatch.from_pylist(total, _PASSED)
+        yield _packed(total)
 
     return run
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds up what several tasks have measured."""
-    yield pa.RecordBatch.from_pylist(_totals(r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()), _PASSED)
+    yield _packed(_totals(r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()))
+
+
+def _packed(totals: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([t | {"params": t["params"].tobytes()} for t in totals], _PASSED)
 
 
 def _totals(rows: Iterable) -> list[dict]:
@@ -347,7 +351,7 @@ def _totals(rows: Iterable) -> list[dict]:
         at = total.setdefault((r["config"], r["epoch"]), {"config": r["config"], "epoch": r["epoch"], "n": 0, "sums": 0.0, "params": np.zeros(0)})
         at["sums"] = at["sums"] + np.asarray(r["sums"])
         if r["n"]:
-            at["params"] = np.asarray(r["params"], float) + (at["params"] if at["n"] else 0.0)
+            at["params"] = np.frombuffer(r["params"]) + (at["params"] if at["n"] else 0.0)
             at["n"] += r["n"]
     return list(total.values())
 
