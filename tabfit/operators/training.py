@@ -428,9 +428,13 @@ def train(df: DataFrame, nets0: list[nn.Net], cfgs: list[Config], loss, *, epoch
             learners = [(c, nets[c], states[c], cfgs[c], loss, max(1, sizes[c] // (shards if joint else 1))) for c in group]
             learning = _learning(learners, stretch, seed if shuffle else None, each, keep)
             found = _passes(rows, 1 if keep else len(stretch)).mapInArrow(learning, PASSED).collect()
+            learnt: dict[tuple[int, int], list] = {}
+            for row in found:
+                if row["n"]:
+                    learnt.setdefault((row["config"], row["epoch"]), []).append(row)
             for c in group:
                 for epoch in stretch if each else stretch[-1:]:
-                    own = [r for r in found if r["config"] == c and r["epoch"] == epoch and r["n"]]
+                    own = learnt.get((c, epoch))
                     if own:
                         nets[c] = nets[c].with_flat(_mean(own, "params"))
                     if own and epoch == stretch[-1]:
