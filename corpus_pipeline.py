@@ -21,10 +21,14 @@ from tabfit.llm.common import numbered, saved
 from tabfit.sources.tables import read
 
 
-def _chosen(docs: DataFrame, decided: DataFrame, row: str) -> DataFrame:
-    """The numbered ``docs`` whose row is marked as kept, without the number."""
-    kept = decided.where("kept").select(F.col("row").alias(row))
-    return docs.join(kept, row, "left_semi").drop(row)
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """A row number and the whole row as ``document``, so that no column of it can clash with the number."""
+    return numbered(docs.select(F.struct("*").alias("document")), name)
+
+
+def _chosen(rows: DataFrame, decided: DataFrame) -> DataFrame:
+    """The documents of the numbered ``rows`` that are marked as kept."""
+    return rows.join(decided.where("kept").select("row"), "row", "left_semi").select("document.*")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,14 +40,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each text."""
     index = exact_dedup.DigestIndex(spark, session.output_path(spark, "digest-index", run_scoped=True))
-    docs = numbered(docs, "distinct-texts", "_row")
-    return _chosen(docs, exact_dedup.deduplicate(docs, index, row_col="_row"), "_row")
+    rows = _numbered(docs, "distinct-texts")
+    return _chosen(rows, exact_dedup.deduplicate(rows.select("row", "document.doc_id", "document.text"), index, row_col="row"))
 
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    docs = numbered(docs, "distinct-fingerprints", "_row")
-    return _chosen(docs, simhash.near_duplicates(docs, shingle_words=4, radius=4, row_col="_row"), "_row")
+    rows = _numbered(docs, "distinct-fingerprints")
+    texts = rows.select("row", "document.doc_id", "document.text")
+    return _chosen(rows, simhash.near_duplicates(texts, shingle_words=4, radius=4, row_col="row"))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
