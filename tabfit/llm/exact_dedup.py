@@ -52,7 +52,7 @@ class DigestIndex:
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text",
-                row_col: str | None = None) -> DataFrame:
+                row_col: str | None = None, batch: str | None = None) -> DataFrame:
     """Decide for every row of ``docs`` whether its text is new, and record the new ones in ``index``.
 
     Texts are equal when they are identical without their blanks (null counts
@@ -61,6 +61,11 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     that the index already holds are all dropped in favour of the document
     recorded there.
 
+    ``batch`` names this batch in the index.  A job that may be stopped and
+    repeated gives the same name each time: texts that an earlier attempt has
+    recorded then still count as this batch's own and are kept.  Without a
+    name every call is a batch of its own.
+
     Returns one row per input row: ``row`` (``row_col``, or a number given
     here), ``id``, ``keep_id`` (id of the document that stays), ``group_size``
     (rows of this batch with the text), ``kept`` and ``digest``.  No rows in,
@@ -73,7 +78,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
         F.unhex(F.sha2(F.translate(text, BLANKS, ""), 256)).alias("digest"),
         F.length(text).alias("n_chars"),
     ), "text-digests")
-    batch = uuid.uuid4().hex
+    batch = batch or uuid.uuid4().hex
     # saved, since Spark would otherwise move the joins below the grouping, where copies are still many rows
     elected = saved(rows.groupBy("digest").agg(
         F.min(F.struct((-F.col("n_chars")).alias("rank"), F.col("id").isNull().alias("no_id"), "id", "row")).alias("best"),
@@ -82,6 +87,6 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
                  .select("digest", F.col("best.id").alias("keep_id"), F.lit(batch).alias("batch")))
     # saved, so that a text with very many copies is joined as two plain shuffles, which Spark can split
     groups = saved(elected.join(index.read().hint("merge"), "digest").select(
-        "digest", "keep_id", "group_size", F.when(F.col("batch") == batch, F.col("best.row")).alias("kept_row")), "text-groups")
+        "digest", "keep_id", "group_size", F.when(F.col("batch") == F.lit(batch), F.col("best.row")).alias("kept_row")), "text-groups")
     return rows.join(groups, "digest").select(
         "row", "id", "keep_id", "group_size", F.coalesce(F.col("row") == F.col("kept_row"), F.lit(False)).alias("kept"), "digest")

@@ -59,3 +59,14 @@ def test_index_is_joined_without_a_shuffle(spark, index):
 
 def test_empty_table(spark, index):
     assert exact_dedup.deduplicate(spark.createDataFrame([], "doc_id long, text string, digest int, row int"), index).count() == 0
+
+
+def test_repeated_batch_keeps_its_documents(spark, index):
+    exact_dedup.deduplicate(spark.createDataFrame([(0, "abc")], "doc_id long, text string"), index, batch="monday")
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string").coalesce(1)
+    first = found(exact_dedup.deduplicate(docs, index, batch="tuesday"))
+    assert any(kept for *_, kept, _ in first)
+    size = index.read().count()
+    # the first attempt stopped after it had recorded its texts
+    assert found(exact_dedup.deduplicate(docs, index, batch="tuesday")) == first and index.read().count() == size
+    assert not any(kept for *_, kept, _ in found(exact_dedup.deduplicate(docs, index, batch="wednesday")))
