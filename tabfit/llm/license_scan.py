@@ -74,6 +74,10 @@ def known_texts(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "license string, text string")
 
 
+#: Digests that are sent to every task; more are joined by a shuffle.
+SENT_DIGESTS = 100_000
+
+
 def _whole(lines: Column) -> Column:
     return F.trim(F.regexp_replace(lines, r"\n+", " "))
 
@@ -91,6 +95,8 @@ def scan(docs: DataFrame, known: DataFrame | None = None, id_col: str = "doc_id"
     known = known if known is not None else known_texts(docs.sparkSession)
     digests = (known.select("license", F.sha2(_whole(canonical(F.col("text"))), 256).alias("digest"))
                .where(F.col("digest") != F.sha2(F.lit(""), 256)).distinct())
+    if digests.limit(SENT_DIGESTS + 1).count() <= SENT_DIGESTS:
+        digests = F.broadcast(digests)
     lines = docs.select(F.col(id_col).alias("_id"), canonical(F.col(text_col)).alias("_canonical"))
     parts = F.split(F.col("_canonical"), "\n")
     texts = F.when(F.instr(F.col("_canonical"), "\n") > 0, F.concat(F.array(_whole(F.col("_canonical"))), parts)) \

@@ -41,3 +41,17 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "MIT")], "doc_id long, text string")
     known = spark.createDataFrame([], "license string, text string")
     assert license_scan.scan(docs.where("false")).count() == 0 and license_scan.scan(docs, known).count() == 0
+
+
+def test_lines_stay_where_they_are_while_known_digests_are_few(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "MIT\nReleased under the MIT License.")], "doc_id long, text string")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    few = license_scan.scan(docs)
+    assert "BroadcastHashJoin" in plan(few) and "BuildRight" in plan(few)
+    monkeypatch.setattr(license_scan, "SENT_DIGESTS", 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        many = license_scan.scan(docs)
+        assert "BroadcastHashJoin" not in plan(many) and many.collect() == few.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
