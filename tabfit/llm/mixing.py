@@ -96,8 +96,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
         F.col("whole").alias("_whole"), F.col("slice").alias("_slice"), F.coalesce("cut", F.lit(-1.0)).alias("_cut")), "mix-plan")
 
     results = ["size", "source_size", "target", "taken"]
-    out = docs.select("*", word_count(text).alias("_size"), key.alias("_key")).join(plan, F.col(source_col).eqNullSafe(F.col("_source")))
+    rows = docs.select(F.struct("*").alias("_document"), word_count(text).alias("_size"), key.alias("_key"), F.col(source_col).alias("_own_source"))
+    out = rows.join(plan, F.col("_own_source").eqNullSafe(F.col("_source")))
     place = slice_of(F.col("_key"))
     chosen = F.coalesce((place < F.col("_slice")) | ((place == F.col("_slice")) & (F.col("_key") <= F.col("_cut"))), F.lit(False))
-    return out.select(*[c for c in docs.columns if c not in results], F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
+    return out.select(*[F.col("_document")[c].alias(c) for c in docs.columns if c not in results], F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
                       F.col("_target").alias("target"), (F.col("_size") * (F.col("_whole") + chosen.cast("long"))).alias("taken"))

@@ -64,7 +64,7 @@ def fit_evidence(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     if not 0 < good < n:
         return Evidence([], 0.0, 0.5)
     model = LogisticRegression(labelCol="label", regParam=1e-4, maxIter=60).fit(rows.select("label", array_to_vector("x").alias("features")))
-    return Evidence(model.coefficients.tolist(), float(model.intercept), good / n)
+    return Evidence(model.coefficients.toArray().tolist(), float(model.intercept), good / n)
 
 
 def _concentration(groups: DataFrame, mean: float) -> float:
@@ -105,11 +105,12 @@ def classify(docs: DataFrame, labels: DataFrame, host_col: str = "source", path_
     sites = saved(paths.join(hosts, F.col("_host").eqNullSafe(F.col("_host_"))).select(
         "_host", "_path", F.col("n").alias("_n"), F.col("good").alias("_good"), "_host_n", "_host_good"), "sites")
     results = ["evidence", "site_rate", "quality", "accepted"]
-    out = docs.withColumn("_p", evidence).join(sites, F.col(host_col).eqNullSafe(F.col("_host")) & F.col(path_col).eqNullSafe(F.col("_path")))
+    rows = docs.select(F.struct("*").alias("_document"), evidence.alias("_p"), F.col(host_col).alias("_own_host"), F.col(path_col).alias("_own_path"))
+    out = rows.join(sites, F.col("_own_host").eqNullSafe(F.col("_host")) & F.col("_own_path").eqNullSafe(F.col("_path")))
     host_rate = (F.col("_host_good") - F.col("_p") + per_host * mean) / (F.col("_host_n") - 1 + per_host)
     rate = (F.col("_good") - F.col("_p") + per_path * host_rate) / (F.col("_n") - 1 + per_path)
     rate = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), rate))
     odds = lambda p: F.log(p / (1 - p))
     posterior = 1 / (1 + F.exp(-(odds(F.col("_p")) - odds(F.lit(model.base_rate)) + odds(rate))))
-    return out.select(*[c for c in docs.columns if c not in results], F.col("_p").alias("evidence"), rate.alias("site_rate"),
+    return out.select(*[F.col("_document")[c].alias(c) for c in docs.columns if c not in results], F.col("_p").alias("evidence"), rate.alias("site_rate"),
                       posterior.alias("quality"), (posterior >= threshold).alias("accepted"))

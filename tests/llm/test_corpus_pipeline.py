@@ -6,6 +6,7 @@ import os
 import random
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 RNG = random.Random(4)
 
@@ -23,7 +24,8 @@ def test_decisions_take_effect(spark, tmp_path):
     rows += [(102, fine[3] + " Tail", "en", "s0", 1), (103, words(60) + " " + item + " " + words(60), "en", "s0", 1)]
     rows += [(200 + i, "### %%% *** | | $$$ X!! " * 9, "en", "s0", 1) for i in range(20)]
     schema = "doc_id long, text string, lang string, source string, n_chars long"
-    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "documents.parquet"))
+    names = ["_row", "row", "document", "_document", "_key", "_p", "id"]
+    spark.createDataFrame(rows, schema).select("*", *[F.lit(n).alias(n) for n in names]).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, int(i < 200)) for i, *_ in rows], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs, kept = spark.read.parquet(str(tmp_path / "documents.parquet")), {}
@@ -31,7 +33,7 @@ def test_decisions_take_effect(spark, tmp_path):
         before = docs.columns
         docs = corpus_pipeline.saved(stage(spark, docs, str(tmp_path)), "test-stage")
         kept[name] = sorted(r.doc_id for r in docs.select("doc_id").collect())
-        assert docs.columns[:5] == before
+        assert docs.columns[:len(before)] == before
     everything = list(range(60))
     assert kept["quality"] == sorted(everything + [1, 100, 101, 102, 103])
     assert kept["exact_dedup"] == sorted(set(everything) - {2} | {101, 102, 103})

@@ -72,3 +72,9 @@ def test_better_documents_are_taken_more_often(spark):
     rows = mixing.mix(docs, share=0.5, quality=F.when(F.col("good") == 1, 3.0).otherwise(1.0)).groupBy("good").agg(F.sum("taken").alias("n")).collect()
     taken = {r["good"]: r["n"] for r in rows}
     assert taken[1] > 1.6 * taken[0] and sum(taken.values()) == pytest.approx(4000, abs=2)
+
+
+def test_clashing_columns(spark):
+    names = ["_key", "_source", "_size", "_cut", "_slice", "_document", "key", "whole"]
+    docs = spark.createDataFrame([(1, "a b", "s"), (2, "c", None)], "doc_id long, text string, source string").select("*", *[F.lit(n).alias(n) for n in names])
+    assert sorted(mixing.mix(docs).select(docs.columns).collect(), key=str) == sorted(docs.collect(), key=str)

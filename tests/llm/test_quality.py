@@ -37,3 +37,13 @@ def test_odd_rows(spark, labels):
     out = quality.classify(docs, labels)
     assert out.count() == 5 and out.where("quality is null or accepted is null").count() == 0
     assert quality.classify(docs.where("false"), labels).count() == 0
+
+
+def test_two_documents_and_clashing_columns(spark):
+    """Few, mostly zero features make Spark keep the fitted weights as a sparse vector."""
+    names = ["_p", "_host", "_path", "_n", "_good", "_document", "_own_host", "p"]
+    docs = spark.createDataFrame([(1, "a", "s", "en"), (2, "b", "s", "en")], "doc_id long, text string, source string, lang string") \
+        .select("*", *[F.lit(n).alias(n) for n in names])
+    out = quality.classify(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"))
+    assert out.columns == [*docs.columns, "evidence", "site_rate", "quality", "accepted"]
+    assert sorted(out.select(docs.columns).collect()) == sorted(docs.collect())
