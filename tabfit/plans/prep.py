@@ -12,6 +12,7 @@ from tabfit import session
 from tabfit.functions import poly
 from tabfit.operators import moments as mom
 from tabfit.operators import sampling
+from tabfit.plans import common
 from tabfit.sources import curves, store, tables
 
 REFERENCE_SERIES = 1000
@@ -98,6 +99,12 @@ def curve_merge(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAUL
     return store.read_current(spark, path)
 
 
+def curve_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the history of all clean samples; ``curves.clean_at`` rebuilds any past clean table from it."""
+    points, series = _raw(spark, data_dir)
+    return common.keep(curves.history(points, series), "curve-history", data_dir, out_dir)
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_clean(spark, data_dir).select("sample_id", "series_id", "u", "split")
 

@@ -9,7 +9,9 @@ first failing rule and never falls back to an older delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit.sources import tables
@@ -137,3 +139,26 @@ def merge_batch(stored_clean: DataFrame, batch: DataFrame, series: DataFrame) ->
     """
     both = stored_clean.select(*DELIVERY_COLUMNS).unionByName(batch.select(*DELIVERY_COLUMNS))
     return clean_samples(both, series)
+
+
+STATE_COLUMNS = [c for c in CLEAN_COLUMNS if c not in ("sample_id", "ingested_at")]
+
+
+def history(points: DataFrame, series: DataFrame) -> DataFrame:
+    """Every period in which a sample had one clean state: the state with valid_from and valid_to (null: it lasts).
+
+    A delivery that changes nothing, as a copy does, starts no period, and an
+    invalid one ends the period before it.
+    """
+    state = F.struct(*[c if c != "source" else normalise_label(F.col("source")).alias("source") for c in STATE_COLUMNS])
+    states = with_reason(points.select(*DELIVERY_COLUMNS), series).select("sample_id", "ingested_at", F.when(F.col("reason").isNull(), state).alias("state"))
+    in_order = Window.partitionBy("sample_id").orderBy("ingested_at")
+    changes = states.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    periods = changes.withColumn("valid_to", F.lead("ingested_at").over(in_order)).where("state is not null")
+    return periods.select("sample_id", "state.*", F.col("ingested_at").alias("valid_from"), "valid_to")
+
+
+def clean_at(periods: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The clean samples as they were at ``moment``, from their history."""
+    t = F.lit(moment)
+    return periods.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))).drop("valid_from", "valid_to")
