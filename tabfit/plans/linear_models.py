@@ -333,11 +333,9 @@ def paired_diff(a: DataFrame, b: DataFrame, keys: list[str], tol: float) -> Data
 # ------------------------------------------------------------------ stores and config runs
 
 def model_store(spark: SparkSession, data_dir: str, degree: int = 5, out_dir: str | None = None) -> DataFrame:
-    """Write the least-squares model table as a new version and read it back."""
+    """Write the least-squares model table in place of an earlier one and read it back."""
     models = ols_fit(spark, data_dir, degree)
-    path = out_dir or common.results_path(spark, "linear_models", data_dir)
-    store.write_version(models, path)
-    return store.read_current(spark, path)
+    return store.replace_models(models, out_dir or common.results_path(spark, "linear-model-table", data_dir))
 
 
 CLOSED_FORM = ("ols", "ridge", "lasso")

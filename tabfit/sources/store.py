@@ -10,6 +10,8 @@ again never appends to or duplicates an earlier version.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,6 +66,31 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/v={vs[-1]}")
 
 
+def replace_models(df: DataFrame, path: str) -> DataFrame:
+    """Make the model-sized table ``df`` all that any reader finds in the folder ``path``; returns it as read back.
+
+    Every version stays complete under ``_versions``, which Spark's readers
+    skip, so what was read before a replacement keeps working.  The latest one
+    also lies in the folder itself, as one file.  The file before it is set
+    aside under a name that readers skip, just before the new one takes its
+    place.
+    """
+    spark = df.sparkSession
+    fs, root, jvm = _fs(spark, path)
+    inside = lambda *names: jvm.org.apache.hadoop.fs.Path(root, "/".join(names))
+    version = spark.read.parquet(write_version(df, f"{path.rstrip('/')}/_versions"))
+    staged = f"_staged-{uuid.uuid4().hex}"
+    version.coalesce(1).write.parquet(f"{path.rstrip('/')}/{staged}")
+    files = lambda folder: [s.getPath().getName() for s in fs.listStatus(folder) if s.isFile() and s.getPath().getName().startswith("part-")]
+    shown, new = files(root), files(inside(staged))
+    for name in shown:
+        fs.rename(inside(name), inside(f"_past-{name}"))
+    for name in new:
+        fs.rename(inside(staged, name), inside(name))
+    fs.delete(inside(staged), True)
+    return version
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(committed_versions(spark, path))
 
