@@ -309,7 +309,7 @@ def parameter_diff(spark: SparkSession, data_dir: str, degree: int = 5, tol: flo
     d = prep.split_clean(spark, data_dir)
     specs = [Spec("gd_ols", degree, None, "adam"), Spec("ols", degree)]
     pack = fit_grid(d, G, specs)
-    mdl = fitting.pack_models(pack, G, specs).select(*G, "model", F.when(F.col("status") != "diverged", F.col("coef")).alias("coef"))
+    mdl = fitting.pack_models(pack, G, specs).select(*G, "model", F.when(~F.col("status").eqNullSafe("diverged"), F.col("coef")).alias("coef"))
     terms = mdl.select(*G, "model", F.posexplode("coef").alias("pos", "v"))
     a = terms.filter(F.col("model") == 0).select(*G, "pos", F.col("v").alias("a"), F.lit(True).alias("_ha"))
     b = terms.filter(F.col("model") == 1).select(*G, "pos", F.col("v").alias("b"), F.lit(True).alias("_hb"))
