@@ -50,7 +50,7 @@ def curve_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     points, series = _raw(spark, data_dir)
     checked = curves.with_reason(curves.latest_deliveries(points), series.select(*curves.SERIES_RANGE_COLUMNS))
     checked = checked.select(*curves.DELIVERY_COLUMNS, "reason")
-    base = out_dir or session.output_path(spark, "curves")
+    base = out_dir or common.results_path(spark, "curves", data_dir)
     # One validation pass feeds both outputs.
     stage = store.write_version(checked, f"{base}/_validated")
     validated = spark.read.parquet(stage)
@@ -67,7 +67,7 @@ def curve_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Samples whose latest delivery fails validation, with the first failed rule."""
     points, series = _raw(spark, data_dir)
     _clean, rejects = curves.clean_and_rejects(points, series.select(*curves.SERIES_RANGE_COLUMNS))
-    base = out_dir or session.output_path(spark, "curves")
+    base = out_dir or common.results_path(spark, "curves", data_dir)
     store.write_version(rejects, f"{base}/curve_quarantine")
     return store.read_current(spark, f"{base}/curve_quarantine")
 
