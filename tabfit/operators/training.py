@@ -15,6 +15,7 @@ targets, one-hot for classes) and optionally ``split``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -25,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from tabfit import session
 from tabfit.operators import network as nn
@@ -111,8 +113,8 @@ HELD = 8192
 PASSES, KEPT = 50, 16_000_000
 #: The batch size that stands for all rows.
 FULL = 1 << 60
-#: Parameters that one job returns from each task.
-AT_ONCE = 4_000_000
+#: Parameters that one job returns from each task, and jobs that train different configurations at the same time.
+AT_ONCE, TOGETHER = 1_000_000, 4
 
 
 @dataclass
@@ -356,16 +358,21 @@ def _totals(rows: Iterable) -> list[dict]:
     return list(total.values())
 
 
+def _fetched(found: DataFrame) -> list[dict]:
+    """The rows as Arrow brings them, which costs a fraction of ``collect`` where they carry whole networks."""
+    return found.toArrow().to_pylist()
+
+
 def _measured(rows: DataFrame, nets: list[tuple[int, int, nn.Net, Config]], loss, gradient: bool = False, merge: bool = False) -> list[dict]:
     found = _passes(rows, 1).mapInArrow(_measuring(nets, loss, gradient), PASSED)
-    return _totals((found.repartition(MERGERS).mapInArrow(_merged, PASSED) if merge else found).collect())
+    return _totals(_fetched(found.repartition(MERGERS).mapInArrow(_merged, PASSED) if merge else found))
 
 
-def _in_turns(items: list, size) -> Iterator[list]:
-    """The items in groups of at most ``AT_ONCE`` parameters, or of one."""
+def _in_turns(items: list, size, most: int = AT_ONCE) -> Iterator[list]:
+    """The items in groups of at most ``most`` parameters, or of one."""
     group, total = [], 0
     for item in items:
-        if group and total + size(item) > AT_ONCE:
+        if group and total + size(item) > most:
             yield group
             group, total = [], 0
         group.append(item)
@@ -422,12 +429,13 @@ def train(df: DataFrame, nets0: list[nn.Net], cfgs: list[Config], loss, *, epoch
     after: list[list[nn.Net]] = [list(nets) for _ in range(epochs)]
     stretches = [range(e, min(e + every, epoch0 + epochs)) for e in range(epoch0, epoch0 + epochs, every)]
     each = trail or history is True
-    for group in _in_turns(list(range(len(cfgs))), lambda c: nets0[c].flat().size * (every + 2 if each else 3)):
+
+    def learn(group: list[int]) -> dict[tuple[int, int], tuple[np.ndarray, float]]:
         waiting: list[tuple[int, int, nn.Net, Config]] = []
         for stretch in stretches:
             learners = [(c, nets[c], states[c], cfgs[c], loss, max(1, sizes[c] // (shards if joint else 1))) for c in group]
             learning = _learning(learners, stretch, seed if shuffle else None, each, keep)
-            found = _passes(rows, 1 if keep else len(stretch)).mapInArrow(learning, PASSED).collect()
+            found = _fetched(_passes(rows, 1 if keep else len(stretch)).mapInArrow(learning, PASSED))
             learnt: dict[tuple[int, int], list] = {}
             for row in found:
                 if row["n"]:
@@ -443,8 +451,16 @@ def train(df: DataFrame, nets0: list[nn.Net], cfgs: list[Config], loss, *, epoch
                         after[epoch - epoch0][c] = nets[c]
                     if history is True or history and epoch == epoch0 + epochs - 1:
                         waiting.append((c, epoch, nets[c], cfgs[c]))
+        measured: dict[tuple[int, int], tuple[np.ndarray, float]] = {}
         for some in _in_turns(waiting, lambda w: w[2].flat().size):
-            sums |= _with_penalties(_measured(rows, some, loss), some)
+            measured |= _with_penalties(_measured(rows, some, loss), some)
+        return measured
+
+    returned = [n.flat().size * (every + 2 if each else 3) for n in nets0]
+    groups = _in_turns(list(range(len(cfgs))), returned.__getitem__, min(AT_ONCE, -(-sum(returned) // TOGETHER)))
+    with ThreadPoolExecutor(TOGETHER) as pool:
+        for measured in pool.map(inheritable_thread_target(df.sparkSession)(learn), list(groups)):
+            sums |= measured
     rows.unpersist()
     return Result(nets, states, _history(sums, [n.W[-1].shape[1] for n in nets0]), after if trail else [])
 

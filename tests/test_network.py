@@ -150,3 +150,17 @@ def test_rows_read_again_or_kept_train_the_same(spark, monkeypatch):
     again = fit()
     np.testing.assert_allclose(kept.nets[0].flat(), again.nets[0].flat(), rtol=1e-12)
     np.testing.assert_allclose(kept.history["train_cost"], again.history["train_cost"], rtol=1e-9)
+
+
+def test_configurations_trained_together_equal_each_alone(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    X, Y = rng.normal(size=(60, 2)), rng.normal(size=(60, 1))
+    nets = [nn.init_net([2, k, 1], ["tanh", "linear"], k, sd=0.5) for k in (2, 3, 4, 5, 6)]
+    cfgs = [Config(rule) for rule in ("adam", "sgd", "rmsprop", "momentum", "adagrad")]
+    monkeypatch.setattr(training, "AT_ONCE", 60)  # groups of one and two, more of them than run at the same time
+    fit = lambda own_nets, own_cfgs: training.train(_frame(spark, X, Y), own_nets, own_cfgs, "mse", epochs=3, batch_size=8, every=2)
+    together = fit(nets, cfgs)
+    for c, (net, cfg) in enumerate(zip(nets, cfgs)):
+        alone = fit([net], [cfg])
+        np.testing.assert_allclose(together.nets[c].flat(), alone.nets[0].flat(), rtol=1e-12)
+        np.testing.assert_allclose(together.history.query("config == @c")["train_cost"], alone.history["train_cost"], rtol=1e-9)
