@@ -68,6 +68,31 @@ def score(df: DataFrame, net: nn.Net, x_col: str = "x", out_col: str = "output",
     return df.select(*keep, x_col).mapInPandas(run, schema)
 
 
+def output_gaps(df: DataFrame, runs: list[list[nn.Net]], reference: list[nn.Net]) -> DataFrame:
+    """How far the outputs of other runs are from a reference run's, as (run, epoch, gap).
+
+    Each run is given by its networks after every epoch; ``gap`` is the mean
+    squared difference over the rows of ``df``.  Without rows there are no gaps.
+    """
+    session.ship_package(df.sparkSession)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total = 0, np.zeros((len(runs), len(reference)))
+        for b in batches:
+            if b.num_rows:
+                X = _matrix(b["x"])
+                n += len(X)
+                for epoch, net in enumerate(reference):
+                    want = nn.forward(net, X)
+                    total[:, epoch] += [((nn.forward(nets[epoch], X) - want) ** 2).mean(1).sum() for nets in runs]
+        if n:
+            run, epoch = np.indices(total.shape, dtype=np.int32)
+            yield pa.RecordBatch.from_pydict({"run": run.ravel(), "epoch": epoch.ravel(), "n": np.full(total.size, n), "sq": total.ravel()})
+
+    return df.select("x").mapInArrow(summed, "run int, epoch int, n long, sq double").groupBy("run", "epoch").agg(
+        (F.sum("sq") / F.sum("n")).alias("gap"))
+
+
 # ---------------------------------------------------------------- whole-data gradient
 
 def whole_gradient(df: DataFrame, nets: list[nn.Net], loss, want_grad: bool = True) -> list[tuple[int, float, np.ndarray]]:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
 
 from tabfit import session
 from tabfit.functions import activations as act
@@ -28,10 +30,10 @@ SEED = 6114
 
 # ------------------------------------------------------------------ inputs
 
-def image_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    imgs = tables.read(spark, data_dir, "image_samples", ["image_id", "image", "label", "split", "upload_batch"])
+def image_rows(spark: SparkSession, data_dir: str, also: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    imgs = tables.read(spark, data_dir, "image_samples", ["image_id", "image", "label", "split", "upload_batch", *also])
     names = tables.read(spark, data_dir, "class_names")
-    return images.ingest(imgs, names)
+    return images.ingest(imgs, names, also)
 
 
 def image_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -395,6 +397,37 @@ def mlp_fit_regression(spark: SparkSession, data_dir: str, epochs: int = 300, ou
                                  "epoch bigint, train_cost double, test_mse double")
 
 
+def mlp_fit_regression_sharded(spark: SparkSession, data_dir: str, shard_counts: tuple[int, ...] = (1, 2, 4, 8), epochs: int = 300,
+                               out_dir: str | None = None) -> DataFrame:
+    """Train the parabola network on several data shards, to see what averaging the shards costs.
+
+    All runs start from the same weights, and their shards meet after every
+    epoch.  Returns the training cost, the test error and the gap to one
+    sequential run (mean squared difference of the predictions on test rows)
+    per shard count and epoch.  The final weights of each run are a model
+    table of their own, ``shards-<count>``.
+    """
+    rows = _split_points(spark, data_dir, "parabola").select("row_id", "x", "y", "split")
+    net = nn.init_net([1, 10, 10, 1], ["sigmoid", "sigmoid", "linear"], SEED)
+    base = out_dir or common.results_path(spark, "mlp_regression_sharded", data_dir)
+
+    def fit(shards: int) -> training.Result:
+        res = training.train(rows, [net], [Config("adam", {"lr": 0.01})], "mse", epochs=epochs, batch_size=32, shards=shards, every=1, trail=True)
+        store.write_version(spark.createDataFrame(networks.net_rows(res.nets[0], shards), networks.LAYER_SCHEMA), f"{base}/shards-{shards}")
+        return res
+
+    counts = sorted({1, *shard_counts})
+    with ThreadPoolExecutor(len(counts)) as pool:  # each run is a long row of small jobs
+        runs = list(pool.map(inheritable_thread_target(spark)(fit), counts))
+    trails = [[nets[0] for nets in run.trail] for run in runs]
+    gaps = training.output_gaps(rows.where("split = 'test'"), trails, trails[0])
+    measured = spark.createDataFrame(
+        [(run, shards, int(e), float(c), None if t is None or t != t else float(t)) for run, shards in enumerate(counts) if shards in shard_counts
+         for e, c, t in runs[run].history[["epoch", "train_cost", "test_mse"]].itertuples(index=False)],
+        "run int, shards int, epoch int, train_cost double, test_mse double")
+    return measured.join(gaps, ["run", "epoch"], "left").select("shards", (F.col("epoch") + 1).cast("bigint").alias("epoch"), "train_cost", "test_mse", "gap")
+
+
 def mlp_fit_binary(spark: SparkSession, data_dir: str, epochs: int = 50) -> DataFrame:
     rows = _split_points(spark, data_dir, "binary")
     net = nn.init_net([4, 6, 1], ["relu", "linear"], SEED)

@@ -54,10 +54,10 @@ def checked(images: DataFrame, need_label: bool = True) -> DataFrame:
                                                F.col("split") if need_label else None))
 
 
-def ingest(images: DataFrame, class_names: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(feature rows, quarantine rows)."""
+def ingest(images: DataFrame, class_names: DataFrame, also: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(feature rows, quarantine rows); the features also carry the columns ``also`` of the images."""
     c = checked(images)
     good = c.filter(F.col("reason").isNull()).join(F.broadcast(class_names.select("label", "name")), "label", "left")
-    feats = good.select("image_id", "label", "name", "split", pixels(F.col("image")).alias("features"))
+    feats = good.select("image_id", "label", "name", "split", pixels(F.col("image")).alias("features"), *also)
     bad = c.filter(F.col("reason").isNotNull()).select("image_id", "reason", "upload_batch")
     return feats, bad
