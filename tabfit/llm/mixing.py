@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tabfit.llm.common import WORD, saved, text_of
 
-#: Slices of the key range per source.
-SLICES = 1024
+#: Slices of the key range in which the keys grow by a factor of e.
+SLICES = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -32,6 +32,16 @@ def symbol_weight(text: Column) -> Column:
     return F.greatest(F.lit(0.1), 1 - 5 * symbols / F.greatest(length, F.lit(1)))
 
 
+def key_slice(key: Column) -> Column:
+    """The slice of the key range that a key falls into.
+
+    A document's weight only shifts the logarithm of its key.  Slices that are
+    even in the logarithm therefore hold at most 1 / (e SLICES) of a source's
+    documents each, however light these are.
+    """
+    return F.floor(F.log(F.greatest(key, F.lit(1e-18))) * SLICES).cast("int")
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, epochs: int) -> DataFrame:
     """Target per source from (source, source_size), one row per source.
 
@@ -73,19 +83,18 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), text), 11) + 0.5) / float(2 ** 53)
     weight = F.greatest(F.coalesce(quality if quality is not None else symbol_weight(text), F.lit(1.0)), F.lit(1e-6))
     key = -F.log(draw) / weight
-    slice_of = lambda k: F.least(F.floor((1 - F.exp(-k)) * SLICES), F.lit(SLICES - 1)).cast("int")
     rows = saved(docs.select(F.col(source_col).alias("source"), word_count(text).alias("size"), key.alias("key")), "mix-sizes")
 
     targets = saved(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, epochs)
                     .withColumn("whole", F.coalesce(F.least(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(epochs)), F.lit(0)))
                     .withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size")), "mix-targets")
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
-    slices = rows.groupBy("source", slice_of(F.col("key")).alias("slice")).agg(F.sum("size").alias("words"))
+    slices = rows.groupBy("source", key_slice(F.col("key")).alias("slice")).agg(F.sum("size").alias("words"))
     running = slices.withColumn("upto", F.sum("words").over(Window.partitionBy("source").orderBy("slice")))
     last = saved(running.join(targets, same(running, targets)).where("upto > budget")
                  .groupBy(running["source"]).agg(F.min(F.struct("slice", (F.col("upto") - F.col("words")).alias("before"), "budget")).alias("s"))
                  .select("source", "s.*"), "mix-slices")
-    edge = (rows.join(last, same(rows, last) & (slice_of(rows["key"]) == last["slice"]))
+    edge = (rows.join(last, same(rows, last) & (key_slice(rows["key"]) == last["slice"]))
             .groupBy(rows["source"], "key", "before", "budget").agg(F.sum("size").alias("words")))
     upto = F.sum("words").over(Window.partitionBy("source").orderBy("key"))
     cuts = (edge.withColumn("upto", upto + F.col("before")).where("upto - words / 2 <= budget")
@@ -98,7 +107,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     results = ["size", "source_size", "target", "taken"]
     rows = docs.select(F.struct("*").alias("_document"), word_count(text).alias("_size"), key.alias("_key"), F.col(source_col).alias("_own_source"))
     out = rows.join(plan, F.col("_own_source").eqNullSafe(F.col("_source")))
-    place = slice_of(F.col("_key"))
+    place = key_slice(F.col("_key"))
     chosen = F.coalesce((place < F.col("_slice")) | ((place == F.col("_slice")) & (F.col("_key") <= F.col("_cut"))), F.lit(False))
     return out.select(*[F.col("_document")[c].alias(c) for c in docs.columns if c not in results], F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
                       F.col("_target").alias("target"), (F.col("_size") * (F.col("_whole") + chosen.cast("long"))).alias("taken"))

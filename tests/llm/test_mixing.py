@@ -74,6 +74,14 @@ def test_better_documents_are_taken_more_often(spark):
     assert taken[1] > 1.6 * taken[0] and sum(taken.values()) == pytest.approx(4000, abs=2)
 
 
+@pytest.mark.parametrize("weight", [1.0, 0.1, 1e-6])
+def test_slices_stay_small_for_light_documents(spark, weight):
+    keys = spark.range(200_000).select((-F.log((F.col("id") + 0.5) / 200_000) / weight).alias("key"))
+    slices = keys.groupBy(mixing.key_slice(F.col("key")).alias("slice")).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).orderBy("slice").collect()
+    assert max(s["n"] for s in slices) <= 200_000 / 2.71 / mixing.SLICES + 2
+    assert all(a["high"] < b["low"] for a, b in zip(slices, slices[1:]))
+
+
 def test_clashing_columns(spark):
     names = ["_key", "_source", "_size", "_cut", "_slice", "_document", "key", "whole"]
     docs = spark.createDataFrame([(1, "a b", "s"), (2, "c", None)], "doc_id long, text string, source string").select("*", *[F.lit(n).alias(n) for n in names])
