@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabfit.operators import sampling
 from tabfit.operators.fitting import Spec
-from tabfit.plans import selection
+from tabfit.plans import prep, selection
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +95,21 @@ def test_bootstrap_decomposition_equals_brute_force(spark, curve, refit):
             assert r["bias2"] == pytest.approx(bias2, rel=1e-6)
             assert r["variance"] == pytest.approx(var, rel=1e-5, abs=1e-12)
             assert r["error"] == pytest.approx(r["bias2"] + r["variance"], rel=1e-9)
+
+
+def _plan_as_run(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [prep.bootstrap_resample])
+def test_draws_are_never_broadcast(spark, small, job):
+    joins = [line for line in _plan_as_run(job(spark, small)).splitlines() if "BroadcastHashJoin" in line]
+    assert joins and not any("rank#" in line for line in joins)
+
+
+def test_many_tasks_make_the_draws(spark):
+    counts = spark.createDataFrame([(1, 50)], "series_id bigint, n bigint")
+    draws = sampling.bootstrap_draws(counts, ["series_id"], 40)
+    assert draws.count() == 40 * 50
+    assert draws.select(F.spark_partition_id()).distinct().count() > 1
