@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabfit.operators import sampling
+from tabfit.operators import resampling, sampling
 from tabfit.operators.fitting import Spec
 from tabfit.plans import prep, selection
 
@@ -102,7 +102,7 @@ def _plan_as_run(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [prep.bootstrap_resample, prep.sampled_batches])
+@pytest.mark.parametrize("job", [prep.bootstrap_resample, prep.sampled_batches, selection.bias_variance_refit])
 def test_draws_are_never_broadcast(spark, small, job):
     joins = [line for line in _plan_as_run(job(spark, small)).splitlines() if "BroadcastHashJoin" in line]
     assert joins and not any("rank#" in line for line in joins)
@@ -113,3 +113,21 @@ def test_many_tasks_make_the_draws(spark):
     draws = sampling.bootstrap_draws(counts, ["series_id"], 40)
     assert draws.count() == 40 * 50
     assert draws.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_sums_of_replicates_do_not_depend_on_the_blocks(spark, curve, monkeypatch):
+    keys, B = ["series_id"], 12
+    counts = curve.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    ranked = sampling.ranked(curve, keys, "sample_id", "boot_order")
+    basis = resampling.reference_basis(ranked, resampling.reference_scaler(curve, keys, 3), keys, 3)
+
+    def sums():
+        got = resampling.replicate_sums(basis, sampling.bootstrap_draws(counts, keys, B), keys, 3, B).toPandas()
+        return got.sort_values(["series_id", "replicate"])
+
+    whole = sums()
+    monkeypatch.setattr(resampling, "BLOCK_DRAWS", 7 * B)
+    cut = sums()
+    assert len(whole) == 2 * B and whole.groupby("series_id")["w"].unique().map(list).to_dict() == {1: [90.0], 2: [60.0]}
+    for c in ("w", "s1", "s2"):
+        np.testing.assert_allclose(np.stack(cut[c].to_list()), np.stack(whole[c].to_list()), rtol=1e-9, atol=1e-9)
