@@ -102,7 +102,7 @@ def _plan_as_run(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [prep.bootstrap_resample, prep.sampled_batches, selection.bias_variance_refit, selection.bias_variance])
+@pytest.mark.parametrize("job", [prep.bootstrap_resample, prep.sampled_batches, selection.bias_variance_refit, selection.bias_variance, selection.bias_variance_by_size])
 def test_draws_are_never_broadcast(spark, small, job):
     joins = [line for line in _plan_as_run(job(spark, small)).splitlines() if "BroadcastHashJoin" in line]
     assert joins and not any("rank#" in line for line in joins)
