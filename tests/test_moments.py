@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tabfit.operators.fitting import Spec
-from tabfit.operators.moments import power_moments, unpack_root
+from tabfit.operators.moments import power_moments, summaries, unpack_root
 from tabfit.plans import linear_models as lm
 
 
@@ -28,6 +29,21 @@ def test_moments_match_numpy(spark):
     assert np.allclose(root.T @ root, np.cov(V.T, bias=True))
 
 
+def test_a_task_hands_on_every_group_once_it_is_complete():
+    sizes, read = {1: 3, 2: 7, 3: 2, 4: 4}, []
+    g = np.repeat(list(sizes), list(sizes.values()))
+    rows = pd.DataFrame({"g": g, "_x": np.linspace(-1, 1, len(g)), "_y": np.cos(g)})
+
+    def batches():
+        for start in range(0, len(rows), 4):
+            read.append(start)
+            yield rows[start:start + 4]
+
+    found = [(int(r.g), int(r.n), len(read)) for part in summaries(batches(), ["g"], 2) for r in part.itertuples()]
+    # group, its rows, and the batches read by then
+    assert found == [(1, 3, 1), (2, 7, 3), (3, 2, 4), (4, 4, 4)]
+
+
 def _training_errors(spark, low, high):
     """Rows with a jump in y, and the training error of degrees 1 to 15 on them."""
     x = np.random.default_rng(5).uniform(low, high, 400)
