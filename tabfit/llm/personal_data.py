@@ -90,18 +90,16 @@ class Redactor:
     threshold: float
 
 
-def fit(candidates: DataFrame, max_candidates: int, precision: float) -> Redactor | None:
-    """Fit the trees on at most about ``max_candidates`` proposals (features, known) and calibrate them.
+def fit(candidates: DataFrame, precision: float) -> Redactor | None:
+    """Fit the trees on all proposals (features, known) and calibrate them.
 
     A quarter is left out of the fit.  The threshold is the lowest at which
     spans at or above it are personal data in at least ``precision`` of those.
     None if there are no examples of both kinds or no threshold is precise enough.
     """
-    share = min(1.0, max_candidates / max(1, candidates.count()))
-    drawn = saved(candidates.where(F.pmod(F.xxhash64(F.lit(3), "row", "start", "end"), F.lit(1 << 20)) < share * (1 << 20))
-                  .select("features", F.col("known").cast("double").alias("label"), (F.pmod(F.xxhash64("row", "start"), F.lit(4)) == 0).alias("held_out")), "pii-examples")
-    examples = drawn.withColumn("features", array_to_vector("features"))
-    n, good = drawn.where("not held_out").agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    examples = candidates.select(array_to_vector("features").alias("features"), F.col("known").cast("double").alias("label"),
+                                 (F.pmod(F.xxhash64("row", "start"), F.lit(4)) == 0).alias("held_out"))
+    n, good = examples.where("not held_out").agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if not 0 < good < n:
         return None
     trees = GBTClassifier(maxIter=12, maxDepth=3, seed=1).fit(examples.where("not held_out"))
@@ -119,7 +117,7 @@ def _scored(trees: Model, rows: DataFrame) -> DataFrame:
     return trees.transform(rows).withColumn("probability", vector_to_array("probability")[1]).drop("rawPrediction", "prediction")
 
 
-def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_candidates: int = 20_000, precision: float = 0.9) -> DataFrame:
+def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.9) -> DataFrame:
     """The spans of personal data in every row of ``docs``.
 
     Returns per row: ``id`` and ``spans``, an array of (start, rank, end, kind,
@@ -147,7 +145,7 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_ca
         "row", "kind", "start", "end", "rule", "known", _features(F.col("value"), F.col("before"), F.col("after")).alias("features")), "pii-spans")
 
     proposals = spans.where("not rule")
-    redactor = fit(proposals, max_candidates, precision)
+    redactor = fit(proposals, precision)
     chosen = spans.where("rule").select("row", "kind", "start", "end", "rule")
     if redactor is not None:
         new = _scored(redactor.trees, proposals.where("not known").withColumn("features", array_to_vector("features")))

@@ -69,3 +69,12 @@ def test_trees_redact_what_looks_alike(spark):
     found = {r.id: [s.kind for s in r.spans] for r in personal_data.find(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[9999] == ["number"]
     assert all(found[i] == ["card"] for i in range(len(right)))
+
+
+def test_trees_learn_from_every_proposal(spark, monkeypatch):
+    """Each text has one card number and one order number, both proposed to the trees."""
+    learn, seen = personal_data.GBTClassifier.fit, []
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: seen.append(rows.count()) or learn(self, rows))
+    docs = spark.range(30_000).selectExpr("id as doc_id", "'paid with 4111111111111111, order 12-34567' as text")
+    assert personal_data.find(docs).count() == 30_000
+    assert 44_000 < seen[0] < 46_000  # all but the quarter that sets the threshold
