@@ -106,6 +106,27 @@ def test_last_history_row_is_the_cost_of_the_returned_model(spark, shards):
         np.testing.assert_allclose(res.history.query("config == @c")["train_cost"].iloc[-1], want, rtol=1e-9)
 
 
+def test_shards_stay_bounded_as_the_table_grows():
+    for rows, width in ((100, 2), (1_000_000, 2), (1_000_000, 794)):
+        share = rows / training._shards_for(rows, width)
+        assert share <= training.SHARD_ROWS and share * width <= training.SHARD_NUMBERS
+
+
+def test_many_shards_are_averaged_like_few(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    X, Y = rng.normal(size=(120, 2)), rng.normal(size=(120, 1))
+    net0 = nn.init_net([2, 4, 1], ["sigmoid", "linear"], 1, sd=0.5)
+    df, cfgs = _frame(spark, X, Y), [Config("adam", {"lr": 0.05}), Config("sgd")]
+    monkeypatch.setattr(training, "SHARD_ROWS", 20)
+    many = training.train(df, [net0, net0], cfgs, "mse", epochs=4, batch_size=8, every=2)
+    monkeypatch.setattr(training, "SHARDS", 6)
+    few = training.train(df, [net0, net0], cfgs, "mse", epochs=4, batch_size=8, every=2)
+    for a, b in zip(many.nets, few.nets):
+        np.testing.assert_allclose(a.flat(), b.flat(), rtol=1e-9, atol=1e-12)
+    assert many.states[0]["t"] == few.states[0]["t"]
+    np.testing.assert_allclose(many.history["train_cost"], few.history["train_cost"], rtol=1e-9)
+
+
 def test_batches_do_not_depend_on_how_rows_arrive(spark):
     rng = np.random.default_rng(6)
     X, Y = rng.normal(size=(50, 2)), rng.normal(size=(50, 1))
