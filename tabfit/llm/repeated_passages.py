@@ -122,9 +122,20 @@ def _originals(text: np.ndarray, first: np.ndarray, count: np.ndarray, ids: np.n
     return best
 
 
+def _hashes_of(windows: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """The hashes under which the runs at ``first`` are filed, from their first strings in ``windows``."""
+    out = np.empty(len(first), np.uint64)
+    for at in range(0, len(first), BLOCK // size):
+        part = windows[first[at:at + BLOCK // size], :size]
+        hashes = np.concatenate((_short_hashes(part.ravel()), np.zeros(SHORT - 1, np.uint64)))
+        out[at:at + len(part)] = hashes.reshape(part.shape)[:, :size - SHORT + 1].min(axis=1)
+    return out
+
+
 def _pack(arrays: list[np.ndarray]) -> bytes:
+    """The arrays compressed, first bytes of all values first: the high bytes are mostly equal."""
     sizes = np.array([a.nbytes for a in arrays], np.int64)
-    return zstandard.compress(b"".join([sizes.tobytes(), *[a.tobytes() for a in arrays]]), 3)
+    return zstandard.compress(b"".join([sizes.tobytes(), *[a.view(np.uint8).reshape(-1, a.itemsize).T.tobytes() for a in arrays]]), 3)
 
 
 def _unpack(data: bytes, kinds: list) -> list[np.ndarray]:
@@ -132,7 +143,7 @@ def _unpack(data: bytes, kinds: list) -> list[np.ndarray]:
     at = 8 * len(kinds)
     out = []
     for size, kind in zip(np.frombuffer(raw, np.int64, len(kinds)).tolist(), kinds):
-        out.append(np.frombuffer(raw, kind, size // np.dtype(kind).itemsize, at))
+        out.append(np.ascontiguousarray(np.frombuffer(raw, np.uint8, size, at).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel())
         at += size
     return out
 
@@ -145,6 +156,11 @@ RUN = [*FILED, np.uint8]
 STRETCH = [np.int64, np.int32, np.int32]
 
 
+def _range_of(filed: np.ndarray, ranges: int) -> np.ndarray:
+    """The hash range that each hash belongs to."""
+    return (_mixed(filed) % np.uint64(ranges)).astype(np.int64)
+
+
 def _by_range(place: np.ndarray) -> Iterator[tuple[int, slice]]:
     """The stretches of equal values in a sorted array."""
     cuts = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1]))).tolist() if len(place) else []
@@ -159,7 +175,7 @@ def file_runs(ids: np.ndarray, rows: np.ndarray, texts: list[bytes], size: int,
     ends = np.cumsum(lengths)
     doc = np.searchsorted(ends, first, "right")
     start = first - (ends - lengths)[doc]
-    place = (_mixed(filed) % np.uint64(ranges)).astype(np.int64)
+    place = _range_of(filed, ranges)
     order = np.lexsort((start, rows[doc], ids[doc], place))
     for number, part in _by_range(place[order]):
         runs = order[part]
@@ -175,17 +191,17 @@ def _filed_under_several(filed: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return np.sort(order[np.repeat(several, np.diff(np.concatenate((cuts, [len(order)]))))])
 
 
-def shared_runs(packed: list[bytes], number: int) -> list[np.ndarray]:
-    """The filed runs of a range that can repeat in another document: row number, start, and hash part, range and count in one number."""
+def shared_runs(packed: list[bytes]) -> list[np.ndarray]:
+    """The filed runs of a range that can repeat in another document: row number, and start and count in one number."""
     parts = [_unpack(p, FILED) for p in packed]
     filed, start, count = (np.concatenate([p[i] for p in parts]) for i in (0, 3, 4))
     ids, rows = (np.concatenate([np.cumsum(p[i]) for p in parts]) for i in (1, 2))
     runs = _filed_under_several(filed, ids)
-    return [rows[runs], start[runs], (np.int64(number) << 32) | (filed[runs].astype(np.int64) << 8) | count[runs]]
+    return [rows[runs], (start[runs].astype(np.int64) << 8) | count[runs]]
 
 
 def cut_runs(ids: np.ndarray, rows: np.ndarray, texts: list[bytes], runs: list[tuple[np.ndarray, np.ndarray]], size: int, ranges: int) -> Iterator[tuple[int, bytes]]:
-    """Some texts' shared runs (start, number as above) with their bytes, packed by hash range.
+    """Some texts' shared runs (start, and a number with the count in its last byte) with their bytes, packed by hash range.
 
     Of runs that repeat, the one with the smallest id travels; for those with
     larger ids it is settled that they go, and they are sent as stretches
@@ -194,21 +210,23 @@ def cut_runs(ids: np.ndarray, rows: np.ndarray, texts: list[bytes], runs: list[t
     lengths = np.array([len(t) for t in texts], np.int64)
     text = np.frombuffer(b"".join(texts), np.uint8)
     doc = np.repeat(np.arange(len(texts)), [len(s) for s, _ in runs])
-    start, code = (np.concatenate([r[i] for r in runs]).astype(np.int64) for i in range(2))
+    start, count = np.concatenate([s for s, _ in runs]).astype(np.int64), np.concatenate([c for _, c in runs]).astype(np.int64) & 0xFF
     order = np.lexsort((start, doc))
-    doc, start, code = doc[order], start[order], code[order]
-    first, count, place = start + (np.cumsum(lengths) - lengths)[doc], code & 0xFF, code >> 32
+    doc, start, count = doc[order], start[order], count[order]
+    first = start + (np.cumsum(lengths) - lengths)[doc]
+    longest = 2 * size - SHORT
+    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate((text, np.zeros(longest, np.uint8))), longest)
+    filed = _hashes_of(windows, first, size)
+    place = _range_of(filed, ranges)
     gone = ids[doc[_originals(text, first, count, ids[doc], size)]] < ids[doc]
     if gone.any():
         yield ranges + int(place[gone][0]), _pack([rows[doc[gone]], start[gone].astype(np.int32), (start + count + size - 1)[gone].astype(np.int32)])
     left = np.flatnonzero(~gone)
     left = left[np.lexsort((start[left], rows[doc[left]], ids[doc[left]], place[left]))]
-    longest = 2 * size - SHORT
-    windows = np.lib.stride_tricks.sliding_window_view(np.concatenate((text, np.zeros(longest, np.uint8))), longest)
     for number, part in _by_range(place[left]):
         one = left[part]
         body = windows[first[one]][np.arange(longest) < (count[one] + size - 1)[:, None]]
-        yield number, _pack([(code[one] >> 8 & 0xFFFFFF).astype(np.uint32), np.diff(ids[doc[one]], prepend=np.int64(0)), np.diff(rows[doc[one]], prepend=np.int64(0)),
+        yield number, _pack([(filed[one] & np.uint64(0xFFFFFF)).astype(np.uint32), np.diff(ids[doc[one]], prepend=np.int64(0)), np.diff(rows[doc[one]], prepend=np.int64(0)),
                              start[one].astype(np.int32), count[one].astype(np.uint8), body])
 
 
@@ -310,12 +328,11 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
             yield from by_range(file_runs(ids, rows, texts, size, ranges))
 
     def share(table: pa.Table) -> pa.Table:
-        found = shared_runs(table.column("packed").to_pylist(), table.column("range")[0].as_py())
-        return pa.table([pa.array(f) for f in found], ["row", "start", "code"])
+        return pa.table([pa.array(f) for f in shared_runs(table.column("packed").to_pylist())], ["row", "place"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, rows, texts, runs in units(batches):
-            runs = [(r.values.field("start").to_numpy(), r.values.field("code").to_numpy()) for r in runs]
+            runs = [(places >> 8, places) for places in (r.values.to_numpy() for r in runs)]
             yield from by_range(cut_runs(ids, rows, texts, runs, size, ranges))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -324,7 +341,7 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
             found = repeated_stretches(values, size)
         else:
             found = [np.concatenate(x) for x in zip(*(_unpack(v, STRETCH) for v in values))]
-        return pa.table({"row": pa.array(found[0], pa.int64()), "start": pa.array(found[1].astype(np.int32)), "end": pa.array(found[2].astype(np.int32))})
+        return pa.table({"row": pa.array(found[0], pa.int64()), "place": pa.array((found[1].astype(np.int64) << 32) | found[2].astype(np.int64))})
 
     def pressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts are compressed for the saved copy and for the shuffle that brings them to their stretches."""
@@ -343,24 +360,25 @@ def remove_repeats(docs: DataFrame, size: int = 50, id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("key"), text.cast("binary").alias("body"))
     texts = numbered(texts.mapInArrow(pressed, f"id {kind}, key long, body binary"), "passage-texts")
 
-    def beside_texts(rows: DataFrame, values: list[str]) -> DataFrame:
-        """The rows of each text as a list beside it, null if there are none.
+    def beside_texts(places: DataFrame) -> DataFrame:
+        """The places in each text as a list beside it, null if there are none.
 
+        A place is one number, as a list of records takes far more room in the shuffle.
         Both uses keep all texts and columns, so that Spark shuffles the texts once.
         """
-        return texts.join(rows.groupBy("row").agg(F.collect_list(F.struct(*values)).alias("list")), "row", "left")
+        return texts.join(places.groupBy("row").agg(F.collect_list("place").alias("list")), "row", "left")
 
-    shared = texts.select("key", "row", "body").mapInArrow(file, "range int, packed binary").groupBy("range").applyInArrow(share, "row long, start int, code long")
-    runs = beside_texts(shared, ["start", "code"]).select("key", "row", "body", "list", "id").mapInArrow(cut, "range int, packed binary")
-    gone = runs.groupBy("range").applyInArrow(compare, "row long, start int, end int")
-    joined = beside_texts(gone, ["start", "end"]).withColumnRenamed("list", "gone")
+    shared = texts.select("key", "row", "body").mapInArrow(file, "range int, packed binary").groupBy("range").applyInArrow(share, "row long, place long")
+    runs = beside_texts(shared).select("key", "row", "body", "list", "id").mapInArrow(cut, "range int, packed binary")
+    gone = runs.groupBy("range").applyInArrow(compare, "row long, place long")
+    joined = beside_texts(gone).withColumnRenamed("list", "gone")
     return joined.select("id", "body", "gone", "key", "row").mapInArrow(strip, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def _without(body: bytes, stretches: list[dict]) -> tuple[int, int, int, bytes]:
-    """Bytes, bytes removed, maximal removed stretches, and what remains."""
+def _without(body: bytes, stretches: list[int]) -> tuple[int, int, int, bytes]:
+    """Bytes, bytes removed, maximal removed stretches, and what remains; a stretch is its start and end in one number."""
     parts, at, spans = [], 0, 0
-    for start, end in sorted((s["start"], s["end"]) for s in stretches):
+    for start, end in ((s >> 32, s & 0xFFFFFFFF) for s in sorted(stretches)):
         if start > at or not spans:
             parts.append(body[at:start])
             spans += 1

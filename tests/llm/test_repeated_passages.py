@@ -98,3 +98,16 @@ def test_documents(spark, data_root, which):
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     assert found(repeated_passages.remove_repeats(docs)) == plain(rows)
     assert repeated_passages.remove_repeats(docs.where("false")).count() == 0
+
+
+def test_filed_runs_take_little_room():
+    """What is shuffled for every run of a text stays below six bytes."""
+    rng = np.random.default_rng(4)
+    texts = [bytes(rng.integers(97, 123, 2000, np.uint8)) for _ in range(500)]
+    ids = np.arange(500) * 3
+    runs = sum(len(repeated_passages._runs(np.frombuffer(t, np.uint8), np.array([len(t)]), 50)[0]) for t in texts)
+    packed = [p for _, p in repeated_passages.file_runs(ids, ids, texts, 50, 4)]
+    assert sum(map(len, packed)) < 5.6 * runs
+    hashes = np.sort(np.concatenate([repeated_passages._unpack(p, repeated_passages.FILED)[0] for p in packed]))
+    filed = [repeated_passages._runs(np.frombuffer(t, np.uint8), np.array([len(t)]), 50)[2] for t in texts]
+    assert hashes.tolist() == np.sort(np.concatenate(filed) & np.uint64(0xFFFFFF)).tolist()
